@@ -84,15 +84,16 @@ def id_suffix(c: str | Column, prefix: str) -> Column:
                   F.regexp_extract(col(c), "^" + prefix.replace("-", r"\-") + r"([0-9]+)$", 1)).try_cast("bigint")
 
 
-def row_text(prefix: str = "") -> Column:
+def row_text(prefix: str = "", overrides: dict[str, Column] | None = None) -> Column:
     """Audit text of an inventory row: ``Label=value`` pairs joined by ``, ``; NULL prints as empty.
 
     Integers print as plain digits, the movement time as ``yyyy-MM-dd`` and cost with two decimals.
-    Columns are read as ``prefix + name``.
+    Columns are read as ``prefix + name``, except those given in ``overrides``.
     """
+    overrides = overrides or {}
     parts = []
     for label, name in AUDIT_LABELS:
-        c = F.col(prefix + name)
+        c = overrides.get(name, F.col(prefix + name))
         if name == "last_movement":
             text = F.date_format(c, "yyyy-MM-dd")
         elif name == "unit_cost":
