@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep stream state under it, so it must be visible to every executor.
+    A single-machine session (``local`` master) with no setting gets a fresh folder of its own;
+    any other session must name a shared folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="stockflow-checkpoints-")
         if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return root.rstrip("/")
