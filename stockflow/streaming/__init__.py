@@ -1 +1 @@
-"""Structured Streaming variants of the batch jobs, checkpointed under ``spark.checkpoint.dir``."""
+"""Structured Streaming variants of the loads and folds, with per-batch outputs and table snapshots."""
