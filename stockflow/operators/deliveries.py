@@ -148,14 +148,25 @@ def latest_per_key(typed: DataFrame) -> DataFrame:
 
 
 def merge_deliveries(target: DataFrame, typed: DataFrame) -> DataFrame:
-    """Upsert: a matched target row takes the source's measures and keeps its id; new keys are inserted."""
-    source = latest_per_key(typed)
-    src = source.select(*MERGE_KEY, *[F.col(c).alias("_src_" + c) for c in UPDATED], F.lit(True).alias("_matched"))
-    updated = target.join(src, MERGE_KEY, "left").select(
-        *[F.when(F.col("_matched"), F.col("_src_" + c)).otherwise(F.col(c)).alias(c) if c in UPDATED else F.col(c)
-          for c in PERFORMANCE_COLUMNS])
-    inserted = source.join(target.select(*MERGE_KEY), MERGE_KEY, "left_anti").select(*PERFORMANCE_COLUMNS)
-    return updated.unionByName(inserted)
+    """Upsert: a matched target row takes the source's measures and keeps its id; new keys are inserted.
+
+    One full outer join on the merge key, so the target and the de-duplicated source are each
+    computed once.
+    """
+    rest = [c for c in PERFORMANCE_COLUMNS if c not in MERGE_KEY]
+    src = latest_per_key(typed).select(*MERGE_KEY, F.struct(*rest).alias("_src"))
+    joined = target.withColumn("_in_target", F.lit(True)).join(src, MERGE_KEY, "full_outer")
+    matched = F.col("_src").isNotNull()
+    inserted = F.col("_in_target").isNull()
+    columns = []
+    for c in PERFORMANCE_COLUMNS:
+        if c in MERGE_KEY:
+            columns.append(F.col(c))
+        elif c in UPDATED:
+            columns.append(F.when(matched, F.col("_src." + c)).otherwise(F.col(c)).alias(c))
+        else:
+            columns.append(F.when(inserted, F.col("_src." + c)).otherwise(F.col(c)).alias(c))
+    return joined.select(*columns)
 
 
 def error_log(classified: DataFrame, batch: str, as_of: datetime, existing: DataFrame | None = None) -> DataFrame:

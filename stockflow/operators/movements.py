@@ -1,7 +1,7 @@
 """Stock movements: posting checks, last-movement stamps, the position ledger and running balances.
 
-Movements are de-duplicated by transaction_id first (a uniform shuffle on a unique key), then
-joined to positions on (product_id, location_id). That join is left to adaptive execution: it is a
+Movements are de-duplicated by transaction_id first (a shuffle on a unique key, so no hot group),
+then joined to positions on (product_id, location_id). That join is left to adaptive execution: it is a
 broadcast when the positions are small enough and otherwise a sort-merge join whose skewed
 partitions (a product with a position at every location and a large share of the movements) are
 split at run time.
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.operators.replenishment import INVENTORY_COLUMNS, POSITION, distinct_movements, ntz
+from stockflow.session import checkpoint_root
 
 MOVEMENT_TYPES = ["RECEIPT", "ISSUE", "TRANSFER"]
 
@@ -94,26 +95,34 @@ def signed_quantity() -> Column:
             .when(t.isin("RECEIPT", "TRANSFER"), F.col("quantity")).otherwise(F.lit(0))).cast("bigint")
 
 
-def running_balance(txns: DataFrame, inv: DataFrame) -> DataFrame:
+def running_balance(txns: DataFrame, inv: DataFrame, partitions: int | None = None) -> DataFrame:
     """Running net movement per position, ordered by transaction_date then transaction_id.
 
-    A two-level prefix sum, so no position's whole history lands in one task: a window over the
-    day totals of each position (one row per active day) gives each day its opening balance, and a
-    window partitioned by (position, day) adds the movements within the day.
+    A prefix sum over range partitions, so no window ever holds more than one partition's rows,
+    even for a position with a third of all movements on a single day. The movements are range
+    partitioned on (position, date, id) and checkpointed with their partition number (so every
+    use sees the same partitions); a window per (partition, position) gives running sums inside a
+    partition, and each (partition, position) adds the totals of the same position in earlier
+    partitions, a table of at most one row per position and partition it spans.
     """
     held = inv.select(*POSITION).distinct()
     moves = (distinct_movements(txns).join(held, POSITION, "left_semi")
-             .select(*POSITION, "transaction_id", "transaction_date", signed_quantity().alias("signed_qty"))
-             .withColumn("_day", F.to_date("transaction_date")))
-    day_totals = moves.groupBy(*POSITION, "_day").agg(F.sum("signed_qty").alias("_day_total"))
-    before = Window.partitionBy(*POSITION).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    opening = day_totals.select(*POSITION, "_day", F.coalesce(F.sum("_day_total").over(before), F.lit(0)).alias("_open"))
-    within = (Window.partitionBy(*POSITION, "_day").orderBy("transaction_date", "transaction_id")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = moves.withColumn("_local", F.sum("signed_qty").over(within))
-    out = local.join(opening, [*POSITION, "_day"])
+             .select(*POSITION, "transaction_id", "transaction_date", signed_quantity().alias("signed_qty")))
+    spark = moves.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (moves.repartitionByRange(n, *POSITION, "transaction_date", "transaction_id")
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    upto = (Window.partitionBy("_part", *POSITION).orderBy("transaction_date", "transaction_id")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = tagged.withColumn("_local", F.sum("signed_qty").over(upto))
+    totals = tagged.groupBy("_part", *POSITION).agg(F.sum("signed_qty").alias("_total"))
+    earlier = Window.partitionBy(*POSITION).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *POSITION, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    out = local.join(offsets, ["_part", *POSITION])
     return out.select(*POSITION, "transaction_id", "transaction_date", "signed_qty",
-                      (F.col("_open") + F.col("_local")).cast("bigint").alias("running_total"))
+                      (F.col("_offset") + F.col("_local")).cast("bigint").alias("running_total"))
 
 
 # Column rules of the movement table: rule name and the condition that breaks it (NULL passes).

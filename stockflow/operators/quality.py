@@ -166,17 +166,29 @@ def duplicate_keys(tables: dict[str, DataFrame], keys=DUPLICATE_KEYS) -> DataFra
 
 
 def orphan_references(tables: dict[str, DataFrame], references=REFERENCES) -> DataFrame:
-    """Child rows whose non-null foreign key has no parent; verbatim repeats give one row."""
-    parts = []
+    """Child rows whose non-null foreign key has no parent; verbatim repeats give one row.
+
+    Each child table is scanned once for all of its foreign keys: one left join per key to the
+    parent's distinct key set (dimension-sized), then the failing keys are exploded.
+    """
+    by_child: dict[str, list[tuple[str, str, str]]] = {}
     for child, column, parent, parent_key in references:
+        by_child.setdefault(child, []).append((column, parent, parent_key))
+    parts = []
+    for child, refs in by_child.items():
         c = tables[child]
-        keys = tables[parent].select(F.col(parent_key).alias("_parent")).distinct()
-        missing = (c.filter(F.col(column).isNotNull())
-                   .join(keys, F.col(column) == F.col("_parent"), "left_anti")
-                   .select(F.lit(child).alias("child_table"), F.col(c.columns[0]).cast("string").alias("child_key"),
-                           F.lit(column).alias("fk_column"), F.col(column).cast("string").alias("value"))
-                   .distinct())
-        parts.append(missing)
+        df = c.select(F.col(c.columns[0]).cast("string").alias("child_key"), *[col for col, _, _ in refs])
+        failed = []
+        for i, (column, parent, parent_key) in enumerate(refs):
+            keys = tables[parent].select(F.col(parent_key).alias(f"_k{i}")).distinct() \
+                .withColumn(f"_found{i}", F.lit(True))
+            df = df.join(keys, F.col(column) == F.col(f"_k{i}"), "left")
+            missing = F.col(column).isNotNull() & F.col(f"_found{i}").isNull()
+            failed.append(F.when(missing, F.struct(F.lit(column).alias("fk_column"),
+                                                   F.col(column).cast("string").alias("value"))))
+        parts.append(df.select(F.lit(child).alias("child_table"), "child_key",
+                               F.explode(F.array_compact(F.array(*failed))).alias("_f"))
+                     .select("child_table", "child_key", "_f.fk_column", "_f.value").distinct())
     return _union(parts)
 
 

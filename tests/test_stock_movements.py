@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators import changes as ch
+from stockflow.operators import movements as mv
 from stockflow.operators import transfers as tr
 from stockflow.plans import stock_movements as sm
-from stockflow.sources.schemas import INVENTORY_CHANGES, INVENTORY_MASTER, TRANSFER_REQUESTS
+from stockflow.sources.schemas import INVENTORY_CHANGES, INVENTORY_MASTER, INVENTORY_TRANSACTIONS, TRANSFER_REQUESTS
 from tests.oracle import assert_same
 
 CASES = [
@@ -244,3 +245,28 @@ def test_changes_follow_moving_keys_across_products(spark):
     assert audit[7]["old_values"] == audit[7]["new_values"]
     assert audit[3]["old_values"].startswith("Product ID=P1, Location ID=A, Current Stock=5,")
     assert audit[3]["new_values"].endswith("Last Movement=, Unit Cost=")
+
+
+def test_running_balance_splits_a_hot_position_across_partitions(spark):
+    day = datetime(2025, 3, 1)
+    inv = spark.createDataFrame([("I1", "HOT", "A", 0, 0, 0, 0, None, None),
+                                 ("I2", "COLD", "A", 0, 0, 0, 0, None, None)], INVENTORY_MASTER)
+    rows = []
+    for i in range(3000):  # one position, one day, most of the movements
+        kind = ["RECEIPT", "ISSUE", "TRANSFER", "ADJUST"][i % 4]
+        rows.append((f"T{i:05d}", "HOT", "A", kind, (i % 7) - 3 or 1, None, day.replace(hour=i % 24), None, "u"))
+    for i in range(200):
+        rows.append((f"C{i:05d}", "COLD", "A", "RECEIPT", i + 1, None, day.replace(day=1 + i % 28), None, "u"))
+    rows.append(rows[5])  # a re-sent copy
+    txns = spark.createDataFrame(rows, INVENTORY_TRANSACTIONS)
+
+    got = {r["transaction_id"]: r["running_total"] for r in mv.running_balance(txns, inv, partitions=6).collect()}
+    expected = {}
+    for pos in ("HOT", "COLD"):
+        total = 0
+        mine = sorted({r[0]: r for r in rows if r[1] == pos}.values(), key=lambda r: (r[6], r[0]))
+        for r in mine:
+            q = r[4]
+            total += -abs(q) if r[3] == "ISSUE" else (q if r[3] in ("RECEIPT", "TRANSFER") else 0)
+            expected[r[0]] = total
+    assert got == expected
