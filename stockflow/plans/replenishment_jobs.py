@@ -21,8 +21,6 @@ SERVICE_LEVEL = 0.95
 CAP_RATIO = 0.90
 DEFAULT_LEAD = 14
 ACTOR = "stockflow"
-# Position recalculated by the single-position job: the busiest product at its first location.
-ONE_PRODUCT = "FLT-OIL-0000000"
 
 
 def _tables(spark: SparkSession, base_dir: str):
@@ -141,10 +139,13 @@ FROM p
 
 
 def one_position(spark: SparkSession, base_dir: str) -> tuple[str, str]:
-    """The position the single-position job recalculates: ONE_PRODUCT at its first location (one scalar)."""
+    """The position the registered single-position job recalculates: the one with the smallest inventory_id.
+
+    One scalar aggregate; callers with a position in mind use ``recalc_position`` directly.
+    """
     inv = read_table(spark, base_dir, "inventory_master")
-    loc = inv.filter(F.col("product_id") == ONE_PRODUCT).agg(F.min("location_id").alias("m")).first()["m"]
-    return ONE_PRODUCT, loc
+    first = inv.agg(F.min_by(F.struct("product_id", "location_id"), "inventory_id").alias("p")).first()["p"]
+    return first["product_id"], first["location_id"]
 
 
 def recalc_one_position(spark: SparkSession, base_dir: str) -> DataFrame:
