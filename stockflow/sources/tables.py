@@ -1,4 +1,4 @@
-"""Readers and writers: stored Parquet tables, headered delimited files and supplier drop folders."""
+"""Readers and writers: stored Parquet tables and headered delimited files."""
 
 from __future__ import annotations
 
@@ -74,20 +74,6 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, redirect_
     return reader.csv(path)
 
 
-def read_drop_folder(spark: SparkSession, folder: str, schema: StructType, glob: str = "Supplier_*.csv",
-                     redirect_bad_rows: bool = True) -> DataFrame:
-    """Read every file in ``folder`` (not recursively) whose name matches ``glob``, tagged with its name."""
-    reader = spark.read.option("header", True).option("pathGlobFilter", glob).option("recursiveFileLookup", False)
-    reader = reader.option("quote", "\u0000")
-    if redirect_bad_rows:
-        full = StructType(list(schema.fields) + [StructField("_corrupt_record", StringType(), True)])
-        reader = reader.schema(full).option("mode", "PERMISSIVE")
-    else:
-        reader = reader.schema(schema).option("mode", "FAILFAST")
-    df = reader.csv(folder)
-    return df.withColumn("file_name", F.col("_metadata.file_name"))
-
-
 def write_delimited(df: DataFrame, path: str) -> None:
     """Overwrite a headered comma-separated file set (summaries, rejects, exceptions)."""
     df.write.mode("overwrite").option("header", True).csv(path)

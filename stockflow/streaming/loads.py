@@ -190,13 +190,21 @@ def merge_with_winner(current: DataFrame, typed: DataFrame) -> DataFrame:
 
 def start_deliveries(feed_stream: DataFrame, orders: DataFrame, suppliers: DataFrame, target: DataFrame,
                      out_dir: str, checkpoint: str, clock: Clock = datetime.now,
-                     available_now: bool = True) -> StreamingQuery:
-    """Load delivery files as they land: route, log errors and the run, and upsert into a new table version."""
+                     available_now: bool = True,
+                     prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Load delivery files as they land: route, log errors and the run, and upsert into a new table version.
+
+    ``feed_stream`` yields feed rows; a stream of raw dropped files
+    (``stockflow.sources.drop_folder.stream_delivery_files``) is turned into feed rows per batch by
+    passing ``prepare=number_lines``.
+    """
     out = out_dir.rstrip("/")
     spark = target.sparkSession
     initial = _with_winner(target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if prepare is not None:
+            batch = prepare(batch)
         started = clock()
         batch_name = f"{dl.batch_id(started)}_{batch_id}"
         classified = dl.classify(batch, orders, suppliers).persist()
