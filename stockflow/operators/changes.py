@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import row_text
 from stockflow.operators.ids import assign_ids
-from stockflow.operators.replenishment import INVENTORY_COLUMNS
+from stockflow.operators.replenishment import INVENTORY_COLUMNS, ntz
 from stockflow.session import checkpoint_root
 
 IMAGE = ["product_id", "location_id", "current_stock", "reorder_level", "max_stock_level", "safety_stock",
@@ -204,3 +204,30 @@ def apply_changes(inv: DataFrame, changes: DataFrame, existing_audit: DataFrame
     outcomes = fold_changes(inv, changes).checkpoint(eager=True)
     return {"inventory": final_table(outcomes), "audit": audit_rows(outcomes, existing_audit),
             "rejected": rejected_changes(outcomes), "outcomes": outcomes}
+
+
+def snapshot_audit(before: DataFrame, after: DataFrame, changed_by: str, as_of,
+                   existing_audit: DataFrame | None = None) -> DataFrame:
+    """Audit rows from two snapshots of the inventory table: INSERT, DELETE, or UPDATE where any column differs.
+
+    A full outer join on inventory_id with null-safe comparison of every column, so a value that
+    becomes NULL (or stops being NULL) counts as a change.
+    """
+    old = before.select("inventory_id", *[F.col(c).alias("old_" + c) for c in IMAGE], F.lit(True).alias("_old"))
+    new = after.select("inventory_id", *[F.col(c).alias("new_" + c) for c in IMAGE], F.lit(True).alias("_new"))
+    both = old.join(new, "inventory_id", "full_outer")
+    differs = None
+    for c in IMAGE:
+        d = ~F.col("old_" + c).eqNullSafe(F.col("new_" + c))
+        differs = d if differs is None else differs | d
+    op = (F.when(F.col("_old").isNull(), "INSERT").when(F.col("_new").isNull(), "DELETE")
+          .when(differs, "UPDATE"))
+    rows = both.withColumn("operation_type", op).filter(F.col("operation_type").isNotNull()).select(
+        "inventory_id",
+        F.lit("INVENTORY_MASTER").alias("table_name"), "operation_type",
+        F.when(F.col("operation_type") != "INSERT", row_text("old_")).alias("old_values"),
+        F.when(F.col("operation_type") != "DELETE", row_text("new_")).alias("new_values"),
+        F.lit(changed_by).alias("changed_by"), ntz(as_of).alias("change_date"))
+    numbered = assign_ids(rows, "audit_id", "AUD-", 12, ["inventory_id"], existing_audit, "audit_id")
+    return numbered.select("audit_id", "table_name", "operation_type", "old_values", "new_values", "changed_by",
+                           "change_date")

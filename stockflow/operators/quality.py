@@ -15,6 +15,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.replenishment import ntz
+from stockflow.sources.schemas import SCHEMAS
+
 
 @dataclass(frozen=True)
 class TableRules:
@@ -290,3 +293,41 @@ def remap_product_ids(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     out["orphans"] = orphan_references({**rest, **{n: out[n] for n in ["products", *PRODUCT_CHILDREN]}},
                                        [r for r in REFERENCES if r[0] in tables and r[2] in tables])
     return out
+
+
+# Declared column defaults: "now" stands for the load time, "actor" for the loading user.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "products": {"active_status": "Y", "created_date": "today"},
+    "locations": {"active_status": "Y"},
+    "suppliers": {"active_status": "Y"},
+    "inventory_master": {"current_stock": 0},
+    "inventory_transactions": {"transaction_date": "now"},
+    "purchase_orders": {"order_date": "today"},
+    "reorder_alerts": {"alerted_on": "now", "created_by": "actor"},
+}
+
+
+def apply_defaults(df: DataFrame, table: str, as_of, actor: str) -> DataFrame:
+    """Complete incoming rows to the table's columns: an omitted column takes its declared default
+    (or NULL), while a column that is present keeps its values, NULLs included. Order lines also
+    get line_total = quantity x unit_price."""
+    defaults = DEFAULTS.get(table, {})
+    columns = []
+    for f in SCHEMAS[table].fields:
+        if f.name in df.columns:
+            columns.append(F.col(f.name).cast(f.dataType))
+            continue
+        value = defaults.get(f.name)
+        if value == "now":
+            c = ntz(as_of)
+        elif value == "today":
+            c = ntz(as_of).cast("date")
+        elif value == "actor":
+            c = F.lit(actor)
+        else:
+            c = F.lit(value)
+        columns.append(c.cast(f.dataType).alias(f.name))
+    out = df.select(*columns)
+    if table == "po_line_items":
+        out = line_totals(out)
+    return out

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -86,3 +86,19 @@ def test_line_total_is_exact_and_null_safe(spark):
                                    ("L3", "PO", "P", 7, None)], PO_LINE_ITEMS)
     got = {r["line_id"]: r["line_total"] for r in q.line_totals(lines).collect()}
     assert got == {"L1": Decimal("59.97"), "L2": None, "L3": None}
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    rows = spark.createDataFrame([("P1", "n", "C", Decimal("1.00"), Decimal("1.000"), "Y", None)],
+                                 "product_id string, product_name string, categories string, unit_cost decimal(10,2), "
+                                 "weight_kg decimal(10,3), automotive_grade string, active_status string")
+    got = q.apply_defaults(rows, "products", datetime(2026, 1, 5, 10, 30), "loader").first()
+    assert got["active_status"] is None  # given explicitly as NULL, so kept
+    assert got["created_date"] == date(2026, 1, 5) and got["last_updated_date"] is None
+    lines = spark.createDataFrame([("L1", "PO", "P", 4, Decimal("2.50"))],
+                                  "line_id string, po_number string, product_id string, quantity bigint, "
+                                  "unit_price decimal(12,2)")
+    assert q.apply_defaults(lines, "po_line_items", datetime(2026, 1, 5), "loader").first()["line_total"] == \
+        Decimal("10.00")
+    inv = spark.createDataFrame([("I1", "P", "L")], "inventory_id string, product_id string, location_id string")
+    assert q.apply_defaults(inv, "inventory_master", datetime(2026, 1, 5), "loader").first()["current_stock"] == 0

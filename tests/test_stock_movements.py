@@ -270,3 +270,21 @@ def test_running_balance_splits_a_hot_position_across_partitions(spark):
             total += -abs(q) if r[3] == "ISSUE" else (q if r[3] in ("RECEIPT", "TRANSFER") else 0)
             expected[r[0]] = total
     assert got == expected
+
+
+def test_snapshot_audit_lists_inserts_deletes_and_real_updates(spark):
+    made = datetime(2025, 1, 1)
+    before = spark.createDataFrame([
+        ("K1", "P1", "A", 5, 1, 10, 0, made, Decimal("2.00")),
+        ("K2", "P2", "A", 7, 1, 10, 0, made, Decimal("3.00")),
+        ("K3", "P3", "A", 7, 1, 10, 0, made, None),
+    ], INVENTORY_MASTER)
+    after = spark.createDataFrame([
+        ("K1", "P1", "A", 5, 1, 10, 0, made, Decimal("2.00")),   # unchanged
+        ("K2", "P2", "A", 7, 1, 10, 0, made, None),              # cost becomes NULL
+        ("K4", "P4", "B", 1, 1, 1, 1, None, None),               # new
+    ], INVENTORY_MASTER)
+    rows = {r["operation_type"]: r for r in ch.snapshot_audit(before, after, "tester", datetime(2026, 1, 1)).collect()}
+    assert sorted(rows) == ["DELETE", "INSERT", "UPDATE"]
+    assert rows["UPDATE"]["old_values"].endswith("Unit Cost=3.00") and rows["UPDATE"]["new_values"].endswith("Unit Cost=")
+    assert rows["DELETE"]["new_values"] is None and rows["INSERT"]["old_values"] is None
