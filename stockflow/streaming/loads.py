@@ -29,8 +29,9 @@ from stockflow.operators import changes as ch
 from stockflow.operators import deliveries as dl
 from stockflow.operators import movements as mv
 from stockflow.operators import transfers as tr
+from stockflow.functions.columns import id_suffix, padded_id
 from stockflow.operators.replenishment import INVENTORY_COLUMNS, POSITION, ntz
-from stockflow.sources.schemas import AUDIT_TRAIL, ETL_ERROR_LOG, ETL_RUN_LOG, STOCK_TRANSFERS
+from stockflow.sources.schemas import ETL_RUN_LOG
 from stockflow.streaming import snapshots as sn
 
 Clock = Callable[[], datetime]
@@ -104,24 +105,43 @@ def start_transfers(request_stream: DataFrame, inv: DataFrame, out_dir: str, che
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = sn.snapshot_before(spark, f"{out}/inventory", batch_id, inv)
-        earlier_log = _earlier(spark, f"{out}/transfers", STOCK_TRANSFERS, batch_id)
-        earlier_audit = _earlier(spark, f"{out}/audit", AUDIT_TRAIL, batch_id)
+        earlier_log = _id_floor(spark, f"{out}/transfer_ids", "transfer_id", "TRAN-", batch_id)
+        earlier_audit = _id_floor(spark, f"{out}/audit_ids", "audit_id", "AUD-", batch_id)
         result = tr.apply_transfers(batch, before, clock(), actor, earlier_log, earlier_audit)
         sn.write_batch_output(result["results"], f"{out}/results", batch_id)
         sn.write_batch_output(result["transfers"], f"{out}/transfers", batch_id)
         sn.write_batch_output(result["audit"], f"{out}/audit", batch_id)
+        _mark_ids(spark.read.parquet(f"{out}/transfers/batch_id={batch_id}"), "transfer_id", "TRAN-",
+                  f"{out}/transfer_ids", batch_id)
+        _mark_ids(spark.read.parquet(f"{out}/audit/batch_id={batch_id}"), "audit_id", "AUD-", f"{out}/audit_ids",
+                  batch_id)
         sn.write_version(result["inventory"], f"{out}/inventory", batch_id)
 
     return _start(request_stream, handle, checkpoint, available_now)
 
 
-def _earlier(spark: SparkSession, root: str, schema, batch_id: int) -> DataFrame:
-    """Rows that batches before ``batch_id`` wrote under ``root`` (so a replay does not count its own)."""
+def _marks_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """Highest-id marks that batches before ``batch_id`` left under ``root`` (one row per batch)."""
     hpath, fs = sn._fs(spark, root)
     if not fs.exists(hpath):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(root)
-    return rows.filter(F.col("batch_id") < batch_id).select(*schema.fieldNames())
+        return spark.createDataFrame([], "highest bigint")
+    return spark.read.parquet(root).filter(F.col("batch_id") < batch_id).select("highest")
+
+
+def _id_floor(spark: SparkSession, root: str, id_col: str, prefix: str, batch_id: int) -> DataFrame:
+    """A one-row stand-in for every id issued before ``batch_id``: the highest one, taken from the
+    per-batch marks, so numbering a batch never rereads the logs written so far."""
+    top = _marks_before(spark, root, batch_id).agg(F.max("highest").alias("h"))
+    return top.select(padded_id(prefix, F.coalesce(F.col("h"), F.lit(0)).cast("bigint"), 1).alias(id_col))
+
+
+def _err_floor(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    return _marks_before(spark, root, batch_id).agg(F.max("highest").alias("err_id"))
+
+
+def _mark_ids(ids: DataFrame, id_col: str, prefix: str, root: str, batch_id: int) -> None:
+    """Record the highest id number this batch issued (NULL when none; replaced on a replay)."""
+    sn.write_batch_output(ids.agg(F.max(id_suffix(id_col, prefix)).alias("highest")), root, batch_id)
 
 
 def transfer_results(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -139,10 +159,11 @@ def start_changes(change_stream: DataFrame, inv: DataFrame, out_dir: str, checkp
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = sn.snapshot_before(spark, f"{out}/inventory", batch_id, inv)
-        earlier_audit = _earlier(spark, f"{out}/audit", spark.createDataFrame([], CHANGE_AUDIT_SCHEMA).schema,
-                                 batch_id)
+        earlier_audit = _id_floor(spark, f"{out}/audit_ids", "audit_id", "AUD-", batch_id)
         result = ch.apply_changes(before, batch, earlier_audit)
         sn.write_batch_output(result["audit"], f"{out}/audit", batch_id)
+        _mark_ids(spark.read.parquet(f"{out}/audit/batch_id={batch_id}"), "audit_id", "AUD-", f"{out}/audit_ids",
+                  batch_id)
         sn.write_batch_output(result["rejected"], f"{out}/rejected", batch_id)
         sn.write_version(result["inventory"], f"{out}/inventory", batch_id)
 
@@ -211,8 +232,10 @@ def start_deliveries(feed_stream: DataFrame, orders: DataFrame, suppliers: DataF
         try:
             sn.write_batch_output(dl.stage(classified, batch_name, started), f"{out}/stg_supplier_delivery", batch_id)
             errors = dl.error_log(classified, batch_name, started,
-                                  _earlier(spark, f"{out}/etl_error_log", ETL_ERROR_LOG, batch_id))
+                                  _err_floor(spark, f"{out}/etl_error_ids", batch_id))
             sn.write_batch_output(errors, f"{out}/etl_error_log", batch_id)
+            written = spark.read.parquet(f"{out}/etl_error_log/batch_id={batch_id}")
+            sn.write_batch_output(written.agg(F.max("err_id").alias("highest")), f"{out}/etl_error_ids", batch_id)
             before = sn.snapshot_before(spark, f"{out}/supplier_performance", batch_id, initial)
             merged = merge_with_winner(before, dl.typed_deliveries(classified))
             sn.write_version(merged, f"{out}/supplier_performance", batch_id)
