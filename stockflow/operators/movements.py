@@ -139,6 +139,15 @@ def movement_rules() -> list[tuple[str, Column]]:
 
 
 def transaction_rule_violations(txns: DataFrame) -> DataFrame:
-    """One row per (distinct movement, broken column rule)."""
-    broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in movement_rules()]))
-    return (distinct_movements(txns).select("transaction_id", F.explode(broken).alias("rule")))
+    """One row per (distinct movement, broken column rule).
+
+    Copies of a movement are identical, so they break the same rules: rows breaking nothing are
+    dropped in the scan first, and only the few that remain are shuffled to remove copies.
+    """
+    rules = movement_rules()
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+    any_broken = None
+    for _, cond in rules:
+        cond = F.coalesce(cond, F.lit(False))
+        any_broken = cond if any_broken is None else any_broken | cond
+    return distinct_movements(txns.filter(any_broken)).select("transaction_id", F.explode(broken).alias("rule"))

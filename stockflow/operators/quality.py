@@ -140,7 +140,11 @@ def _key_text(columns: list[str]) -> Column:
 
 
 def row_violations(df: DataFrame, table: str, rules: TableRules) -> DataFrame:
-    """One row per (row, broken NOT NULL, length or CHECK rule) in a single projection."""
+    """One row per (row, broken NOT NULL, length or CHECK rule) in a single pass.
+
+    Rows that break nothing (nearly all of them) are dropped by one filter before any per-row
+    array is built; the filter is a plain predicate inside the scan's generated code.
+    """
     found = []
     for c in rules.not_null:
         found.append((F.col(c).isNull(), "not_null", c))
@@ -152,8 +156,13 @@ def row_violations(df: DataFrame, table: str, rules: TableRules) -> DataFrame:
         F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"),
                               F.col(c).cast("string").alias("value")))
         for cond, rule, c in found]))
+    any_broken = None
+    for cond, _, _ in found:
+        cond = F.coalesce(cond, F.lit(False))
+        any_broken = cond if any_broken is None else any_broken | cond
     key = df.columns[0]
-    return (df.select(F.col(key).cast("string").alias("row_key"), F.explode(broken).alias("_v"))
+    return (df.filter(any_broken)
+            .select(F.col(key).cast("string").alias("row_key"), F.explode(broken).alias("_v"))
             .select(F.lit(table).alias("table_name"), "row_key", "_v.rule", "_v.column_name", "_v.value"))
 
 
