@@ -207,3 +207,23 @@ def demand_forecast(txns: DataFrame, as_of, lookback: int = 91, horizon: int = 1
     counts = F.array(*[F.lit(float(n)) for n in weekday_days])
     qty = F.coalesce(F.element_at("_by_dow", dow), F.lit(0)).cast("double") / F.element_at(counts, dow + 1)
     return out.select(*POSITION, "forecast_date", qty.alias("forecast_qty"), "daily_level")
+
+
+def stock_cover(inv: DataFrame, txns: DataFrame, as_of, lookback: int = 90) -> DataFrame:
+    """Per position: outflow over the lookback window, its mean per calendar day, days of cover
+    (stock / mean daily outflow) and the annualised turnover rate (yearly outflow / stock).
+
+    Movements are aggregated per position before the join, so the join sees one row per position
+    whatever its volume. Cover and turnover are NULL where stock or outflow is missing or zero.
+    """
+    recent = distinct_movements(txns.filter(F.col("transaction_date") >= ntz(window_start(as_of, lookback))))
+    per_position = recent.groupBy(*POSITION).agg(F.sum(outflow()).cast("bigint").alias("_out"))
+    out = F.coalesce(F.col("_out"), F.lit(0)).cast("bigint")
+    daily = out.cast("double") / F.lit(float(lookback))
+    stock = F.col("current_stock").cast("double")
+    return inv.join(per_position, POSITION, "left").select(
+        "inventory_id", *POSITION, "current_stock",
+        out.alias("window_outflow"),
+        daily.alias("mean_daily_outflow"),
+        F.when(daily > 0, stock / daily).alias("days_of_cover"),
+        F.when(stock > 0, daily * F.lit(365.0) / stock).alias("annual_turnover"))

@@ -229,3 +229,30 @@ GROUP BY 1, 2, 3
 def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-week daily demand forecast per position from the weekday means of the last 13 weeks."""
     return rp.demand_forecast(read_table(spark, base_dir, "inventory_transactions"), AS_OF, 91, 14)
+
+
+def stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days of cover and annualised turnover per position from the last 90 days of outflow."""
+    return rp.stock_cover(read_table(spark, base_dir, "inventory_master"),
+                          read_table(spark, base_dir, "inventory_transactions"), AS_OF, LOOKBACK)
+
+
+STOCK_COVER_SQL = f"""
+WITH o AS (
+  SELECT product_id, location_id,
+         SUM(CASE WHEN transaction_type = 'ISSUE' OR (transaction_type = 'TRANSFER' AND quantity < 0)
+                  THEN abs(quantity) ELSE 0 END) AS o
+  FROM (SELECT DISTINCT * FROM inventory_transactions WHERE transaction_date >= TIMESTAMP '{_START}') t
+  GROUP BY 1, 2
+),
+j AS (
+  SELECT i.inventory_id, i.product_id, i.location_id, i.current_stock, CAST(COALESCE(o.o, 0) AS BIGINT) AS w
+  FROM inventory_master i LEFT JOIN o ON o.product_id = i.product_id AND o.location_id = i.location_id
+)
+SELECT inventory_id, product_id, location_id, current_stock, w AS window_outflow,
+       CAST(w AS DOUBLE) / {LOOKBACK} AS mean_daily_outflow,
+       CASE WHEN w > 0 THEN CAST(current_stock AS DOUBLE) / (CAST(w AS DOUBLE) / {LOOKBACK}) END AS days_of_cover,
+       CASE WHEN current_stock > 0 THEN (CAST(w AS DOUBLE) / {LOOKBACK}) * 365.0 / current_stock END
+         AS annual_turnover
+FROM j
+"""

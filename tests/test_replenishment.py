@@ -22,6 +22,7 @@ CASES = [
     (rj.check_reorder_levels, rj.CHECK_REORDER_LEVELS_SQL),
     (rj.replenishment_shortlist, rj.REPLENISHMENT_SHORTLIST_SQL),
     (rj.monthly_outflow_by_category, rj.MONTHLY_OUTFLOW_BY_CATEGORY_SQL),
+    (rj.stock_cover, rj.STOCK_COVER_SQL),
 ]
 
 
