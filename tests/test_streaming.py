@@ -120,3 +120,24 @@ def test_delivery_stream_matches_one_load_whatever_the_file_order(spark, data_ro
     assert got == sorted(ig.ingest_supplier_deliveries(spark, base).collect(), key=_key)
     runs = loads.run_log(spark, out).collect()
     assert len(runs) == 4 and sum(r["rows_read"] for r in runs) == ig.classify_delivery_rows(spark, base).count()
+
+
+def test_a_replayed_batch_changes_nothing(spark, data_root, scratch):
+    base = f"{data_root}/odd"
+    inv = read_table(spark, base, "inventory_master")
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    for i, part in enumerate(_split(base, "transfer_requests", "request_seq", 2)):
+        _drop(part, src, f"part-{i}.parquet")
+    _run(loads.start_transfers(_stream(spark, src, "transfer_requests"), inv, out, ckpt))
+    before = sorted(loads.transfer_results(spark, out).collect(), key=_key)
+    log_before = sorted(spark.read.parquet(f"{out}/transfers").collect(), key=_key)
+    # Forget that the last batch finished, as after a crash between its writes and its commit.
+    commits = sorted(int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit())
+    os.remove(f"{ckpt}/commits/{commits[-1]}")
+    if os.path.exists(f"{ckpt}/commits/.{commits[-1]}.crc"):
+        os.remove(f"{ckpt}/commits/.{commits[-1]}.crc")
+    _run(loads.start_transfers(_stream(spark, src, "transfer_requests"), inv, out, ckpt))
+    assert sorted(loads.transfer_results(spark, out).collect(), key=_key) == before
+    log_after = sorted(spark.read.parquet(f"{out}/transfers").collect(), key=_key)
+    assert [r["transfer_id"] for r in log_after] == [r["transfer_id"] for r in log_before]
+    assert len(log_after) == len(log_before)
