@@ -5,8 +5,9 @@ Whether a change applies depends on the table as earlier changes left it: the ke
 conflict through positions, and a position belongs to one product, so changes fold independently
 per group of products linked by keys that move between them (usually one product per group). The
 groups come from a label propagation over (key, product) edges that stops when no label changes.
-Each group is folded in change_seq order by ``mapInPandas`` over sorted partitions; a task keeps
-only the rows of the group it is folding.
+Only the groups some change reaches are folded, each in change_seq order by ``mapInPandas`` over
+sorted partitions (a task keeps only the rows of the group it is folding); the rest of the table
+passes through unchanged without leaving the JVM.
 """
 
 from __future__ import annotations
@@ -157,16 +158,36 @@ def _fold_changes(batches):
             yield pd.DataFrame(final, columns=_OUT_COLS)
 
 
-def fold_changes(inv: DataFrame, changes: DataFrame) -> DataFrame:
-    """Fold changes into the table per product group: change outcomes (with before and after images) and final rows."""
-    groups = product_groups(inv, changes)
-    base = inv.select(F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("change_seq"),
-                      F.lit(None).cast("string").alias("op"), "inventory_id",
-                      F.lit(None).cast("string").alias("changed_by"),
-                      F.lit(None).cast("timestamp_ntz").alias("changed_at"), *IMAGE)
-    chg = changes.select(F.lit(1).alias("_kind"), "change_seq", "op", "inventory_id", "changed_by", "changed_at",
-                         *IMAGE)
-    events = base.unionByName(chg).join(groups.withColumnRenamed("group_id", "_group"), "product_id")
+def _touched(inv: DataFrame, changes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the table into the rows of product groups some change reaches, and all other rows.
+
+    A day's changes usually reach a small part of the table; only that part enters the fold.
+    """
+    changed_keys = changes.select("inventory_id").distinct()
+    reached = (changes.select("product_id")
+               .unionByName(inv.join(changed_keys, "inventory_id", "left_semi").select("product_id"))
+               .distinct())
+    touched_groups = groups.join(reached, "product_id", "left_semi").select("group_id").distinct()
+    grouped = inv.join(groups, "product_id")
+    touched = grouped.join(touched_groups, "group_id", "left_semi")
+    untouched = grouped.join(touched_groups, "group_id", "left_anti").select(*INVENTORY_COLUMNS)
+    return touched, untouched
+
+
+def fold_changes(inv: DataFrame, changes: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Fold changes into the table per product group: change outcomes (with before and after images) and
+    the final rows of every group a change reaches."""
+    groups = groups if groups is not None else product_groups(inv, changes)
+    touched, _ = _touched(inv, changes, groups)
+    base = touched.select(F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("change_seq"),
+                          F.lit(None).cast("string").alias("op"), "inventory_id",
+                          F.lit(None).cast("string").alias("changed_by"),
+                          F.lit(None).cast("timestamp_ntz").alias("changed_at"), *IMAGE,
+                          F.col("group_id").alias("_group"))
+    chg = (changes.select(F.lit(1).alias("_kind"), "change_seq", "op", "inventory_id", "changed_by", "changed_at",
+                          *IMAGE)
+           .join(groups.withColumnRenamed("group_id", "_group"), "product_id"))
+    events = base.unionByName(chg)
     events = events.repartition("_group").sortWithinPartitions("_group", "_kind", "change_seq", "inventory_id")
     return events.select("_group", "_kind", "change_seq", "op", "inventory_id", "changed_by", "changed_at",
                          *IMAGE).mapInPandas(_fold_changes, FOLD_SCHEMA)
@@ -201,8 +222,11 @@ def rejected_changes(outcomes: DataFrame) -> DataFrame:
 def apply_changes(inv: DataFrame, changes: DataFrame, existing_audit: DataFrame | None = None) -> dict[str, DataFrame]:
     """Apply keyed changes; ``inventory``, ``audit`` and ``rejected`` all come from one checkpointed fold."""
     checkpoint_root(inv.sparkSession)
-    outcomes = fold_changes(inv, changes).checkpoint(eager=True)
-    return {"inventory": final_table(outcomes), "audit": audit_rows(outcomes, existing_audit),
+    groups = product_groups(inv, changes)
+    outcomes = fold_changes(inv, changes, groups).checkpoint(eager=True)
+    _, untouched = _touched(inv, changes, groups)
+    table = final_table(outcomes).unionByName(untouched)
+    return {"inventory": table, "audit": audit_rows(outcomes, existing_audit),
             "rejected": rejected_changes(outcomes), "outcomes": outcomes}
 
 

@@ -3,7 +3,8 @@
 Ordered application is a fold: a rejected request changes what later ones see, so no running sum
 expresses it. Transfers never cross products, so the fold runs per product in parallel: positions
 and requests are hash-partitioned by product, sorted by (product, positions first, request_seq)
-within each partition, and streamed through ``mapInPandas`` in Arrow batches. A task holds only
+within each partition, and streamed through ``mapInPandas`` in Arrow batches; only positions at
+some request's source or destination enter the fold. A task holds only
 the positions of the product it is folding (at most one per location), never a whole group, so a
 product with a third of all requests costs time in one task but not memory.
 """
@@ -163,8 +164,15 @@ def _fold_transfers(batches):
 
 
 def fold_transfers(requests: DataFrame, inv: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Apply requests in request_seq order per product; returns request rows and final touched positions."""
-    pos = inv.select("product_id", F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("request_seq"),
+    """Apply requests in request_seq order per product; returns request rows and final touched positions.
+
+    Only positions at a request's source or destination enter the fold; every other position
+    stays in the JVM and keeps its row.
+    """
+    ends = (requests.select("product_id", F.col("from_location").alias("location_id"))
+            .unionByName(requests.select("product_id", F.col("to_location").alias("location_id")))
+            .distinct())
+    pos = inv.join(ends, ["product_id", "location_id"], "left_semi").select("product_id", F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("request_seq"),
                      "location_id", F.lit(None).cast("string").alias("to_location"),
                      F.lit(None).cast("bigint").alias("quantity"), "current_stock", "safety_stock",
                      "max_stock_level", "inventory_id", F.lit(None).cast("string").alias("approved_by"))
