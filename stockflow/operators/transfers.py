@@ -4,9 +4,9 @@ Ordered application is a fold: a rejected request changes what later ones see, s
 expresses it. Transfers never cross products, so the fold runs per product in parallel: positions
 and requests are hash-partitioned by product, sorted by (product, positions first, request_seq)
 within each partition, and streamed through ``mapInPandas`` in Arrow batches; only positions at
-some request's source or destination enter the fold. A task holds only
-the positions of the product it is folding (at most one per location), never a whole group, so a
-product with a third of all requests costs time in one task but not memory.
+some request's source or destination enter the fold. A task holds only the positions of the
+product it is folding (at most one per location), never a whole group, so a product with a third
+of all requests costs time in one task but not memory.
 """
 
 from __future__ import annotations
