@@ -21,6 +21,8 @@ SERVICE_LEVEL = 0.95
 CAP_RATIO = 0.90
 DEFAULT_LEAD = 14
 ACTOR = "stockflow"
+FORECAST_LOOKBACK = 91
+FORECAST_HORIZON = 14
 
 
 def _tables(spark: SparkSession, base_dir: str):
@@ -228,7 +230,40 @@ GROUP BY 1, 2, 3
 
 def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-week daily demand forecast per position from the weekday means of the last 13 weeks."""
-    return rp.demand_forecast(read_table(spark, base_dir, "inventory_transactions"), AS_OF, 91, 14)
+    return rp.demand_forecast(read_table(spark, base_dir, "inventory_transactions"), AS_OF, FORECAST_LOOKBACK,
+                              FORECAST_HORIZON)
+
+
+DEMAND_FORECAST_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT * FROM inventory_transactions
+  WHERE transaction_date >= TIMESTAMP '{AS_OF.isoformat()}' - INTERVAL {FORECAST_LOOKBACK} DAY
+    AND transaction_date < TIMESTAMP '{AS_OF.isoformat()}'
+),
+pd AS (
+  SELECT product_id, location_id, dayofweek(transaction_date) AS dow,
+         SUM(CASE WHEN transaction_type = 'ISSUE' OR (transaction_type = 'TRANSFER' AND quantity < 0)
+                  THEN abs(quantity) ELSE 0 END) AS o
+  FROM w GROUP BY 1, 2, 3
+),
+pp AS (SELECT product_id, location_id, CAST(SUM(o) AS DOUBLE) / {FORECAST_LOOKBACK} AS daily_level FROM pd GROUP BY 1, 2),
+win AS (
+  SELECT CAST(g AS DATE) AS d FROM generate_series(DATE '{AS_OF.isoformat()}' - INTERVAL {FORECAST_LOOKBACK} DAY,
+                                                   DATE '{AS_OF.isoformat()}' - INTERVAL 1 DAY, INTERVAL 1 DAY) t(g)
+),
+days AS (
+  SELECT CAST(g AS DATE) AS forecast_date
+  FROM generate_series(DATE '{AS_OF.isoformat()}', DATE '{AS_OF.isoformat()}' + INTERVAL {FORECAST_HORIZON - 1} DAY,
+                       INTERVAL 1 DAY) t(g)
+)
+SELECT pp.product_id, pp.location_id, days.forecast_date,
+       CAST(COALESCE(pd.o, 0) AS DOUBLE)
+         / (SELECT count(*) FROM win WHERE dayofweek(win.d) = dayofweek(days.forecast_date)) AS forecast_qty,
+       pp.daily_level
+FROM pp CROSS JOIN days
+LEFT JOIN pd ON pd.product_id = pp.product_id AND pd.location_id = pp.location_id
+            AND pd.dow = dayofweek(days.forecast_date)
+"""
 
 
 def stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ CASES = [
     (rj.replenishment_shortlist, rj.REPLENISHMENT_SHORTLIST_SQL),
     (rj.monthly_outflow_by_category, rj.MONTHLY_OUTFLOW_BY_CATEGORY_SQL),
     (rj.stock_cover, rj.STOCK_COVER_SQL),
+    (rj.demand_forecast, rj.DEMAND_FORECAST_SQL),
 ]
 
 
