@@ -288,3 +288,19 @@ def test_snapshot_audit_lists_inserts_deletes_and_real_updates(spark):
     assert sorted(rows) == ["DELETE", "INSERT", "UPDATE"]
     assert rows["UPDATE"]["old_values"].endswith("Unit Cost=3.00") and rows["UPDATE"]["new_values"].endswith("Unit Cost=")
     assert rows["DELETE"]["new_values"] is None and rows["INSERT"]["old_values"] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_transfer_flows_sum_the_accepted_requests(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    requests = _rows(base, "transfer_requests")
+    expected_results, _ = replay_transfers(_rows(base, "inventory_master"), requests)
+    flows: dict[tuple, list] = {}
+    for r in requests:
+        if expected_results[r["request_seq"]][0] is None:
+            f = flows.setdefault((r["from_location"], r["to_location"]), [0, 0])
+            f[0] += 1
+            f[1] += r["quantity"]
+    got = {(r["from_location"], r["to_location"]): [r["transfers"], r["units"]]
+           for r in sm.transfer_flows(spark, base).collect()}
+    assert got == flows
