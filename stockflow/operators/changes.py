@@ -174,11 +174,13 @@ def _touched(inv: DataFrame, changes: DataFrame, groups: DataFrame) -> tuple[Dat
     return touched, untouched
 
 
-def fold_changes(inv: DataFrame, changes: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+def fold_changes(inv: DataFrame, changes: DataFrame, groups: DataFrame | None = None,
+                 touched: DataFrame | None = None) -> DataFrame:
     """Fold changes into the table per product group: change outcomes (with before and after images) and
     the final rows of every group a change reaches."""
     groups = groups if groups is not None else product_groups(inv, changes)
-    touched, _ = _touched(inv, changes, groups)
+    if touched is None:
+        touched, _ = _touched(inv, changes, groups)
     base = touched.select(F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("change_seq"),
                           F.lit(None).cast("string").alias("op"), "inventory_id",
                           F.lit(None).cast("string").alias("changed_by"),
@@ -223,8 +225,8 @@ def apply_changes(inv: DataFrame, changes: DataFrame, existing_audit: DataFrame
     """Apply keyed changes; ``inventory``, ``audit`` and ``rejected`` all come from one checkpointed fold."""
     checkpoint_root(inv.sparkSession)
     groups = product_groups(inv, changes)
-    outcomes = fold_changes(inv, changes, groups).checkpoint(eager=True)
-    _, untouched = _touched(inv, changes, groups)
+    touched, untouched = _touched(inv, changes, groups)
+    outcomes = fold_changes(inv, changes, groups, touched).checkpoint(eager=True)
     table = final_table(outcomes).unionByName(untouched)
     return {"inventory": table, "audit": audit_rows(outcomes, existing_audit),
             "rejected": rejected_changes(outcomes), "outcomes": outcomes}
