@@ -43,8 +43,9 @@ def post_transactions(txns: DataFrame, inv: DataFrame) -> DataFrame:
 
     Returns the movement's columns plus status, error_code, reason and new_stock.
     """
-    pos = unique_positions(inv).select(*POSITION, F.col("current_stock").alias("_stock"), F.col("max_stock_level").alias("_max"),
-                     F.col("safety_stock").alias("_safety"), F.lit(True).alias("_found"))
+    pos = unique_positions(inv).select(*POSITION, F.col("current_stock").alias("_stock"),
+                                       F.col("max_stock_level").alias("_max"),
+                                       F.col("safety_stock").alias("_safety"), F.lit(True).alias("_found"))
     df = distinct_movements(txns).join(pos, POSITION, "left")
     t = F.col("transaction_type")
     q = F.col("quantity")
@@ -68,7 +69,7 @@ def posting_results(posted: DataFrame) -> DataFrame:
 
 
 def touch_last_movement(inv: DataFrame, accepted: DataFrame, as_of) -> DataFrame:
-    """Set last_movement to ``as_of`` (the posting time, not the movement date) on positions with an accepted movement."""
+    """Set last_movement to ``as_of`` (the posting time, not the movement date) where a movement was accepted."""
     touched = accepted.select(*POSITION).distinct().withColumn("_touched", F.lit(True))
     out = inv.join(touched, POSITION, "left")
     return out.withColumn("last_movement", F.when(F.col("_touched"), ntz(as_of)).otherwise(F.col("last_movement"))) \

@@ -54,7 +54,8 @@ def validate(cleaned: DataFrame) -> DataFrame:
         F.col("_unit_cost") < 0,
         F.col("_weight_kg").isNull() | (F.col("_weight_kg") <= 0),
         ~F.coalesce(F.col("automotive_grade").isin("Y", "N"), F.lit(False)),
-        _unreadable(F.col("unit_cost"), F.col("_unit_cost")) | _unreadable(F.col("created_date"), F.col("_created_date")),
+        _unreadable(F.col("unit_cost"), F.col("_unit_cost"))
+        | _unreadable(F.col("created_date"), F.col("_created_date")),
     ]
     code = None
     text = None

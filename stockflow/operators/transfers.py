@@ -172,10 +172,11 @@ def fold_transfers(requests: DataFrame, inv: DataFrame, partitions: int | None =
     ends = (requests.select("product_id", F.col("from_location").alias("location_id"))
             .unionByName(requests.select("product_id", F.col("to_location").alias("location_id")))
             .distinct())
-    pos = inv.join(ends, ["product_id", "location_id"], "left_semi").select("product_id", F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("request_seq"),
-                     "location_id", F.lit(None).cast("string").alias("to_location"),
-                     F.lit(None).cast("bigint").alias("quantity"), "current_stock", "safety_stock",
-                     "max_stock_level", "inventory_id", F.lit(None).cast("string").alias("approved_by"))
+    at_ends = inv.join(ends, ["product_id", "location_id"], "left_semi")
+    pos = at_ends.select("product_id", F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("request_seq"),
+                         "location_id", F.lit(None).cast("string").alias("to_location"),
+                         F.lit(None).cast("bigint").alias("quantity"), "current_stock", "safety_stock",
+                         "max_stock_level", "inventory_id", F.lit(None).cast("string").alias("approved_by"))
     req = requests.select("product_id", F.lit(1).alias("_kind"), "request_seq",
                           F.col("from_location").alias("location_id"), "to_location", "quantity",
                           F.lit(None).cast("bigint").alias("current_stock"),

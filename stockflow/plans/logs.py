@@ -19,8 +19,8 @@ from stockflow.sources import read_table
 
 def load_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """One run per delivery file of the drop folder."""
-    classified = dl.classify(read_table(spark, base_dir, "delivery_feed"), read_table(spark, base_dir, "purchase_orders"),
-                             read_table(spark, base_dir, "suppliers"))
+    classified = dl.classify(read_table(spark, base_dir, "delivery_feed"),
+                             read_table(spark, base_dir, "purchase_orders"), read_table(spark, base_dir, "suppliers"))
     return lg.file_runs(classified, dl.PACKAGE_NAME)
 
 
@@ -32,8 +32,8 @@ def latest_load_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 def log_entries(spark: SparkSession, base_dir: str) -> list[DataFrame]:
     transfers = stock_movements.transfer_outputs(spark, base_dir)
     points = replenishment_jobs.points(spark, base_dir)
-    classified = dl.classify(read_table(spark, base_dir, "delivery_feed"), read_table(spark, base_dir, "purchase_orders"),
-                             read_table(spark, base_dir, "suppliers"))
+    classified = dl.classify(read_table(spark, base_dir, "delivery_feed"),
+                             read_table(spark, base_dir, "purchase_orders"), read_table(spark, base_dir, "suppliers"))
     return [
         lg.audit_entries(stock_movements.inventory_audit_rows(spark, base_dir).drop("change_seq")),
         lg.audit_entries(transfers["audit"]),

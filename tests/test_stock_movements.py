@@ -286,7 +286,8 @@ def test_snapshot_audit_lists_inserts_deletes_and_real_updates(spark):
     ], INVENTORY_MASTER)
     rows = {r["operation_type"]: r for r in ch.snapshot_audit(before, after, "tester", datetime(2026, 1, 1)).collect()}
     assert sorted(rows) == ["DELETE", "INSERT", "UPDATE"]
-    assert rows["UPDATE"]["old_values"].endswith("Unit Cost=3.00") and rows["UPDATE"]["new_values"].endswith("Unit Cost=")
+    assert rows["UPDATE"]["old_values"].endswith("Unit Cost=3.00")
+    assert rows["UPDATE"]["new_values"].endswith("Unit Cost=")
     assert rows["DELETE"]["new_values"] is None and rows["INSERT"]["old_values"] is None
 
 
