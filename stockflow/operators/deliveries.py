@@ -122,6 +122,15 @@ def stage(classified: DataFrame, batch: str, as_of: datetime) -> DataFrame:
         "file_name", "line_no")
 
 
+def purge_bad_dates(staging: DataFrame, batch: str) -> DataFrame:
+    """The staging rows left after removing this batch's rows whose delivery or promised date is
+    missing or not shaped ``dddd-dd-dd``; rows of other batches stay as they are."""
+    shaped = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+    bad = ~(F.coalesce(F.col("delivery_date_txt").rlike(shaped), F.lit(False))
+            & F.coalesce(F.col("promised_date_txt").rlike(shaped), F.lit(False)))
+    return staging.filter(~((F.col("batch_id") == F.lit(batch)) & bad))
+
+
 def typed_deliveries(classified: DataFrame) -> DataFrame:
     """Good rows typed; the month comes from the delivery date, not from the file."""
     good = classified.filter(F.col("route") == "good")

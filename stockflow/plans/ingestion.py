@@ -135,9 +135,9 @@ def load_deliveries(spark: SparkSession, feed: DataFrame, orders: DataFrame, sup
                     target: DataFrame, out_dir: str, as_of: datetime, run_id: int = 1) -> dict[str, object]:
     """The whole delivery load, writing every output under ``out_dir``.
 
-    Staging rows and error log entries go to the batch's own partition (``batch_id=...``), replaced
-    on a rerun of the same batch; the updated delivery table is written as a new snapshot under
-    ``supplier_performance/batch_id=...``. Rerunning a batch therefore changes nothing: the upsert
+    Staging rows (less those whose dates are missing or misshapen) and error log entries go to the
+    batch's own partition (``batch_id=...``), replaced on a rerun of the same batch; the updated
+    delivery table is written as a new snapshot under ``supplier_performance/batch_id=...``. Rerunning a batch therefore changes nothing: the upsert
     is idempotent and every write replaces the batch's own files.
     """
     started = datetime.now()
@@ -146,8 +146,9 @@ def load_deliveries(spark: SparkSession, feed: DataFrame, orders: DataFrame, sup
     try:
         out = out_dir.rstrip("/")
         dynamic = {"partitionOverwriteMode": "dynamic"}
-        dl.stage(classified, batch, as_of).write.mode("overwrite").options(**dynamic) \
-            .partitionBy("batch_id").parquet(f"{out}/stg_supplier_delivery")
+        staged = dl.purge_bad_dates(dl.stage(classified, batch, as_of), batch)
+        staged.write.mode("overwrite").options(**dynamic).partitionBy("batch_id") \
+            .parquet(f"{out}/stg_supplier_delivery")
         errors = dl.error_log(classified, batch, as_of)
         errors.write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(f"{out}/etl_error_log")
         merged = dl.merge_deliveries(target, dl.typed_deliveries(classified))

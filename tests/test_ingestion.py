@@ -89,7 +89,9 @@ def test_full_delivery_load_is_repeatable(spark, data_root, scratch):
     errors = spark.read.parquet(f"{scratch}/etl_error_log")
     assert errors.count() == first["counts"]["rejected"]
     staged = spark.read.parquet(f"{scratch}/stg_supplier_delivery")
-    assert staged.count() == first["counts"]["read"]
+    dated = dl.classify(tables["delivery_feed"], tables["purchase_orders"], tables["suppliers"]).filter(
+        "delivery_date RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' AND promised_date RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$'")
+    assert staged.count() == dated.count() < first["counts"]["read"]
     assert staged.filter(staged.batch_id != "SD_20260101020000").count() == 0
     runs = spark.read.parquet(f"{scratch}/etl_run_log").collect()
     assert len(runs) == 1 and runs[0]["status"] == "SUCCESS" and runs[0]["start_ts"] <= runs[0]["end_ts"]
@@ -106,3 +108,15 @@ def test_product_feed_files_account_for_every_row(spark, data_root, scratch):
     assert summary.columns == ["categories", "created_date", "total_weight", "avg_unit_cost", "product_count"]
     assert sum(int(r["product_count"]) for r in summary.collect()) == counts["good"]
     assert spark.read.option("header", True).csv(f"{scratch}/product_rejects").count() == counts["rejected"]
+
+
+def test_purge_keeps_other_batches(spark):
+    from stockflow.sources.schemas import STG_SUPPLIER_DELIVERY
+
+    # Made-up staging rows of two batches.
+    rows = [("B1", "P1", "S", "PO", "2025-01-01", "2025-01-02", None, None, None, None, None, "f", 2),
+            ("B1", "P2", "S", "PO", "2025-1-01", "2025-01-02", None, None, None, None, None, "f", 3),
+            ("B1", "P3", "S", "PO", "2025-01-01", None, None, None, None, None, None, "f", 4),
+            ("B2", "P4", "S", "PO", None, None, None, None, None, None, None, "g", 2)]
+    staging = spark.createDataFrame(rows, STG_SUPPLIER_DELIVERY)
+    assert sorted(r["performance_id"] for r in dl.purge_bad_dates(staging, "B1").collect()) == ["P1", "P4"]
