@@ -230,7 +230,8 @@ def start_deliveries(feed_stream: DataFrame, orders: DataFrame, suppliers: DataF
         batch_name = f"{dl.batch_id(started)}_{batch_id}"
         classified = dl.classify(batch, orders, suppliers).persist()
         try:
-            sn.write_batch_output(dl.stage(classified, batch_name, started), f"{out}/stg_supplier_delivery", batch_id)
+            staged = dl.purge_bad_dates(dl.stage(classified, batch_name, started), batch_name)
+            sn.write_batch_output(staged, f"{out}/stg_supplier_delivery", batch_id)
             errors = dl.error_log(classified, batch_name, started,
                                   _err_floor(spark, f"{out}/etl_error_ids", batch_id))
             sn.write_batch_output(errors, f"{out}/etl_error_log", batch_id)
