@@ -139,13 +139,18 @@ def delivery_scores(perf: DataFrame, suppliers: DataFrame, months: Sequence[str]
         "qty_rejected", quality.alias("quality_score"), on_time.cast("int").alias("on_time_score"))
 
 
-def rating_bands(scores: DataFrame) -> DataFrame:
-    """Band of each delivery's rating; ratings in no band (including 4.5-4.9 and NULL) get NULL."""
+def rating_bands(scores: DataFrame, close_gaps: bool = False) -> DataFrame:
+    """Band of each delivery's rating; ratings in no band (including 4.5-4.9 and NULL) get NULL.
+
+    With ``close_gaps`` ratings from 4.5 up to (not including) 5 get the band ``4.5 - 5``.
+    """
     r = F.col("quality_rating")
     band = None
     for label, low, high in RATING_BANDS:
         cond = (r >= F.lit(low)) & (r < F.lit(high))
         band = F.when(cond, label) if band is None else band.when(cond, label)
+    if close_gaps:
+        band = band.when((r >= F.lit(4.5)) & (r < F.lit(5)), "4.5 - 5")
     band = band.when(r == F.lit(5), "5")
     return scores.select("performance_id", "quality_rating", band.alias("rating_band"))
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
+from stockflow.operators import suppliers as sup
 from stockflow.plans import supplier_scoring as ss
 from tests.oracle import assert_same, duck_rows
 
@@ -38,3 +42,19 @@ def test_approx_po_counts_within_five_percent(spark, data_root, folder):
     assert set(got) == {(s, m) for s, m, _ in exact}
     for s, m, n in exact:
         assert abs(got[(s, m)] - n) <= 0.05 * n, (s, m, got[(s, m)], n)
+
+
+def test_bands_and_tiers_leave_or_close_their_gaps(spark):
+    ratings = spark.createDataFrame([("D1", Decimal("4.7")), ("D2", Decimal("5.0")), ("D3", Decimal("3.2")),
+                                     ("D4", None), ("D5", Decimal("2.9"))],
+                                    "performance_id string, quality_rating decimal(2,1)")
+    open_bands = {r[0]: r[2] for r in sup.rating_bands(ratings).collect()}
+    closed = {r[0]: r[2] for r in sup.rating_bands(ratings, close_gaps=True).collect()}
+    assert open_bands == {"D1": None, "D2": "5", "D3": "3 - 3.5", "D4": None, "D5": None}
+    assert closed == {**open_bands, "D1": "4.5 - 5"}
+    scores = spark.createDataFrame([(89.5,), (74.2,), (90.0,), (None,)], "avg_score double")
+    tiers = [r["tier"] for r in sup.supplier_tiers(scores).orderBy(F.col("avg_score").asc_nulls_last()).collect()]
+    assert tiers == ["Poor", "Poor", "Excellent", "Poor"]
+    tiers = [r["tier"] for r in sup.supplier_tiers(scores, close_gaps=True)
+             .orderBy(F.col("avg_score").asc_nulls_last()).collect()]
+    assert tiers == ["Average", "Good", "Excellent", "Poor"]
