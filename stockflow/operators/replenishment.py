@@ -198,6 +198,7 @@ def demand_forecast(txns: DataFrame, as_of, lookback: int = 91, horizon: int = 1
     window = txns.filter((F.col("transaction_date") >= ntz(start)) & (F.col("transaction_date") < ntz(day)))
     moves = distinct_movements(window).withColumn("_dow", F.dayofweek("transaction_date") - 1)
     per_dow = moves.groupBy(*POSITION, "_dow").agg(F.sum(outflow()).alias("_out"))
+    # One entry per weekday, so the collected map never holds more than seven entries.
     per_pos = per_dow.groupBy(*POSITION).agg(
         F.map_from_entries(F.collect_list(F.struct("_dow", "_out"))).alias("_by_dow"),
         (F.sum("_out") / F.lit(float(lookback))).alias("daily_level"))
