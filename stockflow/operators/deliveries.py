@@ -197,10 +197,20 @@ def error_log(classified: DataFrame, batch: str, as_of: datetime, existing: Data
                            "err_stage", "err_message", "logged_ts")
 
 
+# Outcome of one load, by how many of its rows were rejected: the run log's message.
+RUN_MESSAGES = ["loaded", "loaded with rejects", "all rows rejected"]
+
+
+def run_message(read: int, good: int) -> str:
+    if read == good:
+        return RUN_MESSAGES[0]
+    return RUN_MESSAGES[1] if good > 0 else RUN_MESSAGES[2]
+
+
 def run_log_row(spark, run_id: int, batch: str, started: datetime, ended: datetime, status: str,
                 counts: dict[str, int]) -> DataFrame:
-    """The load's run log entry: start, end, status and its row counts."""
-    message = f"batch {batch}"
+    """The load's run log entry: start, end, status, outcome message and its row counts."""
+    message = run_message(counts["read"], counts["good"])
     return spark.createDataFrame([(run_id, PACKAGE_NAME, started, ended, status, message, counts["read"],
                                    counts["good"], counts["rejected"])], ETL_RUN_LOG)
 

@@ -11,13 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.deliveries import RUN_MESSAGES
 from stockflow.operators.ids import number_rows
 
 LOG_COLUMNS = ["log_name", "entry_id", "entry_ts", "subject", "detail", "entered_by"]
 
-# Outcome of one file's load, by how many of its rows were rejected.
-RUN_MESSAGES = ["loaded", "loaded with rejects", "all rows rejected"]
-
 
 def file_runs(classified: DataFrame, package: str) -> DataFrame:
     """One load run per delivery file: start from the drop date in the file name, row counts, outcome.

@@ -131,25 +131,38 @@ WHERE NOT EXISTS (SELECT 1 FROM supplier_performance t WHERE t.supplier_id = s.s
 """
 
 
+def _other_batches(spark: SparkSession, path: str, batch: str) -> DataFrame | None:
+    """Rows that loads of other batches wrote under ``path``, or None before the first load."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return None
+    return spark.read.parquet(path).filter(F.col("batch_id") != F.lit(batch))
+
+
 def load_deliveries(spark: SparkSession, feed: DataFrame, orders: DataFrame, suppliers: DataFrame,
-                    target: DataFrame, out_dir: str, as_of: datetime, run_id: int = 1) -> dict[str, object]:
+                    target: DataFrame, out_dir: str, as_of: datetime) -> dict[str, object]:
     """The whole delivery load, writing every output under ``out_dir``.
 
     Staging rows (less those whose dates are missing or misshapen) and error log entries go to the
     batch's own partition (``batch_id=...``), replaced on a rerun of the same batch; the updated
-    delivery table is written as a new snapshot under ``supplier_performance/batch_id=...``. Rerunning a batch therefore changes nothing: the upsert
-    is idempotent and every write replaces the batch's own files.
+    delivery table is written as a new snapshot under ``supplier_performance/batch_id=...``; the
+    run log gets one row per batch. Error and run ids continue after those of other batches.
+    Rerunning a batch therefore changes nothing: the upsert is idempotent and every write replaces
+    the batch's own files.
     """
     started = datetime.now()
     batch = dl.batch_id(as_of)
+    out = out_dir.rstrip("/")
+    earlier_runs = _other_batches(spark, f"{out}/etl_run_log", batch)
+    run_id = 1 if earlier_runs is None else int(earlier_runs.agg(F.max("run_id")).first()[0] or 0) + 1
     classified = dl.classify(feed, orders, suppliers).persist()
     try:
-        out = out_dir.rstrip("/")
         dynamic = {"partitionOverwriteMode": "dynamic"}
         staged = dl.purge_bad_dates(dl.stage(classified, batch, as_of), batch)
         staged.write.mode("overwrite").options(**dynamic).partitionBy("batch_id") \
             .parquet(f"{out}/stg_supplier_delivery")
-        errors = dl.error_log(classified, batch, as_of)
+        errors = dl.error_log(classified, batch, as_of, _other_batches(spark, f"{out}/etl_error_log", batch))
         errors.write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(f"{out}/etl_error_log")
         merged = dl.merge_deliveries(target, dl.typed_deliveries(classified))
         snapshot = f"{out}/supplier_performance/batch_id={batch}"
@@ -160,7 +173,7 @@ def load_deliveries(spark: SparkSession, feed: DataFrame, orders: DataFrame, sup
     run = dl.run_log_row(spark, run_id, batch, started, datetime.now(), "SUCCESS", counts)
     run.withColumn("batch_id", F.lit(batch)).write.mode("overwrite").options(**dynamic) \
         .partitionBy("batch_id").parquet(f"{out}/etl_run_log")
-    return {"batch_id": batch, "snapshot": snapshot, "counts": counts}
+    return {"batch_id": batch, "snapshot": snapshot, "counts": counts, "run_id": run_id}
 
 
 def load_product_feed(spark: SparkSession, base_dir: str) -> DataFrame:

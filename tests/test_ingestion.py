@@ -120,3 +120,21 @@ def test_purge_keeps_other_batches(spark):
             ("B2", "P4", "S", "PO", None, None, None, None, None, None, None, "g", 2)]
     staging = spark.createDataFrame(rows, STG_SUPPLIER_DELIVERY)
     assert sorted(r["performance_id"] for r in dl.purge_bad_dates(staging, "B1").collect()) == ["P1", "P4"]
+
+
+def test_loads_number_runs_and_errors_across_batches(spark, data_root, scratch):
+    from stockflow.operators import logs as lg
+
+    base = f"{data_root}/odd"
+    tables = {n: read_table(spark, base, n) for n in ["delivery_feed", "purchase_orders", "suppliers",
+                                                        "supplier_performance"]}
+    args = (tables["delivery_feed"], tables["purchase_orders"], tables["suppliers"], tables["supplier_performance"],
+            scratch)
+    first = ig.load_deliveries(spark, *args, datetime(2026, 1, 1, 2))
+    second = ig.load_deliveries(spark, *args, datetime(2026, 1, 2, 2))
+    again = ig.load_deliveries(spark, *args, datetime(2026, 1, 2, 2))
+    assert (first["run_id"], second["run_id"], again["run_id"]) == (1, 2, 2)
+    errors = spark.read.parquet(f"{scratch}/etl_error_log")
+    assert errors.select("err_id").distinct().count() == errors.count() == 2 * first["counts"]["rejected"]
+    latest = lg.latest_runs(spark.read.parquet(f"{scratch}/etl_run_log").drop("batch_id")).collect()
+    assert [(r["package_name"], r["run_id"]) for r in latest] == [(dl.PACKAGE_NAME, 2)]
