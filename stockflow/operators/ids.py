@@ -51,3 +51,22 @@ def assign_ids(df: DataFrame, id_col: str, prefix: str, width: int, order_by: li
     start = highest_suffix(existing, existing_col or id_col, prefix)
     numbered = number_rows(df, order_by, "_id_seq", start)
     return numbered.withColumn(id_col, padded_id(prefix, F.col("_id_seq"), width)).drop("_id_seq")
+
+
+def running_total(df: DataFrame, order_by: list[str | Column], value: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over this row and every row before it in ``order_by``
+    (a total order), across the whole table, without a single-partition window.
+
+    Rows are range-sorted and checkpointed with their partition number; a window inside each
+    partition gives the local running sum, and each partition adds the totals of the partitions
+    before it (one row per partition, broadcast).
+    """
+    checkpoint_root(df.sparkSession)
+    tagged = df.orderBy(*order_by).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    totals = tagged.groupBy("_part").agg(F.sum(value).alias("_t"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_base"))
+    upto = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn("_local", F.sum(value).over(upto))
+    out = local.join(F.broadcast(offsets), "_part")
+    return out.withColumn(out_col, F.col("_base") + F.col("_local")).drop("_part", "_local", "_base")

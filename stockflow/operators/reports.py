@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.operators.ids import running_total
+
 AGING_BUCKETS = ["0-060 Days", "061-120 Days", "121-180 Days", "180+ Days"]
 
 
@@ -207,3 +209,35 @@ def variance_exceptions(inv: DataFrame, threshold: int = 100) -> DataFrame:
     return (inv.filter(F.abs(variance) > F.lit(threshold))
             .select("inventory_id", "product_id", "location_id", "current_stock", "safety_stock",
                     variance.alias("variance")))
+
+
+# ABC classes by cumulative share of stock value, highest value first: (class, upper share inclusive).
+ABC_CLASSES = [("A", 0.80), ("B", 0.95)]
+ABC_OTHERWISE = "C"
+
+
+def abc_classes(inv: DataFrame, products: DataFrame) -> DataFrame:
+    """ABC classification of products by the value of their stock across all positions.
+
+    Stock is valued at each position's own unit cost and summed per product (NULL stock or cost
+    count as 0); products are ranked by value, highest first (ties by product_id), and a product
+    is A while the cumulative share of value up to and including it is at most 80%, B up to 95%,
+    otherwise C. Products without positions are valued 0.
+    """
+    valued = inv.groupBy("product_id").agg(
+        F.sum(F.coalesce(F.col("current_stock") * F.col("unit_cost"), F.lit(0))).cast("decimal(31,2)")
+        .alias("stock_value"))
+    per_product = (products.select("product_id", "product_name", "categories")
+                   .join(valued, "product_id", "left")
+                   .withColumn("stock_value", F.coalesce(F.col("stock_value"), F.lit(0).cast("decimal(31,2)"))))
+    ranked = running_total(per_product, [F.col("stock_value").desc(), F.col("product_id").asc()], "stock_value",
+                           "cumulative_value")
+    total = per_product.agg(F.sum("stock_value")).first()[0]
+    share = F.col("cumulative_value").cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    cls = None
+    for name, upper in ABC_CLASSES:
+        cond = share <= F.lit(upper)
+        cls = F.when(cond, name) if cls is None else cls.when(cond, name)
+    return ranked.select("product_id", "product_name", "categories", "stock_value",
+                      F.col("cumulative_value").cast("decimal(38,2)").alias("cumulative_value"),
+                      share.alias("cumulative_share"), cls.otherwise(ABC_OTHERWISE).alias("abc_class"))

@@ -236,3 +236,30 @@ VARIANCE_EXCEPTIONS_SQL = """
 SELECT inventory_id, product_id, location_id, current_stock, safety_stock, current_stock - safety_stock AS variance
 FROM inventory_master WHERE ABS(current_stock - safety_stock) > 100
 """
+
+
+def abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ABC class of each product by its share of total stock value."""
+    return reports.abc_classes(read_table(spark, base_dir, "inventory_master"), read_table(spark, base_dir, "products"))
+
+
+ABC_CLASSES_SQL = """
+WITH v AS (
+  SELECT p.product_id, p.product_name, p.categories,
+         CAST(COALESCE(SUM(COALESCE(i.current_stock * i.unit_cost, 0)), 0) AS DECIMAL(31,2)) AS stock_value
+  FROM products p LEFT JOIN inventory_master i ON i.product_id = p.product_id
+  GROUP BY 1, 2, 3
+),
+c AS (
+  SELECT *, SUM(stock_value) OVER (ORDER BY stock_value DESC, product_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_value,
+         SUM(stock_value) OVER () AS total
+  FROM v
+)
+SELECT product_id, product_name, categories, stock_value, CAST(cumulative_value AS DECIMAL(38,2)) AS cumulative_value,
+       CASE WHEN total > 0 THEN CAST(cumulative_value AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share,
+       CASE WHEN total > 0 AND CAST(cumulative_value AS DOUBLE) / CAST(total AS DOUBLE) <= 0.80 THEN 'A'
+            WHEN total > 0 AND CAST(cumulative_value AS DOUBLE) / CAST(total AS DOUBLE) <= 0.95 THEN 'B'
+            ELSE 'C' END AS abc_class
+FROM c
+"""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
+from stockflow.operators import reports
 from stockflow.plans import inventory_reports as ir
+from stockflow.sources.schemas import INVENTORY_MASTER, PRODUCTS
 from tests.oracle import assert_same
 
 CASES = [
@@ -24,6 +28,7 @@ CASES = [
     (ir.stock_values, ir.STOCK_VALUES_SQL),
     (ir.reconcile_inventory, ir.RECONCILE_INVENTORY_SQL),
     (ir.variance_exceptions, ir.VARIANCE_EXCEPTIONS_SQL),
+    (ir.abc_classes, ir.ABC_CLASSES_SQL),
 ]
 
 
@@ -32,3 +37,27 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), base, sql)
+
+
+def test_abc_classes_split_a_hot_ranking_across_partitions(spark):
+    # Made-up products: P00 holds most of the value; the rest share the remainder evenly.
+    products = spark.createDataFrame(
+        [(f"P{i:02d}", f"n{i}", "C", Decimal("1.00"), Decimal("1.000"), "Y", "Y", None, None) for i in range(40)],
+        PRODUCTS)
+    inv = spark.createDataFrame(
+        [("I00", "P00", "L", 900, 0, 0, 0, None, Decimal("1.00"))]
+        + [(f"I{i:02d}", f"P{i:02d}", "L", 10, 0, 0, 0, None, Decimal("1.00")) for i in range(1, 40)]
+        + [("IX", "P05", "M", None, 0, 0, 0, None, Decimal("9.99"))], INVENTORY_MASTER)
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        rows = {r["product_id"]: r for r in reports.abc_classes(inv, products).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    total = 900 + 39 * 10
+    assert rows["P00"]["abc_class"] == "A" and float(rows["P00"]["cumulative_value"]) == 900
+    ordered = [f"P{i:02d}" for i in range(1, 40)]
+    for k, p in enumerate(ordered, start=1):
+        cum = 900 + 10 * k
+        assert float(rows[p]["cumulative_value"]) == cum
+        share = cum / total
+        assert rows[p]["abc_class"] == ("A" if share <= 0.8 else "B" if share <= 0.95 else "C")
