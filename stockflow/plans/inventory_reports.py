@@ -10,9 +10,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.operators import reports
-from stockflow.sources import read_table
+from stockflow.sources import read_table, write_delimited
 
 # Reference date of the default reports: the day after the movement history ends.
 AS_OF = date(2026, 1, 1)
@@ -232,6 +233,29 @@ def variance_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.variance_exceptions(read_table(spark, base_dir, "inventory_master"), 100)
 
 
+def reconcile_inventory_files(inv: DataFrame, out_dir: str, threshold: int = 100) -> dict[str, int]:
+    """The reconciliation run: every position reconciled, then split into variance exceptions and
+    normal rows, each written as a headered delimited file set under ``out_dir``; returns row counts.
+
+    The reconciled rows are computed once and persisted, since three outputs read them.
+    """
+    reconciled = reports.reconcile_inventory(inv).persist()
+    try:
+        exceptions, normal = reports.split_variance(reconciled, threshold)
+        out = out_dir.rstrip("/")
+        write_delimited(reconciled, f"{out}/reconciled")
+        write_delimited(exceptions, f"{out}/variance_exceptions")
+        write_delimited(normal, f"{out}/variance_normal")
+        counts = reconciled.agg(
+            F.count(F.lit(1)).alias("positions"),
+            F.count(F.when(F.coalesce(F.abs(F.col("variance")) > F.lit(threshold), F.lit(False)), 1))
+            .alias("exceptions")).first()
+    finally:
+        reconciled.unpersist()
+    return {"positions": int(counts["positions"]), "exceptions": int(counts["exceptions"]),
+            "normal": int(counts["positions"] - counts["exceptions"])}
+
+
 VARIANCE_EXCEPTIONS_SQL = """
 SELECT inventory_id, product_id, location_id, current_stock, safety_stock, current_stock - safety_stock AS variance
 FROM inventory_master WHERE ABS(current_stock - safety_stock) > 100

@@ -8,6 +8,7 @@ import pytest
 
 from stockflow.operators import reports
 from stockflow.plans import inventory_reports as ir
+from stockflow.sources import read_table
 from stockflow.sources.schemas import INVENTORY_MASTER, PRODUCTS
 from tests.oracle import assert_same
 
@@ -61,3 +62,16 @@ def test_abc_classes_split_a_hot_ranking_across_partitions(spark):
         assert float(rows[p]["cumulative_value"]) == cum
         share = cum / total
         assert rows[p]["abc_class"] == ("A" if share <= 0.8 else "B" if share <= 0.95 else "C")
+
+
+def test_reconciliation_files_split_every_position(spark, data_root, scratch):
+    inv = read_table(spark, f"{data_root}/odd", "inventory_master")
+    counts = ir.reconcile_inventory_files(inv, scratch)
+    assert counts["positions"] == inv.count() == counts["exceptions"] + counts["normal"]
+
+    def rows(name):
+        return spark.read.option("header", True).csv(f"{scratch}/{name}").count()
+
+    assert (rows("reconciled"), rows("variance_exceptions"), rows("variance_normal")) == \
+        (counts["positions"], counts["exceptions"], counts["normal"])
+    assert counts["exceptions"] == ir.variance_exceptions(spark, f"{data_root}/odd").count()
