@@ -251,18 +251,20 @@ win AS (
   SELECT CAST(g AS DATE) AS d FROM generate_series(DATE '{AS_OF.isoformat()}' - INTERVAL {FORECAST_LOOKBACK} DAY,
                                                    DATE '{AS_OF.isoformat()}' - INTERVAL 1 DAY, INTERVAL 1 DAY) t(g)
 ),
-days AS (
-  SELECT CAST(g AS DATE) AS forecast_date
-  FROM generate_series(DATE '{AS_OF.isoformat()}', DATE '{AS_OF.isoformat()}' + INTERVAL {FORECAST_HORIZON - 1} DAY,
-                       INTERVAL 1 DAY) t(g)
+horizon AS (
+  SELECT product_id, location_id, daily_level,
+         CAST(unnest(generate_series(DATE '{AS_OF.isoformat()}',
+                                     DATE '{AS_OF.isoformat()}' + INTERVAL {FORECAST_HORIZON - 1} DAY,
+                                     INTERVAL 1 DAY)) AS DATE) AS forecast_date
+  FROM pp
 )
-SELECT pp.product_id, pp.location_id, days.forecast_date,
+SELECT h.product_id, h.location_id, h.forecast_date,
        CAST(COALESCE(pd.o, 0) AS DOUBLE)
-         / (SELECT count(*) FROM win WHERE dayofweek(win.d) = dayofweek(days.forecast_date)) AS forecast_qty,
-       pp.daily_level
-FROM pp CROSS JOIN days
-LEFT JOIN pd ON pd.product_id = pp.product_id AND pd.location_id = pp.location_id
-            AND pd.dow = dayofweek(days.forecast_date)
+         / (SELECT count(*) FROM win WHERE dayofweek(win.d) = dayofweek(h.forecast_date)) AS forecast_qty,
+       h.daily_level
+FROM horizon h
+LEFT JOIN pd ON pd.product_id = h.product_id AND pd.location_id = h.location_id
+            AND pd.dow = dayofweek(h.forecast_date)
 """
 
 
