@@ -36,14 +36,20 @@ REJECT_REASONS = {
 
 
 def product_groups(inv: DataFrame, changes: DataFrame) -> DataFrame:
-    """(product_id, group_id): products linked through keys whose rows name more than one product."""
+    """(product_id, group_id): products linked through keys whose rows name more than one product.
+
+    Only products reached by such keys take part in the label propagation (usually few); every other
+    product is its own group without entering the loop. Each round is checkpointed, so the loop's
+    lineage stays one round deep.
+    """
     edges = (inv.select("inventory_id", "product_id").unionByName(changes.select("inventory_id", "product_id"))
              .distinct())
-    labels = edges.select("product_id").distinct().withColumn("group_id", F.col("product_id"))
+    own = edges.select("product_id").distinct().withColumn("group_id", F.col("product_id"))
     multi = edges.groupBy("inventory_id").agg(F.count_distinct("product_id").alias("n")).filter("n > 1")
     if multi.isEmpty():
-        return labels
-    edges = edges.join(multi.select("inventory_id"), "inventory_id", "left_semi")
+        return own
+    edges = edges.join(multi.select("inventory_id"), "inventory_id", "left_semi").checkpoint(eager=True)
+    labels = edges.select("product_id").distinct().withColumn("group_id", F.col("product_id"))
     while True:
         key_label = (edges.join(labels, "product_id").groupBy("inventory_id")
                      .agg(F.min("group_id").alias("key_group")))
@@ -55,8 +61,11 @@ def product_groups(inv: DataFrame, changes: DataFrame) -> DataFrame:
         moved = updated.join(labels.withColumnRenamed("group_id", "_old"), "product_id") \
             .filter(F.col("group_id") != F.col("_old"))
         if moved.isEmpty():
-            return updated
+            break
         labels = updated
+    linked = updated.withColumnRenamed("group_id", "_linked")
+    return (own.join(linked, "product_id", "left")
+            .select("product_id", F.coalesce(F.col("_linked"), F.col("group_id")).alias("group_id")))
 
 
 FOLD_SCHEMA = (

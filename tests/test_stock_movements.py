@@ -305,3 +305,16 @@ def test_transfer_flows_sum_the_accepted_requests(spark, data_root, folder):
     got = {(r["from_location"], r["to_location"]): [r["transfers"], r["units"]]
            for r in sm.transfer_flows(spark, base).collect()}
     assert got == flows
+
+
+def test_product_groups_follow_chains_of_moving_keys(spark):
+    made = datetime(2025, 1, 1)
+    inv = spark.createDataFrame([("K1", "P1", "A", 1, 1, 1, 1, made, None), ("K2", "P2", "A", 1, 1, 1, 1, made, None),
+                                 ("K3", "P4", "A", 1, 1, 1, 1, made, None)], INVENTORY_MASTER)
+    # K1 moves from P1 to P2 and K2 from P2 to P3, so P1, P2 and P3 must fold together; P4 stays alone.
+    changes = spark.createDataFrame([
+        (1, "UPDATE", "K1", "P2", "B", 1, 1, 1, 1, made, None, made, "u"),
+        (2, "UPDATE", "K2", "P3", "A", 1, 1, 1, 1, made, None, made, "u"),
+    ], INVENTORY_CHANGES)
+    groups = {r["product_id"]: r["group_id"] for r in ch.product_groups(inv, changes).collect()}
+    assert groups == {"P1": "P1", "P2": "P1", "P3": "P1", "P4": "P4"}
