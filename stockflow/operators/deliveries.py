@@ -5,7 +5,7 @@ lookups are joins to the distinct purchase-order and supplier ids (dimension-siz
 execution broadcasts them when they are small and shuffles them otherwise). The upsert
 de-duplicates good rows per (supplier_id, po_number, delivery_date) with a single aggregate
 (map-side partial aggregation, so a key repeated in many files never gathers its rows in one
-task), then joins the target on that key.
+task), then joins the target on that key with the source as the broadcastable side.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import is_blank
 from stockflow.operators.ids import number_rows
 from stockflow.operators.replenishment import ntz
+from stockflow.session import checkpoint_root
 from stockflow.sources.schemas import DELIVERY_FIELDS, ETL_RUN_LOG
 
 PACKAGE_NAME = "SUPPLIER_DELIVERY_LOAD"
@@ -159,23 +160,22 @@ def latest_per_key(typed: DataFrame) -> DataFrame:
 def merge_deliveries(target: DataFrame, typed: DataFrame) -> DataFrame:
     """Upsert: a matched target row takes the source's measures and keeps its id; new keys are inserted.
 
-    One full outer join on the merge key, so the target and the de-duplicated source are each
-    computed once.
+    A load's source is usually small next to the delivery history, so the target is never shuffled
+    for it: the de-duplicated source is computed once (checkpointed to the shared folder) and joined
+    to the target twice, as the side adaptive execution can broadcast: a left join for the updates
+    and a semi join for the keys already present, whose complement in the source is inserted.
     """
+    checkpoint_root(target.sparkSession)
     rest = [c for c in PERFORMANCE_COLUMNS if c not in MERGE_KEY]
-    src = latest_per_key(typed).select(*MERGE_KEY, F.struct(*rest).alias("_src"))
-    joined = target.withColumn("_in_target", F.lit(True)).join(src, MERGE_KEY, "full_outer")
+    source = latest_per_key(typed).checkpoint(eager=True)
+    src = source.select(*MERGE_KEY, F.struct(*rest).alias("_src"))
     matched = F.col("_src").isNotNull()
-    inserted = F.col("_in_target").isNull()
-    columns = []
-    for c in PERFORMANCE_COLUMNS:
-        if c in MERGE_KEY:
-            columns.append(F.col(c))
-        elif c in UPDATED:
-            columns.append(F.when(matched, F.col("_src." + c)).otherwise(F.col(c)).alias(c))
-        else:
-            columns.append(F.when(inserted, F.col("_src." + c)).otherwise(F.col(c)).alias(c))
-    return joined.select(*columns)
+    updated = target.join(src, MERGE_KEY, "left").select(
+        *[F.when(matched, F.col("_src." + c)).otherwise(F.col(c)).alias(c) if c in UPDATED else F.col(c)
+          for c in PERFORMANCE_COLUMNS])
+    present = target.select(*MERGE_KEY).join(source.select(*MERGE_KEY), MERGE_KEY, "left_semi")
+    inserted = source.join(present, MERGE_KEY, "left_anti").select(*PERFORMANCE_COLUMNS)
+    return updated.unionByName(inserted)
 
 
 def error_log(classified: DataFrame, batch: str, as_of: datetime, existing: DataFrame | None = None) -> DataFrame:
