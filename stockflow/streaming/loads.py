@@ -198,12 +198,19 @@ def merge_with_winner(current: DataFrame, typed: DataFrame) -> DataFrame:
     best = dl.latest_per_key(typed).select(*dl.MERGE_KEY, F.struct(*rest).alias("_src"))
     joined = current.join(best, dl.MERGE_KEY, "left")
     wins = F.col("_src").isNotNull() & (F.col(_WINNER).isNull() | (F.col("_src") > F.col(_WINNER)))
+    def column(c: str):
+        if c in dl.MERGE_KEY:
+            return F.col(c)
+        takes = wins & (F.col("_inserted") | F.lit(c in dl.UPDATED))
+        return F.when(takes, F.col("_src." + c)).otherwise(F.col(c)).alias(c)
+
     updated = joined.select(
-        *[F.when(wins & (F.col("_inserted") | F.lit(c in dl.UPDATED)), F.col("_src." + c)).otherwise(F.col(c)).alias(c)
-          if c not in dl.MERGE_KEY else F.col(c) for c in dl.PERFORMANCE_COLUMNS],
+        *[column(c) for c in dl.PERFORMANCE_COLUMNS],
         F.when(wins, F.col("_src")).otherwise(F.col(_WINNER)).alias(_WINNER),
         "_inserted")
-    new = (best.join(current.select(*dl.MERGE_KEY), dl.MERGE_KEY, "left_anti")
+    # Keys the table already holds, found from the (small) batch side, so the table is not shuffled.
+    present = current.select(*dl.MERGE_KEY).join(best.select(*dl.MERGE_KEY), dl.MERGE_KEY, "left_semi")
+    new = (best.join(present, dl.MERGE_KEY, "left_anti")
            .select(*dl.MERGE_KEY, *[F.col("_src." + c).alias(c) for c in rest], F.col("_src").alias(_WINNER),
                    F.lit(True).alias("_inserted")))
     return updated.unionByName(new.select(*updated.columns))
