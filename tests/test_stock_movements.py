@@ -318,3 +318,19 @@ def test_product_groups_follow_chains_of_moving_keys(spark):
     ], INVENTORY_CHANGES)
     groups = {r["product_id"]: r["group_id"] for r in ch.product_groups(inv, changes).collect()}
     assert groups == {"P1": "P1", "P2": "P1", "P3": "P1", "P4": "P4"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_posting_stamps_only_accepted_positions_and_keeps_stock(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    out = sm.post_and_stamp(spark, base)
+    before = {r["inventory_id"]: r for r in spark.read.parquet(f"{base}/inventory_master.parquet").collect()}
+    after = {r["inventory_id"]: r for r in out["inventory"].collect()}
+    accepted = {(r["product_id"], r["location_id"]) for r in out["accepted"].collect()}
+    assert set(after) == set(before)
+    for key, row in after.items():
+        assert row["current_stock"] == before[key]["current_stock"]
+        stamped = (row["product_id"], row["location_id"]) in accepted
+        assert row["last_movement"] == (sm.AS_OF_TS if stamped else before[key]["last_movement"])
+    distinct_ids = len({r["transaction_id"] for r in _rows(base, "inventory_transactions")})
+    assert out["accepted"].count() + out["rejected"].count() == distinct_ids
