@@ -334,3 +334,21 @@ def test_posting_stamps_only_accepted_positions_and_keeps_stock(spark, data_root
         assert row["last_movement"] == (sm.AS_OF_TS if stamped else before[key]["last_movement"])
     distinct_ids = len({r["transaction_id"] for r in _rows(base, "inventory_transactions")})
     assert out["accepted"].count() + out["rejected"].count() == distinct_ids
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_transfer_log_and_audit_follow_the_accepted_requests(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    requests = {r["request_seq"]: r for r in _rows(base, "transfer_requests")}
+    expected, _ = replay_transfers(_rows(base, "inventory_master"), list(requests.values()))
+    out = sm.transfer_outputs(spark, base)
+    log = out["transfers"].collect()
+    accepted = [requests[s] for s, (reason, _, _) in expected.items() if reason is None]
+    assert sorted((r["product_id"], r["from_location"], r["to_location"], r["quantity"], r["approved_by"])
+                  for r in log) == sorted((r["product_id"], r["from_location"], r["to_location"], r["quantity"],
+                                           r["approved_by"]) for r in accepted)
+    assert all(r["transfer_date"] == sm.AS_OF_TS for r in log)
+    touched = {(r["product_id"], loc) for r in accepted for loc in (r["from_location"], r["to_location"])}
+    audit = out["audit"].collect()
+    assert len(audit) == len({r["audit_id"] for r in audit}) == len(touched)
+    assert all(r["operation_type"] == "UPDATE" and r["change_date"] == sm.AS_OF_TS for r in audit)
