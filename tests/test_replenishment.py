@@ -121,3 +121,18 @@ def test_forecast_weekday_means(spark, data_root):
     for r in rows:
         per_pos.setdefault((r["product_id"], r["location_id"]), []).append(r)
     assert all(len(v) == 14 for v in per_pos.values())
+
+
+def test_one_position_recalc_writes_one_audit_row_and_alerts_when_due(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    product, location = rj.one_position(spark, base)
+    inv = rj._tables(spark, base)[0]
+    here = (inv.product_id == product) & (inv.location_id == location)
+    points = rj.points(spark, base, inv=inv.filter(here))
+    row = points.first()
+    audit = rp.recalc_audit(points, rj.AS_OF_TS, rj.ACTOR).collect()
+    assert len(audit) == (1 if row["reorder_point"] is not None else 0)
+    alerts = rp.reorder_alerts(points, rj.AS_OF_TS, rj.ACTOR, True).collect()
+    due = row["current_stock"] is not None and row["reorder_point"] is not None and \
+        row["current_stock"] <= row["reorder_point"]
+    assert len(alerts) == (1 if due else 0)
