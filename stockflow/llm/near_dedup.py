@@ -4,20 +4,25 @@ Documents are sets of five-word shingles. Documents with the same words are one
 first document goes on. 128 MinHash samples make 32 bands; equal bands propose pairs. The samples
 also go into an odd sketch, a bitmap in which each sample flips one bit: two documents' sketches
 differ in about as many bits as they have unlike samples, so the count of ones in their XOR tells
-high similarities apart from middling ones at once. Pairs that pass are confirmed on the full sets.
+high similarities apart from middling ones at once. A longer bitmap of all shingles sharpens that: two
+documents have at least as many unlike shingles as unlike bits, which rules out a pair for certain.
+Pairs that pass are confirmed on the full sets.
 
-Members of a band are not paired with each other. Each is first compared with the first document
-of its bands; only members that are still in another component are then compared one by one.
+Members of a band are not all paired with each other. Each is first compared with the first document
+of its bands, then with the most similar of a few chance neighbours, which joins nearly all that
+belong together. Only pairs that are still in different components are then compared one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import exp, sqrt
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.common import broadcast_if_small, stored
@@ -28,6 +33,8 @@ SHINGLE = 5
 BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 SKETCH_WORDS = 8
+SET_WORDS = 32
+SKETCHES = ("doc_id", "n_shingles", "sketch", "parity")
 _SEEDS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
 _FLIPS, _FACTORS = _SEEDS[:SAMPLES].astype(np.uint32), _SEEDS[SAMPLES:].astype(np.uint32) | np.uint32(1)
 
@@ -53,17 +60,19 @@ def shingles(words: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """Per document: hash pair of its words, set size, band keys and odd sketch (null for wordless texts)."""
+    """Per document: hash pair of its words, set size, band keys, odd sketch of the samples and of the set (null for wordless texts)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch.column("text")):
                 words = split_words(data, offsets, lower=True)
                 hashes, begins = shingles(words)
                 full = np.flatnonzero(np.diff(begins))
-                sizes = np.zeros(last - first, np.int64)
-                for i in full:
+                sizes, parity = np.zeros(last - first, np.int64), np.zeros((len(full), 64 * SET_WORDS), np.uint8)
+                for n, i in enumerate(full):
                     own = np.sort(hashes[begins[i]:begins[i + 1]])
-                    sizes[i] = 1 + np.count_nonzero(own[1:] != own[:-1])
+                    own = own[np.append(True, own[1:] != own[:-1])]
+                    sizes[i] = len(own)
+                    parity[n] = np.bincount((own % np.uint64(64 * SET_WORDS)).astype(np.int64), minlength=64 * SET_WORDS) & 1
                 samples = np.empty((SAMPLES, len(full)), np.uint32)
                 if len(full):
                     short = (hashes >> np.uint64(32)).astype(np.uint32)
@@ -85,18 +94,29 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 place[full] = np.arange(len(full))
                 place = pa.array(place, mask=place < 0)
                 lists = [pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(x).ravel()), n).cast(pa.list_(pa.int64()))
-                         for x, n in ((keys.T.view(np.int64) if len(full) else keys.astype(np.int64), BANDS), (sketch, SKETCH_WORDS))]
+                         for x, n in ((keys.T.view(np.int64) if len(full) else keys.astype(np.int64), BANDS), (sketch, SKETCH_WORDS),
+                                       (np.packbits(parity).view(np.int64), SET_WORDS))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[first:last], pa.array(sizes), *(pa.array(w.view(np.int64)).take(place) for w in whole),
-                     *(x.take(place) for x in lists)], ["doc_id", "n_shingles", "word_hash", "word_hash2", "bands", "sketch"])
+                     *(x.take(place) for x in lists)], ["doc_id", "n_shingles", "word_hash", "word_hash2", "bands", "sketch", "parity"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, word_hash long, word_hash2 long, bands array<long>, sketch array<long>")
+        sign, "doc_id long, n_shingles long, word_hash long, word_hash2 long, bands array<long>, sketch array<long>, "
+              "parity array<long>")
 
 
-def _unlike_bits(a: str, b: str):
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(1, SKETCH_WORDS)),
-               F.bit_count(F.col(a)[0].bitwiseXOR(F.col(b)[0])))
+def _unlike_bits(a: str, b: str, words: int):
+    return reduce(add, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(words)))
+
+
+def _may_link(similarity: float, other: str):
+    """Whether the sketches allow this similarity between a row's document and the one in columns with the prefix ``other``.
+
+    With n shingles in both sets together, counted twice if shared, a pair of similarity s has n * (1 - s) / (1 + s) unlike ones.
+    """
+    unlike = (F.col("n_shingles") + F.col(f"{other}n_shingles")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return ((_unlike_bits("sketch", f"{other}sketch", SKETCH_WORDS) <= most_unlike_bits(similarity))
+            & (_unlike_bits("parity", f"{other}parity", SET_WORDS) <= unlike))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -123,6 +143,25 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFram
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _open_members(members: DataFrame, component: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Members of bands that hold more than one component, with theirs, the band's smallest (main) and their sketches."""
+    placed = stored(members.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("most")).where("main < most")
+    return placed.join(mixed.select("band", "main"), "band").join(sketches, "doc_id")
+
+
+def _neighbours(members: DataFrame, similarity: float, most: int = 4) -> DataFrame:
+    """Pairs (a, b) from different components: of each document's neighbours in a chance order of its
+    bands, the ``most`` with the closest sketches."""
+    by_chance = Window.partitionBy("band").orderBy(F.xxhash64("doc_id", "band"))
+    next_to = members.select("*", *(F.lag(c).over(by_chance).alias(f"near_{c}") for c in ("component", *SKETCHES)))
+    best = (next_to.where("component <> near_component").where(_may_link(similarity, "near_"))
+            .select("doc_id", F.struct(_unlike_bits("sketch", "near_sketch", SKETCH_WORDS).alias("bits"),
+                                       F.col("near_doc_id").alias("a")).alias("near"))
+            .groupBy("doc_id").agg(F.slice(F.array_sort(F.collect_set("near")), 1, most).alias("best")))  # one a band at most
+    return best.select(F.explode("best.a").alias("a"), F.col("doc_id").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id that links of this Jaccard similarity reach.
 
@@ -136,27 +175,28 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     same = ["word_hash", "word_hash2"]
     classes = stored(signed.where("word_hash is not null").groupBy(same).agg(F.min("doc_id").alias("first_id")))
     firsts = signed.join(broadcast_if_small(classes.select(F.col("first_id").alias("doc_id")), 32), "doc_id", "left_semi")
-    members = firsts.where(f"n_shingles > 1 or size(bands) > 0").select("doc_id", "sketch", F.explode("bands").alias("band"))
+    members = firsts.select("doc_id", F.explode("bands").alias("band"))
     shared = stored(members.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
                     .drop("n"))
     members = stored(members.join(broadcast_if_small(shared, 40), "band"))
-    sketches = members.select("doc_id", "sketch").distinct()
-    limit = most_unlike_bits(similarity)
+    led = stored(members.groupBy("doc_id").agg(F.min("leader").alias("leader")))
+    members = members.select("doc_id", "band")
+    sketches = stored(firsts.select(*SKETCHES).join(broadcast_if_small(led.select("doc_id"), 32), "doc_id", "left_semi"))
 
-    led = members.groupBy("doc_id").agg(F.min("leader").alias("leader"), F.first("sketch").alias("sketch"))
-    pairs = (led.where("leader < doc_id").join(sketches.toDF("leader", "leader_sketch"), "leader")
-             .where(_unlike_bits("sketch", "leader_sketch") <= limit).select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
+    pairs = (led.where("leader < doc_id").join(sketches, "doc_id")
+             .join(sketches.toDF("leader", *(f"leader_{c}" for c in SKETCHES[1:])), "leader")
+             .where(_may_link(similarity, "leader_")).select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
     links = stored(_confirmed(stored(pairs), docs, similarity))
     component = connected_components(links).toDF("doc_id", "component")
 
-    placed = stored(members.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("most")).where("main < most")
-    open_members = stored(placed.join(mixed.select("band", "main"), "band"))
-    others = open_members.where("component > main").select(
-        "band", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("sketch").alias("sketch_a"))
-    rest = (others.join(open_members, "band")
-            .where((F.col("component") < F.col("of_a")) & (_unlike_bits("sketch_a", "sketch") <= limit))
-            .select("a", F.col("doc_id").alias("b")).distinct())
+    near = stored(_neighbours(_open_members(members, component, sketches), similarity))
+    links = stored(links.union(_confirmed(near, docs, similarity)))
+    component = stored(connected_components(links).toDF("doc_id", "component"))
+
+    left = _open_members(members, component, sketches)
+    others = left.where("component > main").select("band", *(F.col(c).alias(f"a_{c}") for c in ("component", *SKETCHES)))
+    rest = (others.join(left, "band").where((F.col("component") < F.col("a_component")) & _may_link(similarity, "a_"))
+            .select(F.col("a_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
     more = stored(_confirmed(stored(rest), docs, similarity))
     component = stored(connected_components(links.union(more)).toDF("first_id", "component"))
 
