@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +111,12 @@ class PieceModel:
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> WordIds:
+    """One encoder for all tasks of a Python worker, so that they share its words."""
+    return WordIds(PieceModel(model).encode_words)
+
+
 def marked_words(text: str) -> list[str]:
     """The text with a leading mark and marks for spaces, cut before each run of marks."""
     if not text:
@@ -128,7 +135,7 @@ def encode_texts(docs: DataFrame, model: bytes, column: str = "piece_ids") -> Da
     schema = StructType([*kept.schema.fields, StructField(column, ArrayType(IntegerType()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(PieceModel(model).encode_words)
+        words = _encoder(model)
         for batch in batches:
             texts = batch.column("text")
             for first, last, _, _ in text_blocks(texts):

@@ -16,6 +16,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -169,6 +170,12 @@ class TextEncoder:
         return [words[0], *(w if w[0] == "\n" else " " + w for w in words[1:])]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, so that they share its words."""
+    return TextEncoder(tokenizer_json)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int,
                       file_tokens: int = FILE_TOKENS) -> DataFrame:
     """Write the ids of every whole text, with ``end_id`` after each, in ascending doc_id order.
@@ -179,7 +186,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     must be reachable by all executors.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, (store, path) = TextEncoder(tokenizer_json), _store(folder)
+        encoder, (store, path) = _encoder(tokenizer_json), _store(folder)
         store.create_dir(path, recursive=True)
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 

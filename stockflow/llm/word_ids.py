@@ -8,8 +8,8 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-KEPT_WORDS = 1 << 19
-KEPT_IDS = 1 << 22
+KEPT_WORDS = 3 << 19
+KEPT_IDS = 1 << 23
 
 
 def gather_runs(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
