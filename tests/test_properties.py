@@ -11,39 +11,47 @@ from stockflow.plans import ingestion, inventory_reports, maintenance, replenish
 from stockflow.plans import supplier_scoring
 from stockflow.sources.schemas import INVENTORY_MASTER, INVENTORY_TRANSACTIONS
 
-# One position: stock 1000, safety stock 100, maximum 1500. (type, quantity) -> (reason, code, new stock).
-POSTING_CASES = [
-    ("TRANSFER", -100, None, None, 900),
-    ("TRANSFER", -950, "below_safety", -20004, 50),
-    ("TRANSFER", -1200, "negative", -20002, -200),
-    ("TRANSFER", 400, None, None, 1400),
-    ("TRANSFER", 600, "over_max", -20003, 1600),
-    ("INVALID", 10, "bad_type", -20001, 1010),
-    ("ISSUE", -300, None, None, 700),
-    ("ISSUE", 950, "below_safety", -20004, 50),
-    ("ISSUE", -1200, "negative", -20002, -200),
-    ("RECEIPT", 400, None, None, 1400),
-    ("RECEIPT", 600, "over_max", -20003, 1600),
-    ("RECEIPT", 0, "zero_quantity", None, 1000),
-    ("receipt", 5, "bad_type", -20001, 1005),
-]
-
-
-def test_posting_outcomes(spark):
-    inv = spark.createDataFrame([("I1", "P", "L", 1000, 200, 1500, 100, None, None),
-                                 ("I2", "Q", "L", 10, 0, None, None, None, None)], INVENTORY_MASTER)
-    when = datetime(2025, 8, 1)
-    rows = [(f"T{i:02d}", "P", "L", t, q, None, when, None, "tester") for i, (t, q, *_) in enumerate(POSTING_CASES)]
-    rows += [("T90", "P", "ELSEWHERE", "RECEIPT", 5, None, when, None, "tester"),  # no such position
-             ("T91", "Q", "L", "RECEIPT", 10 ** 6, None, when, None, "tester")]  # no maximum: nothing to exceed
-    got = {r["transaction_id"]: r for r in mv.posting_results(
-        mv.post_transactions(spark.createDataFrame(rows, INVENTORY_TRANSACTIONS), inv)).collect()}
-    for i, (_, _, reason, code, new_stock) in enumerate(POSTING_CASES):
-        r = got[f"T{i:02d}"]
-        assert (r["reason"], r["error_code"], r["new_stock"]) == (reason, code, new_stock), (i, r)
-        assert r["status"] == ("ACCEPTED" if reason is None else "REJECTED")
-    assert (got["T90"]["reason"], got["T90"]["error_code"], got["T90"]["new_stock"]) == ("no_position", None, None)
-    assert got["T91"]["status"] == "ACCEPTED"
+# Posting is tried at each limit of a position and one unit to either side of it. Limits may be missing.
+STOCK, SAFETY, MAXIMUM = 50, 20, 80
+EDGES = [-1, 0, 1, SAFETY - 1, SAFETY, SAFETY + 1, STOCK, MAXIMUM - 1, MAXIMUM, MAXIMUM + 1]
+CODES = {"bad_type": -20001, "negative": -20002, "over_max": -20003, "below_safety": -20004}
+
+
+def _posting_reason(kind: str, new_stock: int, safety: int | None, maximum: int | None) -> str | None:
+    if new_stock == -1:
+        return "negative"
+    if new_stock == MAXIMUM + 1 and maximum:
+        return "over_max"
+    if new_stock in (0, 1, SAFETY - 1) and safety and kind != "RECEIPT":
+        return "below_safety"
+    return "zero_quantity" if new_stock == STOCK else None
+
+
+def test_posting_at_every_limit(spark):
+    positions, rows, expected, when = [], [], {}, datetime(2025, 8, 1)
+    for safety in (SAFETY, None):
+        for maximum in (MAXIMUM, None):
+            product = f"P{safety}-{maximum}"
+            positions.append((product, product, "L", STOCK, 0, maximum, safety, None, None))
+            for kind in ("RECEIPT", "ISSUE", "TRANSFER"):
+                for new_stock in EDGES:
+                    if kind == "ISSUE" and new_stock > STOCK:
+                        continue  # an issue never adds stock
+                    key = f"{product}-{kind}-{new_stock}"
+                    rows.append((key, product, "L", kind, new_stock - STOCK, None, when, None, "tester"))
+                    expected[key] = (_posting_reason(kind, new_stock, safety, maximum), new_stock)
+    full = positions[0][0]
+    rows += [("unsigned", full, "L", "ISSUE", 10, None, when, None, "tester"),
+             ("spelling", full, "L", "Receipt", 1, None, when, None, "tester"),
+             ("elsewhere", full, "M", "RECEIPT", 1, None, when, None, "tester")]
+    expected |= {"unsigned": (None, STOCK - 10), "spelling": ("bad_type", STOCK + 1), "elsewhere": ("no_position", None)}
+    posted = mv.post_transactions(spark.createDataFrame(rows, INVENTORY_TRANSACTIONS),
+                                  spark.createDataFrame(positions, INVENTORY_MASTER))
+    got = {r["transaction_id"]: r for r in mv.posting_results(posted).collect()}
+    assert {k: (r["reason"], r["new_stock"]) for k, r in got.items()} == expected
+    for r in got.values():
+        assert r["error_code"] == CODES.get(r["reason"])
+        assert r["status"] == ("REJECTED" if r["reason"] else "ACCEPTED")
 
 
 def _rounded(row) -> tuple:
