@@ -29,6 +29,7 @@ ROUTES = ["too_wide", "blank_key", "unknown_po", "unknown_supplier", "bad_date",
 
 # Processing stage and message of each rejecting route, for the error log.
 ROUTE_STAGES = {
+    "malformed": ("READING", "line does not have nine fields"),
     "too_wide": ("STAGING", "a field is wider than its staging column"),
     "blank_key": ("ROUTING", "supplier or purchase order is missing"),
     "unknown_po": ("LOOKUP", "purchase order not found"),
@@ -77,7 +78,11 @@ def _bad_number(name: str) -> Column:
 
 
 def classify(feed: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Add ``route`` and ``err_column`` to each counted feed row."""
+    """Add ``route`` and ``err_column`` to each counted feed row.
+
+    Rows read from files carry ``raw_line``; where it is set the line was malformed, which goes
+    before every other route.
+    """
     pos = orders.select(F.col("po_number").alias("_po")).distinct().withColumn("_po_found", F.lit(True))
     sup = suppliers.select(F.col("supplier_id").alias("_sup")).distinct().withColumn("_sup_found", F.lit(True))
     df = (counted_rows(feed)
@@ -106,6 +111,9 @@ def classify(feed: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFr
                   .when(unknown_supplier, "supplier_id")
                   .when(bad_date, _first(bad_dates))
                   .when(bad_number, _first(bad_numbers)))
+    if "raw_line" in feed.columns:
+        malformed = F.col("raw_line").isNotNull()
+        route, err_column = F.when(malformed, "malformed").otherwise(route), F.when(~malformed, err_column)
     return df.withColumns({"route": route, "err_column": err_column}).drop("_po", "_po_found", "_sup", "_sup_found")
 
 
@@ -183,10 +191,11 @@ def error_log(classified: DataFrame, batch: str, as_of: datetime, existing: Data
     rejected = classified.filter(F.col("route") != "good")
     stage_of = F.create_map(*[x for r, (s, _) in ROUTE_STAGES.items() for x in (F.lit(r), F.lit(s))])
     text_of = F.create_map(*[x for r, (_, m) in ROUTE_STAGES.items() for x in (F.lit(r), F.lit(m))])
+    raw_line = F.col("raw_line") if "raw_line" in classified.columns else F.lit(None).cast("string")
     rows = rejected.select(
         F.lit(batch).alias("batch_id"), "file_name", "line_no", F.col("route").alias("err_code"), "err_column",
         F.lit(PACKAGE_NAME).alias("package_name"), stage_of[F.col("route")].alias("err_stage"),
-        F.concat(text_of[F.col("route")], F.lit(" ("), F.coalesce(F.col("err_column"), F.lit("row")), F.lit(")"))
+        F.concat(text_of[F.col("route")], F.lit(" ("), F.coalesce(raw_line, F.col("err_column"), F.lit("row")), F.lit(")"))
         .alias("err_message"),
         ntz(as_of).alias("logged_ts"))
     start = 0

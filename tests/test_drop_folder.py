@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 
@@ -59,3 +60,19 @@ def test_stream_of_dropped_files_loads_like_the_batch(spark, data_root, scratch)
     got = sorted(loads.delivery_table(spark, target, f"{scratch}/out").collect(), key=str)
     expected = dl.merge_deliveries(target, dl.typed_deliveries(dl.classify(feed, orders, suppliers)))
     assert got == sorted(expected.collect(), key=str)
+
+
+def test_malformed_lines_are_rejected_whole(spark, scratch):
+    """One good line, one with a surplus field, a short and a blank one; all values are made up for the test."""
+    os.makedirs(f"{scratch}/drop")
+    good = "PF1,S1,PO1,2025-03-01,2025-03-02,4.0,10,1,03/2025"
+    bad = [good + ",surplus", "PF2,S1,PO1,2025-03-01,2025-03-02", ""]
+    with open(f"{scratch}/drop/Supplier_20250301_0001.csv", "w", newline="") as out:
+        out.write("\r\n".join([",".join(DELIVERY_FIELDS), good, *bad, good.replace("PF1", "PF3")]) + "\r\n")
+    orders = spark.createDataFrame([("PO1",)], "po_number string")
+    suppliers = spark.createDataFrame([("S1",)], "supplier_id string")
+    rows = dl.classify(read_delivery_files(spark, f"{scratch}/drop"), orders, suppliers)
+    assert {r["line_no"]: (r["route"], r["raw_line"]) for r in rows.collect()} == {
+        2: ("good", None), 3: ("malformed", bad[0]), 4: ("malformed", bad[1]), 5: ("malformed", ""), 6: ("good", None)}
+    log = {r["line_no"]: r for r in dl.error_log(rows, "B", datetime(2026, 1, 1)).collect()}
+    assert sorted(log) == [3, 4, 5] and all(text in log[n]["err_message"] for n, text in zip((3, 4, 5), bad))
