@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators.deliveries import RUN_MESSAGES
 from stockflow.operators.ids import number_rows
+from stockflow.operators.replenishment import ntz
 
 LOG_COLUMNS = ["log_name", "entry_id", "entry_ts", "subject", "detail", "entered_by"]
 
@@ -95,9 +96,9 @@ def log_history(entries: list[DataFrame], logs: list[str] | None = None, since=N
     if logs:
         out = out.filter(F.col("log_name").isin(*logs))
     if since is not None:
-        out = out.filter(F.col("entry_ts") >= F.lit(since).cast("timestamp_ntz"))
+        out = out.filter(F.col("entry_ts") >= ntz(since))
     if until is not None:
-        out = out.filter(F.col("entry_ts") < F.lit(until).cast("timestamp_ntz"))
+        out = out.filter(F.col("entry_ts") < ntz(until))
     if where is not None:
         out = out.filter(F.expr(where) if isinstance(where, str) else where)
     return out.orderBy(F.col("entry_ts").desc_nulls_last(), F.col("log_name"), F.col("entry_id").desc())

@@ -80,7 +80,9 @@ def good_products(validated: DataFrame) -> DataFrame:
 
 def daily_summary(good: DataFrame) -> DataFrame:
     """Per (category, created date): total weight, mean cost rounded half up to cents, product count."""
+    cents, n = F.sum((F.col("unit_cost") * 100).cast("decimal(20,0)")), F.count("unit_cost")
+    mean = F.when(n > 0, F.floor((cents * 2 + n) / (n * 2)) / 100)  # one division, so nothing is rounded twice
     return good.groupBy("categories", "created_date").agg(
         F.sum("weight_kg").cast("decimal(20,3)").alias("total_weight"),
-        F.round(F.avg("unit_cost"), 2).cast("decimal(10,2)").alias("avg_unit_cost"),
+        mean.cast("decimal(10,2)").alias("avg_unit_cost"),
         F.count(F.lit(1)).alias("product_count"))

@@ -247,23 +247,19 @@ def regular_product_id(c: str | Column = "product_id") -> Column:
 
 
 def product_id_mapping(products: DataFrame) -> DataFrame:
-    """(old_product_id, new_product_id) per irregular id; new is NULL where its form already names another product."""
+    """(old_product_id, new_product_id, regular) per irregular id.
+
+    new is NULL where the regular form already names another product, and for all but the first, in
+    code point order, of the irregular ids that share a form, so that no product id occurs twice afterwards.
+    """
     ids = products.select("product_id").filter(F.col("product_id").isNotNull())
-    irregular = ids.select("product_id", regular_product_id().alias("_regular")) \
-        .filter(F.col("product_id") != F.col("_regular"))
+    irregular = ids.select(F.col("product_id").alias("old_product_id"), regular_product_id().alias("regular")) \
+        .filter(F.col("old_product_id") != F.col("regular"))
     taken = ids.select(F.col("product_id").alias("_taken")).distinct()
-    return (irregular.join(taken, F.col("_regular") == F.col("_taken"), "left")
-            .select(F.col("product_id").alias("old_product_id"),
-                    F.when(F.col("_taken").isNull(), F.col("_regular")).alias("new_product_id")))
-
-
-def _reference_forms(mapping: DataFrame) -> DataFrame:
-    """(form, old_product_id, new_product_id): each product id form a child row may use, once per form."""
-    forms = mapping.select(F.col("old_product_id").alias("form"), "old_product_id", "new_product_id").unionByName(
-        mapping.filter(F.col("new_product_id").isNotNull())
-        .select(F.col("new_product_id").alias("form"), "old_product_id", "new_product_id"))
-    first = F.min(F.struct("old_product_id", "new_product_id")).alias("_m")
-    return forms.groupBy("form").agg(first).select("form", "_m.old_product_id", "_m.new_product_id")
+    first = irregular.groupBy("regular").agg(F.min("old_product_id").alias("_first"))
+    mapped = F.col("_taken").isNull() & (F.col("old_product_id") == F.col("_first"))
+    return (irregular.join(first, "regular").join(taken, F.col("regular") == F.col("_taken"), "left")
+            .select("old_product_id", F.when(mapped, F.col("regular")).alias("new_product_id"), "regular"))
 
 
 def remap_product_ids(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -275,7 +271,7 @@ def remap_product_ids(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     shuffles the child by a hot key more than the child's own scan does.
     """
     mapping = product_id_mapping(tables["products"])
-    forms = _reference_forms(mapping)
+    forms = mapping.select(F.explode(F.array("old_product_id", "regular")).alias("form"), "old_product_id")
     counts = {}
     for child in PRODUCT_CHILDREN:
         hits = tables[child].join(forms, F.col("product_id") == F.col("form"))
@@ -284,14 +280,14 @@ def remap_product_ids(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         else:
             counted = hits.groupBy("old_product_id").agg(F.count(F.lit(1)).alias("n"))
         counts[child] = counted
-    summary = mapping
+    summary = mapping.drop("regular")
     for child, label in zip(PRODUCT_CHILDREN, ["positions", "transactions", "lines"]):
         summary = summary.join(counts[child].withColumnRenamed("n", label), "old_product_id", "left")
     summary = summary.select("old_product_id", "new_product_id",
                              *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                for c in ["positions", "transactions", "lines"]])
     out = {"summary": summary}
-    moves = forms.filter(F.col("new_product_id").isNotNull()).select("form", "new_product_id")
+    moves = mapping.filter(F.col("new_product_id").isNotNull()).select(F.col("old_product_id").alias("form"), "new_product_id")
     for name in ["products", *PRODUCT_CHILDREN]:
         df = tables[name]
         repaired = (df.join(moves, F.col("product_id") == F.col("form"), "left")

@@ -10,17 +10,21 @@ which broadcasts it only when its measured size is under the threshold.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.operators.ids import running_total
+from stockflow.operators.replenishment import ntz
 
 AGING_BUCKETS = ["0-060 Days", "061-120 Days", "121-180 Days", "180+ Days"]
 
 
 def _isin(df: DataFrame, column: str, values: Sequence | None) -> DataFrame:
-    return df if values is None else df.filter(F.col(column).isin(list(values)))
+    if values is None:
+        return df
+    return df.filter(F.col(column).isin([ntz(v) if isinstance(v, datetime) else v for v in values]))
 
 
 def positions_with_names(inv: DataFrame, products: DataFrame, locations: DataFrame,

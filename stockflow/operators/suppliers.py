@@ -84,19 +84,27 @@ def supplier_tiers(scores: DataFrame, close_gaps: bool = False) -> DataFrame:
 
 
 def rating_parts(perf: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: A mean rating, B on-time share (a NULL date is late), C mean acceptance."""
-    d = F.col("qty_delivered").cast("double")
-    r = F.col("qty_rejected").cast("double")
-    on_time = F.when(F.col("delivery_date") <= F.col("promised_date"), 1.0).otherwise(0.0)
-    accept = F.when(F.col("qty_delivered").isNotNull() & F.col("qty_rejected").isNotNull()
-                    & (F.col("qty_delivered") != 0), (d - r) / d)
-    return perf.groupBy(*keys).agg(F.avg(_rating()).alias("_a"), F.avg(on_time).alias("_b"),
-                                   F.avg(accept).alias("_c"))
+    """Per group: A mean rating, B on-time share (a NULL date is late), C mean acceptance.
+
+    Sums are decimals, so they are exact for ratings and the same whatever order rows are added in.
+    """
+    d, r = (F.col(c).cast("decimal(18,0)") for c in ("qty_delivered", "qty_rejected"))
+    on_time = F.count_if(F.col("delivery_date") <= F.col("promised_date"))
+    accept = F.when(d.isNotNull() & r.isNotNull() & (d != 0), ((d - r) / d).cast("decimal(38,18)"))
+
+    def mean(total: Column, n: Column) -> Column:
+        return F.when(n > 0, total.cast("decimal(38,18)") / n)
+
+    return perf.groupBy(*keys).agg(
+        mean(F.sum(F.col("quality_rating").cast("decimal(12,1)")), F.count("quality_rating")).alias("_a"),
+        mean(on_time, F.count(F.lit(1))).alias("_b"), mean(F.sum(accept), F.count(accept)).alias("_c"))
 
 
 def _rating_value() -> Column:
-    value = 0.5 * F.col("_a") + 0.3 * F.col("_b") + 0.2 * F.col("_c")
-    return F.round(value, 2).cast("decimal(4,2)")
+    """Weighted rating, rounded half away from zero; the small addend lifts halves that a division left just below."""
+    a, b, c = (F.col(x).cast("decimal(24,16)") for x in ("_a", "_b", "_c"))
+    value = a * F.expr("0.5BD") + b * F.expr("0.3BD") + c * F.expr("0.2BD")
+    return F.round(value + F.signum(value).cast("decimal(2,0)") * F.expr("0.000000000001BD"), 2).cast("decimal(4,2)")
 
 
 def supplier_rating(perf: DataFrame, suppliers: DataFrame, supplier_id: str | None = None) -> DataFrame:
@@ -212,8 +220,9 @@ def supplier_lead_times(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
         "supplier_id", "delivered_orders", "mean_lead_days", "declared_lead_days")
 
 
-def approx_supplier_po_counts(perf: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct orders per supplier and normalised month (HyperLogLog++ sketch, mergeable)."""
+def approx_supplier_po_counts(perf: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Estimated distinct orders per supplier and normalised month (mergeable HyperLogLog sketches,
+    which stay near exact and small for groups of few orders)."""
     df = perf.withColumn("month", month_key("performance_month")).filter(F.col("month").isNotNull())
-    return df.groupBy("supplier_id", "month").agg(
-        F.approx_count_distinct("po_number", relative_sd).alias("approx_pos"))
+    sketch = F.hll_sketch_agg("po_number", lg_buckets)
+    return df.groupBy("supplier_id", "month").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("approx_pos"))

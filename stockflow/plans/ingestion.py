@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import deliveries as dl
 from stockflow.operators import product_feed as pf
-from stockflow.sources import read_table, write_delimited
+from stockflow.sources import read_table, split_lines, write_delimited
+from stockflow.sources.schemas import DELIVERY_FIELDS
+from stockflow.sources.tables import table_path
 
 AS_OF_TS = datetime(2026, 1, 1)
 BATCH_ID = dl.batch_id(AS_OF_TS)
@@ -131,13 +133,22 @@ WHERE NOT EXISTS (SELECT 1 FROM supplier_performance t WHERE t.supplier_id = s.s
 """
 
 
-def _other_batches(spark: SparkSession, path: str, batch: str) -> DataFrame | None:
-    """Rows that loads of other batches wrote under ``path``, or None before the first load."""
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows that earlier loads wrote under ``path``, or None before the first load."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
         return None
-    return spark.read.parquet(path).filter(F.col("batch_id") != F.lit(batch))
+    return spark.read.parquet(path)
+
+
+def _run_of(runs: DataFrame | None, batch: str) -> int:
+    """The run id of a batch: the one it already has, else the next."""
+    if runs is None:
+        return 1
+    own = F.max(F.when(F.col("batch_id") == batch, F.col("run_id")))
+    row = runs.agg(own.alias("own"), F.max("run_id").alias("last")).first()
+    return int(row["own"] or (row["last"] or 0) + 1)
 
 
 def load_deliveries(spark: SparkSession, feed: DataFrame, orders: DataFrame, suppliers: DataFrame,
@@ -147,22 +158,24 @@ def load_deliveries(spark: SparkSession, feed: DataFrame, orders: DataFrame, sup
     Staging rows (less those whose dates are missing or misshapen) and error log entries go to the
     batch's own partition (``batch_id=...``), replaced on a rerun of the same batch; the updated
     delivery table is written as a new snapshot under ``supplier_performance/batch_id=...``; the
-    run log gets one row per batch. Error and run ids continue after those of other batches.
-    Rerunning a batch therefore changes nothing: the upsert is idempotent and every write replaces
-    the batch's own files.
+    run log gets one row per batch. A new batch's error and run ids continue after those of earlier
+    runs; a batch that is run again keeps its run id, and its error ids follow the runs before it. Rerunning any
+    batch therefore changes nothing: the upsert is idempotent and every write replaces the batch's own files.
     """
     started = datetime.now()
     batch = dl.batch_id(as_of)
     out = out_dir.rstrip("/")
-    earlier_runs = _other_batches(spark, f"{out}/etl_run_log", batch)
-    run_id = 1 if earlier_runs is None else int(earlier_runs.agg(F.max("run_id")).first()[0] or 0) + 1
+    runs, logged = _written(spark, f"{out}/etl_run_log"), _written(spark, f"{out}/etl_error_log")
+    run_id = _run_of(runs, batch)
+    if runs is not None and logged is not None:
+        logged = logged.join(runs.filter(F.col("run_id") < run_id).select("batch_id"), "batch_id", "left_semi")
     classified = dl.classify(feed, orders, suppliers).persist()
     try:
         dynamic = {"partitionOverwriteMode": "dynamic"}
         staged = dl.purge_bad_dates(dl.stage(classified, batch, as_of), batch)
         staged.write.mode("overwrite").options(**dynamic).partitionBy("batch_id") \
             .parquet(f"{out}/stg_supplier_delivery")
-        errors = dl.error_log(classified, batch, as_of, _other_batches(spark, f"{out}/etl_error_log", batch))
+        errors = dl.error_log(classified, batch, as_of, logged)
         errors.write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(f"{out}/etl_error_log")
         merged = dl.merge_deliveries(target, dl.typed_deliveries(classified))
         snapshot = f"{out}/supplier_performance/batch_id={batch}"
@@ -176,6 +189,25 @@ def load_deliveries(spark: SparkSession, feed: DataFrame, orders: DataFrame, sup
     return {"batch_id": batch, "snapshot": snapshot, "counts": counts, "run_id": run_id}
 
 
+def parse_delivery_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The waiting delivery files' lines, split into their fields, with malformed lines set apart whole."""
+    lines = spark.read.parquet(table_path(base_dir, "delivery_file_lines"))
+    return split_lines(dl.counted_rows(lines))
+
+
+PARSE_DELIVERY_FILES_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS raw_line FROM delivery_file_lines
+  WHERE line_no > 1 AND regexp_matches(file_name, '^Supplier_.*[.]csv$')
+), f AS (SELECT *, string_split(raw_line, ',') AS f FROM l)
+SELECT file_name, CAST(line_no AS INTEGER) AS line_no, CASE WHEN len(f) = 9 THEN 'ok' ELSE 'malformed' END AS status,
+       CAST(len(f) AS INTEGER) AS field_count,
+       {", ".join(f"CASE WHEN len(f) = 9 THEN f[{i + 1}] END AS {name}" for i, name in enumerate(DELIVERY_FIELDS))},
+       raw_line
+FROM f
+"""
+
+
 def load_product_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily summary of good products per category and creation date."""
     validated = pf.validate(pf.clean(read_table(spark, base_dir, "product_feed")))

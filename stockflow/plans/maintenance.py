@@ -68,19 +68,21 @@ def remap_product_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 REMAP_PRODUCT_IDS_SQL = """
-WITH m AS (
-  SELECT p.product_id AS old_product_id,
-         CASE WHEN EXISTS (SELECT 1 FROM products o WHERE o.product_id = upper(trim(p.product_id)))
-              THEN NULL ELSE upper(trim(p.product_id)) END AS new_product_id
-  FROM products p WHERE p.product_id <> upper(trim(p.product_id))
+WITH i AS (SELECT product_id AS old_product_id, upper(trim(product_id)) AS regular FROM products
+           WHERE product_id <> upper(trim(product_id))),
+m AS (
+  SELECT *, CASE WHEN NOT EXISTS (SELECT 1 FROM products o WHERE o.product_id = i.regular)
+                  AND old_product_id = (SELECT min(j.old_product_id) FROM i j WHERE j.regular = i.regular)
+                 THEN regular END AS new_product_id
+  FROM i
 )
 SELECT old_product_id, new_product_id,
        (SELECT count(*) FROM inventory_master i
-         WHERE i.product_id = m.old_product_id OR i.product_id = m.new_product_id) AS positions,
+         WHERE i.product_id = m.old_product_id OR i.product_id = m.regular) AS positions,
        (SELECT count(DISTINCT transaction_id) FROM inventory_transactions t
-         WHERE t.product_id = m.old_product_id OR t.product_id = m.new_product_id) AS transactions,
+         WHERE t.product_id = m.old_product_id OR t.product_id = m.regular) AS transactions,
        (SELECT count(*) FROM po_line_items l
-         WHERE l.product_id = m.old_product_id OR l.product_id = m.new_product_id) AS lines
+         WHERE l.product_id = m.old_product_id OR l.product_id = m.regular) AS lines
 FROM m
 """
 

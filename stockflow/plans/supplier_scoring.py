@@ -66,7 +66,7 @@ AVG(CASE WHEN qty_delivered IS NOT NULL AND qty_rejected IS NOT NULL AND qty_del
 
 SUPPLIER_RATING_SQL = f"""
 WITH p AS (SELECT supplier_id, {_RATING_PARTS_SQL} FROM supplier_performance GROUP BY supplier_id)
-SELECT s.supplier_id, CAST(ROUND(0.5 * p.a + 0.3 * p.b + 0.2 * p.c, 2) AS DECIMAL(4,2)) AS rating
+SELECT s.supplier_id, CAST(ROUND(0.5 * p.a + 0.3 * p.b + 0.2 * p.c + 1e-12, 2) AS DECIMAL(4,2)) AS rating
 FROM suppliers s LEFT JOIN p ON p.supplier_id = s.supplier_id
 """
 
@@ -102,7 +102,7 @@ def supplier_monthly_rating(spark: SparkSession, base_dir: str) -> DataFrame:
 SUPPLIER_MONTHLY_RATING_SQL = f"""
 WITH p AS (SELECT supplier_id, month, {_RATING_PARTS_SQL}
            FROM ({PERFORMANCE_MONTHS_SQL}) m WHERE month IS NOT NULL GROUP BY supplier_id, month)
-SELECT supplier_id, month, CAST(ROUND(0.5 * a + 0.3 * b + 0.2 * c, 2) AS DECIMAL(4,2)) AS rating FROM p
+SELECT supplier_id, month, CAST(ROUND(0.5 * a + 0.3 * b + 0.2 * c + 1e-12, 2) AS DECIMAL(4,2)) AS rating FROM p
 """
 
 
