@@ -26,6 +26,7 @@ from stockflow.llm.word_ids import WordIds, gather_runs, list_column
 
 MARK = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+REMEMBERED = 1 << 20
 _MARKED = re.compile(f"{MARK}+[^{MARK}]*")
 
 
@@ -43,7 +44,8 @@ class PieceModel:
         self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == _NORMAL}
         self.scores = [p.score for p in model.pieces]
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == _BYTE}
-        self.longest = max(map(len, self.ids), default=1)
+        self._begun = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+        self._steps: dict[str, tuple[str, list[str]]] = {}
         self.merges = model.trainer_spec.model_type == 2
         self.unknown = min(self.scores) - 10
         self._apart: dict[tuple[str, str], bool] = {}
@@ -51,52 +53,71 @@ class PieceModel:
                       else bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE else p.piece.replace(MARK, " ").encode()
                       for p in model.pieces]
 
+    def _step(self, seen: str) -> tuple[str, list[str]]:
+        """The longest end of ``seen`` with which a piece begins, and the pieces of two characters or more that
+        end there, longest first. Of any text before, no more than that end is needed to read on."""
+        end = seen
+        while end and end not in self._begun:
+            end = end[1:]
+        if len(self._steps) > REMEMBERED:
+            self._steps.clear()
+        self._steps[seen] = found = end, [end[i:] for i in range(len(end) - 1) if end[i:] in self.ids]
+        return found
+
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces gives back the two pieces."""
-        if (known := self._apart.get((left, right))) is not None:
-            return known
-        parts, ids, scores = list(left + right), self.ids, self.scores
+        parts, ids, scores, border = list(left + right), self.ids, self.scores, len(left)
         while True:
             best, at = None, -1
             for i in range(len(parts) - 1):
                 piece = ids.get(parts[i] + parts[i + 1])
                 if piece is not None and (best is None or scores[piece] > best):
                     best, at = scores[piece], i
-            if best is None:
+            if best is None or at == border - 1:
+                known = best is None and parts == [left, right]
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        if len(self._apart) > 1 << 20:
+            border -= at < border
+        if len(self._apart) > REMEMBERED:
             self._apart.clear()
-        self._apart[left, right] = known = parts == [left, right]
+        self._apart[left, right] = known
         return known
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Piece ids of each word; ``words`` are sorted."""
-        ids, scores, longest = self.ids, self.scores, self.longest
+        ids, scores, steps, apart = self.ids, self.scores, self._steps, self._apart
         last: list[str] = [""]  # the last piece of each prefix of the word at hand
+        open_ends: list[str] = [""]  # how much of each prefix a longer piece may still take in
         total: list[float] = [0.0]
         before, out = "", []
         for word in words:
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1:], total[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                piece = word[end - 1]
+            del last[shared + 1:], open_ends[shared + 1:], total[shared + 1:]
+            open_end = open_ends[shared]
+            for end, piece in enumerate(word[shared:], shared + 1):
+                seen = open_end + piece
+                open_end, longer_pieces = steps.get(seen) or self._step(seen)
                 if self.merges:
-                    for start in range(max(0, end - longest), end - 1):
-                        longer = word[start:end]
-                        if longer in ids and (not start or self._stay_apart(last[start], longer)):
+                    for longer in longer_pieces:
+                        if len(longer) == end:
+                            piece = longer
+                            break
+                        left = last[end - len(longer)]
+                        fits = apart.get((left, longer))
+                        if fits or fits is None and self._stay_apart(left, longer):
                             piece = longer
                             break
                 else:
                     best = total[end - 1] + (scores[ids[piece]] if piece in ids else self.unknown)
-                    for start in range(max(0, end - longest), end - 1):
-                        i = ids.get(word[start:end])
-                        if i is not None and total[start] + scores[i] > best:
-                            best, piece = total[start] + scores[i], word[start:end]
+                    for longer in longer_pieces:
+                        score = total[end - len(longer)] + scores[ids[longer]]
+                        if score > best:
+                            best, piece = score, longer
                     total.append(best)
                 last.append(piece)
+                open_ends.append(open_end)
             end, pieces = len(word), []
             while end:
                 piece = last[end]
@@ -111,10 +132,16 @@ class PieceModel:
         return out
 
 
+@lru_cache(maxsize=1)
+def _pieces(model: bytes) -> PieceModel:
+    """One model for all tasks of a Python worker."""
+    return PieceModel(model)
+
+
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> WordIds:
     """One encoder for all tasks of a Python worker, so that they share its words."""
-    return WordIds(PieceModel(model).encode_words)
+    return WordIds(_pieces(model).encode_words)
 
 
 def marked_words(text: str) -> list[str]:
@@ -157,7 +184,7 @@ def decode_pieces(docs: DataFrame, model: bytes, column: str = "piece_ids", text
     schema = StructType([*kept.schema.fields, StructField(text, StringType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(model).texts
+        pieces = _pieces(model).texts
         sizes = np.array([len(p) for p in pieces])
         flat, starts = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes
         for batch in batches:
