@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import row_text
 from stockflow.operators.ids import assign_ids
+from stockflow.operators.outputs import Outputs
 from stockflow.operators.replenishment import INVENTORY_COLUMNS, ntz
 from stockflow.session import checkpoint_root
 
@@ -230,15 +231,15 @@ def rejected_changes(outcomes: DataFrame) -> DataFrame:
         "change_seq", "op", "inventory_id", "reason", "changed_by", "changed_at")
 
 
-def apply_changes(inv: DataFrame, changes: DataFrame, existing_audit: DataFrame | None = None) -> dict[str, DataFrame]:
+def apply_changes(inv: DataFrame, changes: DataFrame, existing_audit: DataFrame | None = None) -> Outputs:
     """Apply keyed changes; ``inventory``, ``audit`` and ``rejected`` all come from one checkpointed fold."""
     checkpoint_root(inv.sparkSession)
     groups = product_groups(inv, changes)
     touched, untouched = _touched(inv, changes, groups)
     outcomes = fold_changes(inv, changes, groups, touched).checkpoint(eager=True)
-    table = final_table(outcomes).unionByName(untouched)
-    return {"inventory": table, "audit": audit_rows(outcomes, existing_audit),
-            "rejected": rejected_changes(outcomes), "outcomes": outcomes}
+    return Outputs(inventory=lambda: final_table(outcomes).unionByName(untouched),
+                   audit=lambda: audit_rows(outcomes, existing_audit),
+                   rejected=lambda: rejected_changes(outcomes), outcomes=lambda: outcomes)
 
 
 def snapshot_audit(before: DataFrame, after: DataFrame, changed_by: str, as_of,

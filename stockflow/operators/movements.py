@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.operators.replenishment import INVENTORY_COLUMNS, POSITION, distinct_movements, ntz
+from stockflow.operators.replenishment import INVENTORY_COLUMNS, MOVED, POSITION, distinct_movements, ntz
 from stockflow.session import checkpoint_root
 
 MOVEMENT_TYPES = ["RECEIPT", "ISSUE", "TRANSFER"]
@@ -107,7 +107,7 @@ def running_balance(txns: DataFrame, inv: DataFrame, partitions: int | None = No
     partitions, a table of at most one row per position and partition it spans.
     """
     held = inv.select(*POSITION).distinct()
-    moves = (distinct_movements(txns).join(held, POSITION, "left_semi")
+    moves = (distinct_movements(txns, MOVED).join(held, POSITION, "left_semi")
              .select(*POSITION, "transaction_id", "transaction_date", signed_quantity().alias("signed_qty")))
     spark = moves.sparkSession
     checkpoint_root(spark)

@@ -35,9 +35,16 @@ def window_start(as_of, lookback: int) -> datetime:
     return datetime.combine(day - timedelta(days=lookback), time())
 
 
-def distinct_movements(txns: DataFrame) -> DataFrame:
-    """One row per transaction_id: re-sent rows are verbatim copies, so any copy stands for all."""
-    return txns.dropDuplicates(["transaction_id"])
+MOVED = [*POSITION, "transaction_type", "quantity", "transaction_date"]
+
+
+def distinct_movements(txns: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per transaction_id, with only ``columns`` beside it if they are given.
+
+    Re-sent rows are verbatim copies, so whole rows are compared: that plans as a hash aggregate,
+    where keeping any row per id would sort the history. Name the columns that are used, as all others are shuffled too.
+    """
+    return (txns.select("transaction_id", *columns) if columns else txns).distinct()
 
 
 def outflow() -> Column:
@@ -50,7 +57,7 @@ def outflow() -> Column:
 def daily_demand(txns: DataFrame, as_of, lookback: int = 90) -> DataFrame:
     """Outflow per (product, location, day) for days with any movement since ``as_of - lookback`` (no upper bound)."""
     recent = txns.filter(F.col("transaction_date") >= ntz(window_start(as_of, lookback)))
-    return (distinct_movements(recent)
+    return (distinct_movements(recent, MOVED)
             .groupBy("product_id", "location_id", F.to_date("transaction_date").alias("demand_date"))
             .agg(F.sum(outflow()).cast("bigint").alias("outflow")))
 
@@ -150,7 +157,7 @@ def check_reorder_levels(inv: DataFrame, products: DataFrame, locations: DataFra
     """Positions at or below their stored reorder level, with names and a replenishment message."""
     due = inv.filter(F.col("current_stock") <= F.col("reorder_level"))
     df = (due.join(products.select("product_id", "product_name"), "product_id")
-          .join(F.broadcast(locations.select("location_id", "location_name")), "location_id"))
+          .join(locations.select("location_id", "location_name"), "location_id"))
     message = F.format_string(
         "Product: %s - %s at Location: %s - %s needs replenishment. Current stock: %d, Reorder level: %d",
         "product_id", "product_name", "location_id", "location_name", "current_stock", "reorder_level")
@@ -162,7 +169,7 @@ def replenishment_shortlist(points: DataFrame, products: DataFrame, locations: D
     """Positions below their fresh reorder point, the quantity to order and its cost at product cost."""
     due = points.filter(F.col("current_stock") < F.col("reorder_point"))
     p = products.select("product_id", "product_name", F.col("unit_cost").alias("_cost"))
-    df = due.join(p, "product_id").join(F.broadcast(locations.select("location_id", "location_name")), "location_id")
+    df = due.join(p, "product_id").join(locations.select("location_id", "location_name"), "location_id")
     qty = F.col("reorder_point") - F.col("current_stock")
     return df.select("product_id", "location_id", "product_name", "location_name", "current_stock",
                      "reorder_point", qty.alias("suggested_qty"),
@@ -175,7 +182,7 @@ def monthly_outflow_by_category(txns: DataFrame, products: DataFrame) -> DataFra
     Movements are aggregated per (product, location, month) before the product join, so the join
     sees a few rows per product whatever its volume.
     """
-    per_product = (distinct_movements(txns)
+    per_product = (distinct_movements(txns, MOVED)
                    .groupBy("product_id", "location_id", F.date_format("transaction_date", "yyyy-MM").alias("month"))
                    .agg(F.sum(outflow()).alias("_out"), F.count(F.lit(1)).alias("_n")))
     joined = per_product.join(products.select("product_id", "categories"), "product_id")
@@ -196,7 +203,7 @@ def demand_forecast(txns: DataFrame, as_of, lookback: int = 91, horizon: int = 1
     for i in range(lookback):
         weekday_days[(start + timedelta(days=i)).isoweekday() % 7] += 1
     window = txns.filter((F.col("transaction_date") >= ntz(start)) & (F.col("transaction_date") < ntz(day)))
-    moves = distinct_movements(window).withColumn("_dow", F.dayofweek("transaction_date") - 1)
+    moves = distinct_movements(window, MOVED).withColumn("_dow", F.dayofweek("transaction_date") - 1)
     per_dow = moves.groupBy(*POSITION, "_dow").agg(F.sum(outflow()).alias("_out"))
     # One entry per weekday, so the collected map never holds more than seven entries.
     per_pos = per_dow.groupBy(*POSITION).agg(
@@ -217,7 +224,7 @@ def stock_cover(inv: DataFrame, txns: DataFrame, as_of, lookback: int = 90) -> D
     Movements are aggregated per position before the join, so the join sees one row per position
     whatever its volume. Cover and turnover are NULL where stock or outflow is missing or zero.
     """
-    recent = distinct_movements(txns.filter(F.col("transaction_date") >= ntz(window_start(as_of, lookback))))
+    recent = distinct_movements(txns.filter(F.col("transaction_date") >= ntz(window_start(as_of, lookback))), MOVED)
     per_position = recent.groupBy(*POSITION).agg(F.sum(outflow()).cast("bigint").alias("_out"))
     out = F.coalesce(F.col("_out"), F.lit(0)).cast("bigint")
     daily = out.cast("double") / F.lit(float(lookback))

@@ -2,9 +2,8 @@
 
 Each report is the table behind it: report parameters are filters in the same plan (``None`` means
 no filter), and subtotal levels come from one grouping-sets aggregate instead of several passes.
-Positions join products and locations on exact keys. ``locations`` is a fixed 40-row reference
-table and is broadcast; products grow with the data, so that join is left to adaptive execution,
-which broadcasts it only when its measured size is under the threshold.
+Positions join products and locations on exact keys. Both joins are left to adaptive execution,
+which broadcasts a side only when its measured size is under the threshold.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.ids import running_total
@@ -33,7 +32,7 @@ def positions_with_names(inv: DataFrame, products: DataFrame, locations: DataFra
     """Positions joined to their product and location on exact ids; unmatched positions drop out."""
     p = products.select("product_id", *[F.col(c) for c in product_cols if c != "product_id"])
     loc = locations.select("location_id", *location_cols)
-    return inv.join(p, "product_id").join(F.broadcast(loc), "location_id")
+    return inv.join(p, "product_id").join(loc, "location_id")
 
 
 def inventory_status(inv: DataFrame, products: DataFrame, locations: DataFrame,
@@ -57,14 +56,18 @@ def inventory_subtotals(status: DataFrame) -> DataFrame:
 def stock_trend(status: DataFrame) -> DataFrame:
     """Stock per (movement day, category, product) and the product's share of its day and category.
 
-    The share's window runs over the aggregated rows, partitioned by day and category.
+    Group totals are joined back instead of taken in a window, as a posting run may stamp one day on
+    most positions, and one task would then hold all rows of that day and category.
     """
     per_product = (status.withColumn("movement_date", F.to_date("last_movement"))
                    .groupBy("movement_date", "categories", "product_id")
                    .agg(F.sum("current_stock").alias("stock")))
-    group_total = F.sum("stock").over(Window.partitionBy("movement_date", "categories"))
-    share = F.when(group_total != 0, F.col("stock").cast("double") / group_total.cast("double"))
-    return per_product.withColumn("share", share)
+    totals = (per_product.groupBy(F.col("movement_date").alias("_day"), F.col("categories").alias("_category"))
+              .agg(F.sum("stock").alias("_total")))
+    same_group = F.col("movement_date").eqNullSafe(F.col("_day")) & F.col("categories").eqNullSafe(F.col("_category"))
+    share = F.when(F.col("_total") != 0, F.col("stock").cast("double") / F.col("_total").cast("double"))
+    return per_product.join(totals, same_group).select("movement_date", "categories", "product_id", "stock",
+                                                       share.alias("share"))
 
 
 def reorder_report(inv: DataFrame, products: DataFrame, locations: DataFrame,
@@ -73,7 +76,7 @@ def reorder_report(inv: DataFrame, products: DataFrame, locations: DataFrame,
     p = products.select("product_id", "product_name", F.col("unit_cost").alias("product_unit_cost"))
     df = (inv.filter(F.col("current_stock") < F.col("reorder_level"))
           .join(p, "product_id")
-          .join(F.broadcast(locations.select("location_id", "location_name")), "location_id"))
+          .join(locations.select("location_id", "location_name"), "location_id"))
     df = _isin(df, "location_name", location_names)
     suggested = F.col("reorder_level") - F.col("current_stock")
     return df.select(

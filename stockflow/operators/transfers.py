@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import row_text
 from stockflow.operators.ids import assign_ids
 from stockflow.operators.movements import unique_positions
+from stockflow.operators.outputs import Outputs
 from stockflow.operators.replenishment import INVENTORY_COLUMNS, ntz
 from stockflow.session import checkpoint_root
 
@@ -195,7 +196,7 @@ def transfer_results(folded: DataFrame) -> DataFrame:
 
 def apply_transfers(requests: DataFrame, inv: DataFrame, as_of, actor: str = "stockflow",
                     existing_transfers: DataFrame | None = None,
-                    existing_audit: DataFrame | None = None) -> dict[str, DataFrame]:
+                    existing_audit: DataFrame | None = None) -> Outputs:
     """Ordered application with every output derived from one checkpointed fold.
 
     Returns ``results`` (one row per request), ``inventory`` (the new snapshot: final stocks and
@@ -212,22 +213,27 @@ def apply_transfers(requests: DataFrame, inv: DataFrame, as_of, actor: str = "st
         "current_stock": F.when(F.col("_touched"), F.col("_final_stock")).otherwise(F.col("current_stock")),
         "last_movement": F.when(F.col("_touched"), ntz(as_of)).otherwise(F.col("last_movement")),
     }).select(*INVENTORY_COLUMNS)
-    accepted = folded.filter((F.col("kind") == "request") & (F.col("status") == "ACCEPTED"))
-    log = accepted.select("request_seq", "product_id", "from_location", "to_location", "quantity",
-                          ntz(as_of).alias("transfer_date"), F.lit("COMPLETED").alias("status"), "approved_by")
-    log = assign_ids(log, "transfer_id", "TRAN-", 3, ["request_seq"], existing_transfers, "transfer_id")
-    log = log.select("transfer_id", "product_id", "from_location", "to_location", "quantity", "transfer_date",
-                     "status", "approved_by")
-    changed = joined.filter(F.col("_touched")).select(
-        "inventory_id",
-        F.lit("INVENTORY_MASTER").alias("table_name"), F.lit("UPDATE").alias("operation_type"),
-        row_text().alias("old_values"),
-        row_text(overrides={"current_stock": F.col("_final_stock"), "last_movement": ntz(as_of)}).alias("new_values"),
-        F.lit(actor).alias("changed_by"), ntz(as_of).alias("change_date"))
-    audit = assign_ids(changed, "audit_id", "AUD-", 12, ["inventory_id"], existing_audit, "audit_id")
-    audit = audit.select("audit_id", "table_name", "operation_type", "old_values", "new_values", "changed_by",
-                         "change_date")
-    return {"results": results, "inventory": new_inv, "transfers": log, "audit": audit}
+
+    def log() -> DataFrame:
+        accepted = folded.filter((F.col("kind") == "request") & (F.col("status") == "ACCEPTED"))
+        rows = accepted.select("request_seq", "product_id", "from_location", "to_location", "quantity",
+                               ntz(as_of).alias("transfer_date"), F.lit("COMPLETED").alias("status"), "approved_by")
+        rows = assign_ids(rows, "transfer_id", "TRAN-", 3, ["request_seq"], existing_transfers, "transfer_id")
+        return rows.select("transfer_id", "product_id", "from_location", "to_location", "quantity", "transfer_date",
+                           "status", "approved_by")
+
+    def audit() -> DataFrame:
+        new_values = row_text(overrides={"current_stock": F.col("_final_stock"), "last_movement": ntz(as_of)})
+        rows = joined.filter(F.col("_touched")).select(
+            "inventory_id",
+            F.lit("INVENTORY_MASTER").alias("table_name"), F.lit("UPDATE").alias("operation_type"),
+            row_text().alias("old_values"), new_values.alias("new_values"),
+            F.lit(actor).alias("changed_by"), ntz(as_of).alias("change_date"))
+        rows = assign_ids(rows, "audit_id", "AUD-", 12, ["inventory_id"], existing_audit, "audit_id")
+        return rows.select("audit_id", "table_name", "operation_type", "old_values", "new_values", "changed_by",
+                           "change_date")
+
+    return Outputs(results=lambda: results, inventory=lambda: new_inv, transfers=log, audit=audit)
 
 
 def transfer_flows(results: DataFrame) -> DataFrame:

@@ -156,13 +156,16 @@ def recalc_one_position(spark: SparkSession, base_dir: str) -> DataFrame:
     return recalc_position(spark, base_dir, product_id, location_id)
 
 
-def recalc_position(spark: SparkSession, base_dir: str, product_id: str, location_id: str | None) -> DataFrame:
-    inv, txns, orders, lines = _tables(spark, base_dir)
+def position_point(spark: SparkSession, base_dir: str, product_id: str, location_id: str | None) -> DataFrame:
+    """The named position with its fresh reorder point, from the movements and order lines that bear on it."""
+    inv, txns, _, lines = _tables(spark, base_dir)
     here = (F.col("product_id") == product_id) & (F.col("location_id") == F.lit(location_id))
-    return rp.recalc_reorder_levels(
-        rp.reorder_points(inv.filter(here), txns.filter(here), orders,
-                          lines.filter(F.col("product_id") == product_id), AS_OF, LOOKBACK, SERVICE_LEVEL,
-                          CAP_RATIO, DEFAULT_LEAD))
+    return points(spark, base_dir, inv.filter(here), txns.filter(here), lines.filter(F.col("product_id") == product_id))
+
+
+def recalc_position(spark: SparkSession, base_dir: str, product_id: str, location_id: str | None) -> DataFrame:
+    """The named position's row with its reorder level recalculated; no row when it does not exist."""
+    return rp.recalc_reorder_levels(position_point(spark, base_dir, product_id, location_id))
 
 
 def reorder_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

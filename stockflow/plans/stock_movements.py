@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.operators import changes as ch
 from stockflow.operators import movements as mv
 from stockflow.operators import transfers as tr
+from stockflow.operators.outputs import Outputs
+from stockflow.operators.replenishment import MOVED
 from stockflow.sources import read_table
 
 AS_OF_TS = datetime(2026, 1, 1)
@@ -23,8 +25,8 @@ ACTOR = "stockflow"
 
 def post_inventory_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accept or reject each distinct movement against the stored positions."""
-    posted = mv.post_transactions(read_table(spark, base_dir, "inventory_transactions"),
-                                  read_table(spark, base_dir, "inventory_master"))
+    txns = read_table(spark, base_dir, "inventory_transactions").select("transaction_id", *MOVED)
+    posted = mv.post_transactions(txns, read_table(spark, base_dir, "inventory_master"))
     return mv.posting_results(posted)
 
 
@@ -178,7 +180,7 @@ FROM c
 """
 
 
-def transfer_outputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def transfer_outputs(spark: SparkSession, base_dir: str) -> Outputs:
     """Ordered application: results, new inventory snapshot, transfer log and audit rows."""
     return tr.apply_transfers(read_table(spark, base_dir, "transfer_requests"),
                               read_table(spark, base_dir, "inventory_master"), AS_OF_TS, ACTOR)
@@ -194,7 +196,7 @@ def transfer_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.transfer_flows(apply_stock_transfers(spark, base_dir))
 
 
-def change_outputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def change_outputs(spark: SparkSession, base_dir: str) -> Outputs:
     """Ordered keyed changes: final table, audit rows and rejected changes."""
     return ch.apply_changes(read_table(spark, base_dir, "inventory_master"),
                             read_table(spark, base_dir, "inventory_changes"))

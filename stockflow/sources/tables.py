@@ -31,13 +31,14 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base_dir, name)
-    if _is_folder(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     # A table stored as one file is streamed from its folder, filtered to that file name.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists at ``path``, on whatever file system that names."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -111,37 +111,40 @@ def start_transfers(request_stream: DataFrame, inv: DataFrame, out_dir: str, che
         sn.write_batch_output(result["results"], f"{out}/results", batch_id)
         sn.write_batch_output(result["transfers"], f"{out}/transfers", batch_id)
         sn.write_batch_output(result["audit"], f"{out}/audit", batch_id)
-        _mark_ids(spark.read.parquet(f"{out}/transfers/batch_id={batch_id}"), "transfer_id", "TRAN-",
-                  f"{out}/transfer_ids", batch_id)
-        _mark_ids(spark.read.parquet(f"{out}/audit/batch_id={batch_id}"), "audit_id", "AUD-", f"{out}/audit_ids",
-                  batch_id)
+        _mark_written(spark, f"{out}/transfers", "transfer_id", "TRAN-", f"{out}/transfer_ids", batch_id)
+        _mark_written(spark, f"{out}/audit", "audit_id", "AUD-", f"{out}/audit_ids", batch_id)
         sn.write_version(result["inventory"], f"{out}/inventory", batch_id)
 
     return _start(request_stream, handle, checkpoint, available_now)
 
 
-def _marks_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """Highest-id marks that batches before ``batch_id`` left under ``root`` (one row per batch)."""
-    hpath, fs = sn._fs(spark, root)
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], "highest bigint")
-    return spark.read.parquet(root).filter(F.col("batch_id") < batch_id).select("highest")
+def _mark_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The highest id number given out before ``batch_id``, in one row; no row before the first batch."""
+    return sn.snapshot_before(spark, root, batch_id, spark.createDataFrame([], "highest bigint"))
 
 
 def _id_floor(spark: SparkSession, root: str, id_col: str, prefix: str, batch_id: int) -> DataFrame:
-    """A one-row stand-in for every id issued before ``batch_id``: the highest one, taken from the
-    per-batch marks, so numbering a batch never rereads the logs written so far."""
-    top = _marks_before(spark, root, batch_id).agg(F.max("highest").alias("h"))
-    return top.select(padded_id(prefix, F.coalesce(F.col("h"), F.lit(0)).cast("bigint"), 1).alias(id_col))
+    """A one-row stand-in for every id issued before ``batch_id``, so numbering a batch reads no earlier log."""
+    top = _mark_before(spark, root, batch_id).agg(F.coalesce(F.max("highest"), F.lit(0)).cast("bigint").alias("h"))
+    return top.select(padded_id(prefix, F.col("h"), 1).alias(id_col))
 
 
-def _err_floor(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    return _marks_before(spark, root, batch_id).agg(F.max("highest").alias("err_id"))
+def _mark_ids(spark: SparkSession, numbers: DataFrame, root: str, batch_id: int) -> None:
+    """Record the highest of this batch's id ``numbers`` and of all before it (replaced on a replay)."""
+    both = _mark_before(spark, root, batch_id).union(numbers)
+    sn.write_version(both.agg(F.max("highest").alias("highest")), root, batch_id)
 
 
-def _mark_ids(ids: DataFrame, id_col: str, prefix: str, root: str, batch_id: int) -> None:
-    """Record the highest id number this batch issued (NULL when none; replaced on a replay)."""
-    sn.write_batch_output(ids.agg(F.max(id_suffix(id_col, prefix)).alias("highest")), root, batch_id)
+def _mark_written(spark: SparkSession, log: str, id_col: str, prefix: str, root: str, batch_id: int) -> None:
+    written = spark.read.parquet(sn.batch_path(log, batch_id))
+    _mark_ids(spark, written.select(id_suffix(id_col, prefix).cast("bigint").alias("highest")), root, batch_id)
+
+
+def _first_start(spark: SparkSession, root: str, batch_id: int, clock: Clock) -> datetime:
+    """When the batch was first begun: a replay finds the time that the first attempt wrote down."""
+    if not sn.is_complete(spark, sn.batch_path(root, batch_id)):
+        sn.write_batch_output(spark.range(1).select(ntz(clock()).alias("started")), root, batch_id)
+    return spark.read.parquet(sn.batch_path(root, batch_id)).first()["started"]
 
 
 def transfer_results(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -162,8 +165,7 @@ def start_changes(change_stream: DataFrame, inv: DataFrame, out_dir: str, checkp
         earlier_audit = _id_floor(spark, f"{out}/audit_ids", "audit_id", "AUD-", batch_id)
         result = ch.apply_changes(before, batch, earlier_audit)
         sn.write_batch_output(result["audit"], f"{out}/audit", batch_id)
-        _mark_ids(spark.read.parquet(f"{out}/audit/batch_id={batch_id}"), "audit_id", "AUD-", f"{out}/audit_ids",
-                  batch_id)
+        _mark_written(spark, f"{out}/audit", "audit_id", "AUD-", f"{out}/audit_ids", batch_id)
         sn.write_batch_output(result["rejected"], f"{out}/rejected", batch_id)
         sn.write_version(result["inventory"], f"{out}/inventory", batch_id)
 
@@ -233,17 +235,18 @@ def start_deliveries(feed_stream: DataFrame, orders: DataFrame, suppliers: DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         if prepare is not None:
             batch = prepare(batch)
-        started = clock()
+        started = _first_start(spark, f"{out}/batch_starts", batch_id, clock)
         batch_name = f"{dl.batch_id(started)}_{batch_id}"
         classified = dl.classify(batch, orders, suppliers).persist()
         try:
             staged = dl.purge_bad_dates(dl.stage(classified, batch_name, started), batch_name)
             sn.write_batch_output(staged, f"{out}/stg_supplier_delivery", batch_id)
             errors = dl.error_log(classified, batch_name, started,
-                                  _err_floor(spark, f"{out}/etl_error_ids", batch_id))
+                                  _mark_before(spark, f"{out}/etl_error_ids", batch_id)
+                                  .select(F.col("highest").alias("err_id")))
             sn.write_batch_output(errors, f"{out}/etl_error_log", batch_id)
-            written = spark.read.parquet(f"{out}/etl_error_log/batch_id={batch_id}")
-            sn.write_batch_output(written.agg(F.max("err_id").alias("highest")), f"{out}/etl_error_ids", batch_id)
+            written = spark.read.parquet(sn.batch_path(f"{out}/etl_error_log", batch_id))
+            _mark_ids(spark, written.select(F.col("err_id").cast("bigint")), f"{out}/etl_error_ids", batch_id)
             before = sn.snapshot_before(spark, f"{out}/supplier_performance", batch_id, initial)
             merged = merge_with_winner(before, dl.typed_deliveries(classified))
             sn.write_version(merged, f"{out}/supplier_performance", batch_id)

@@ -20,47 +20,51 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a complete snapshot under ``root`` (a folder listing, not a data scan)."""
-    hpath, fs = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(success):
-                out.append(int(name[2:]))
-    return sorted(out)
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished."""
+    marker, fs = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
 
 
 def version_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/v={batch_id:0{VERSION_WIDTH}d}"
 
 
-def snapshot_before(spark: SparkSession, root: str, batch_id: int, initial: DataFrame) -> DataFrame:
+def _newest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The last batch (before a given one) with a complete version under ``root``.
+
+    One folder listing; versions are tried from the newest down, so normally only one is looked into.
+    """
+    hpath, fs = _fs(spark, root)
+    if not fs.exists(hpath):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    found = sorted((int(name[2:]) for name in names if name.startswith("v=")), reverse=True)
+    return next((v for v in found if (before is None or v < before) and is_complete(spark, version_path(root, v))), None)
+
+
+def snapshot_before(spark: SparkSession, root: str, batch_id: int | None, initial: DataFrame) -> DataFrame:
     """The table as the newest committed batch before ``batch_id`` left it, else ``initial``."""
-    earlier = [v for v in committed_versions(spark, root) if v < batch_id]
-    if not earlier:
-        return initial
-    return spark.read.schema(initial.schema).parquet(version_path(root, earlier[-1]))
+    version = _newest_version(spark, root, batch_id)
+    return initial if version is None else spark.read.schema(initial.schema).parquet(version_path(root, version))
 
 
 def latest_snapshot(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
-    versions = committed_versions(spark, root)
-    if not versions:
-        return initial
-    return spark.read.schema(initial.schema).parquet(version_path(root, versions[-1]))
+    return snapshot_before(spark, root, None, initial)
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
 
 
+def batch_path(root: str, batch_id: int) -> str:
+    """Folder of one batch's rows. Its key is not named batch_id, as log rows have a column of that name."""
+    return f"{root.rstrip('/')}/batch={batch_id}"
+
+
 def write_batch_output(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one batch's rows to its own folder, replacing that folder on a replay."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
 def read_batch_outputs(spark: SparkSession, root: str, schema) -> DataFrame:

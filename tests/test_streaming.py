@@ -120,6 +120,10 @@ def test_delivery_stream_matches_one_load_whatever_the_file_order(spark, data_ro
     assert got == sorted(ig.ingest_supplier_deliveries(spark, base).collect(), key=_key)
     runs = loads.run_log(spark, out).collect()
     assert len(runs) == 4 and sum(r["rows_read"] for r in runs) == ig.classify_delivery_rows(spark, base).count()
+    errors = spark.read.parquet(f"{out}/etl_error_log").collect()
+    assert {r["batch_id"] for r in errors} <= {r["batch_id"] for r in runs}
+    assert all(str(r["batch_id"]).startswith("SD_") for r in errors) and errors
+    assert sorted(r["err_id"] for r in errors) == list(range(1, len(errors) + 1))
 
 
 def test_a_replayed_batch_changes_nothing(spark, data_root, scratch):
