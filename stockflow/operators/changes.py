@@ -231,6 +231,16 @@ def rejected_changes(outcomes: DataFrame) -> DataFrame:
         "change_seq", "op", "inventory_id", "reason", "changed_by", "changed_at")
 
 
+def low_stock_alerts(outcomes: DataFrame) -> DataFrame:
+    """One row per applied change that takes a row to or below its reorder level, where it was not before."""
+    low, was_low = (F.coalesce(F.col(p + "current_stock") <= F.col(p + "reorder_level"), F.lit(False))
+                    for p in ("new_", "old_"))
+    applied = outcomes.filter((F.col("kind") == "change") & (F.col("status") == "APPLIED"))
+    return applied.filter(low & ~was_low).select(
+        "change_seq", "inventory_id", *[F.col("new_" + c).alias(c) for c in IMAGE[:4]],
+        F.col("changed_at").alias("alerted_on"))
+
+
 def apply_changes(inv: DataFrame, changes: DataFrame, existing_audit: DataFrame | None = None) -> Outputs:
     """Apply keyed changes; ``inventory``, ``audit`` and ``rejected`` all come from one checkpointed fold."""
     checkpoint_root(inv.sparkSession)

@@ -1,4 +1,4 @@
-"""Load history and log listings: per-file load runs, the newest run per package and message, and
+"""Load history and log listings: the newest run per package and message, and
 one newest-first listing over the audit, alert, transfer, staging and error logs.
 
 The listing brings every log to one shape (log name, entry id, time, subject, detail, user) with a
@@ -11,37 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.deliveries import RUN_MESSAGES
-from stockflow.operators.ids import number_rows
 from stockflow.operators.replenishment import ntz
 
 LOG_COLUMNS = ["log_name", "entry_id", "entry_ts", "subject", "detail", "entered_by"]
 
 
-def file_runs(classified: DataFrame, package: str) -> DataFrame:
-    """One load run per delivery file: start from the drop date in the file name, row counts, outcome.
-
-    This is the history a per-file load writes (one micro-batch per file).
-    """
-    drop_day = F.regexp_extract("file_name", r"_([0-9]{8})_", 1)
-    per_file = classified.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(F.col("route") == "good", 1)).alias("rows_good"))
-    runs = per_file.select(
-        F.lit(package).alias("package_name"),
-        F.to_timestamp_ntz(F.when(drop_day != "", drop_day), F.lit("yyyyMMdd")).alias("start_ts"),
-        "file_name", "rows_read", "rows_good", (F.col("rows_read") - F.col("rows_good")).alias("rows_rejected"))
-    runs = runs.withColumns({
-        "end_ts": F.col("start_ts"),
-        "status": F.lit("SUCCESS"),
-        "message": F.when(F.col("rows_rejected") == 0, RUN_MESSAGES[0])
-                    .when(F.col("rows_good") > 0, RUN_MESSAGES[1]).otherwise(RUN_MESSAGES[2]),
-    })
-    numbered = number_rows(runs, [F.col("start_ts").asc_nulls_first(), "file_name"], "run_id")
-    return numbered.select("run_id", "package_name", "start_ts", "end_ts", "status", "message", "rows_read",
-                           "rows_good", "rows_rejected", "file_name")
-
-
 def latest_runs(run_log: DataFrame) -> DataFrame:
     """The newest run (latest start, then highest run_id) per package and message."""
     rest = [c for c in run_log.columns if c not in ("package_name", "message", "start_ts", "run_id")]
@@ -50,41 +24,33 @@ def latest_runs(run_log: DataFrame) -> DataFrame:
             .select("package_name", "message", "_n.run_id", "_n.start_ts", *[f"_n.{c}" for c in rest]))
 
 
-def _shape(df: DataFrame, name: str, entry_id: Column, ts: Column, subject: Column, detail: Column,
+def _shape(df: DataFrame, name: Column, entry_id: Column, ts: Column, subject: Column, detail: Column,
            user: Column) -> DataFrame:
-    return df.select(F.lit(name).alias("log_name"), entry_id.cast("string").alias("entry_id"),
+    return df.select(name.alias("log_name"), entry_id.cast("string").alias("entry_id"),
                      ts.cast("timestamp_ntz").alias("entry_ts"), subject.alias("subject"), detail.alias("detail"),
                      user.alias("entered_by"))
 
 
 def audit_entries(audit: DataFrame) -> DataFrame:
-    return _shape(audit, "audit", F.col("audit_id"), F.col("change_date"),
+    return _shape(audit, F.lit("audit_trail"), F.col("audit_id"), F.col("change_date"),
                   F.concat_ws(" ", "table_name", "operation_type"),
                   F.coalesce(F.col("new_values"), F.col("old_values")), F.col("changed_by"))
 
 
-def alert_entries(alerts: DataFrame) -> DataFrame:
-    return _shape(alerts, "alert", F.col("alert_id"), F.col("alerted_on"),
-                  F.concat_ws("@", "product_id", "location_id"),
-                  F.format_string("stock %s at or below reorder level %s", "current_stock", "reorder_level"),
-                  F.col("created_by"))
-
-
-def transfer_entries(transfers: DataFrame) -> DataFrame:
-    return _shape(transfers, "transfer", F.col("transfer_id"), F.col("transfer_date"), F.col("product_id"),
-                  F.format_string("%s %s from %s to %s", "status", "quantity", "from_location", "to_location"),
-                  F.col("approved_by"))
-
-
-def staging_entries(staged: DataFrame) -> DataFrame:
-    return _shape(staged, "staging", F.concat_ws(":", "batch_id", "file_name", "line_no"), F.col("load_ts"),
-                  F.concat_ws(" ", "supplier_id", "po_number"), F.col("performance_id"), F.lit(None).cast("string"))
-
-
-def error_entries(errors: DataFrame) -> DataFrame:
-    return _shape(errors, "error", F.col("err_id"), F.col("logged_ts"),
-                  F.concat_ws(":", "file_name", "line_no"),
-                  F.concat_ws(" ", "err_code", "err_column", "err_message"), F.col("package_name"))
+def job_entries(job_log: DataFrame) -> DataFrame:
+    """Alerts, transfers, staged deliveries and load errors, each with the subject and detail of its log."""
+    log = F.col("log_name")
+    subject = (F.when(log == "reorder_alert_log", F.concat_ws("@", "product_id", "location_id"))
+               .when(log == "stock_transfers", F.col("product_id"))
+               .when(log == "stg_supplier_delivery", F.concat_ws(" ", "supplier_id", "po_number"))
+               .when(log == "etl_error_log", F.col("src_file")))
+    detail = (F.when(log == "reorder_alert_log", F.concat_ws(" ", F.lit("stock"), "current_stock",
+                                                             F.lit("reorder level"), "reorder_level"))
+              .when(log == "stock_transfers", F.concat_ws(" ", "status", "quantity", F.lit("from"), "from_location",
+                                                          F.lit("to"), "to_location"))
+              .when(log == "stg_supplier_delivery", F.concat_ws(" ", "batch_id", "performance_id"))
+              .when(log == "etl_error_log", F.concat_ws(" ", "err_stage", "err_code", "err_column", "err_message")))
+    return _shape(job_log, log, F.col("entry_id"), F.col("entry_ts"), subject, detail, F.col("entered_by"))
 
 
 def log_history(entries: list[DataFrame], logs: list[str] | None = None, since=None, until=None,

@@ -102,6 +102,31 @@ RULES: dict[str, TableRules] = {
         unique={"primary_key": ["performance_id"]}),
 }
 
+# Text widths of the tables that jobs write their logs to.
+_LOG_WIDTHS = {"product_id": 20, "location_id": 20, "from_location": 20, "to_location": 20, "status": 20,
+               "entered_by": 50, "batch_id": 50, "err_code": 100, "package_name": 200, "err_stage": 200,
+               "err_column": 200, "src_file": 400, "err_message": 4000}
+
+LOG_RULES: dict[str, TableRules] = {
+    "audit_trail": TableRules(
+        not_null=["table_name", "operation_type"],
+        lengths={"audit_id": 30, "table_name": 50, "operation_type": 20, "changed_by": 50}),
+    "etl_run_log": TableRules(not_null=[], lengths={"package_name": 200, "status": 20, "message": 4000}),
+    "reorder_alert_log": TableRules(
+        not_null=["product_id", "location_id", "current_stock", "reorder_level"],
+        lengths={"entry_id": 30, **_LOG_WIDTHS}),
+    "stock_transfers": TableRules(
+        not_null=["product_id", "from_location", "to_location"], lengths={"entry_id": 20, **_LOG_WIDTHS},
+        checks={"quantity_min": _min("quantity", 0)}),
+    "etl_error_log": TableRules(not_null=[], lengths=_LOG_WIDTHS),
+}
+
+LOG_REFERENCES = [
+    ("stock_transfers", "product_id", "products", "product_id"),
+    ("stock_transfers", "from_location", "locations", "location_id"),
+    ("stock_transfers", "to_location", "locations", "location_id"),
+]
+
 # Foreign keys: (child table, column, parent table, parent key column).
 REFERENCES = [
     ("inventory_master", "product_id", "products", "product_id"),
@@ -224,6 +249,20 @@ def validate_tables(tables: dict[str, DataFrame], rules: dict[str, TableRules] =
     return _union(parts).select(*VIOLATION_COLUMNS)
 
 
+def validate_logs(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of the log tables' rules: (checked_table, row_id, column_name, rule).
+
+    ``tables`` holds audit_trail, etl_run_log and job_log, with products and locations for the references.
+    Each log kept in job_log is checked as a table of its own.
+    """
+    logs = {name: tables["job_log"].filter(F.col("log_name") == name) for name in LOG_RULES if name not in tables}
+    found = validate_tables({**tables, **logs}, LOG_RULES, LOG_REFERENCES)
+    rule = (F.when(F.col("rule") == "max_length", "too_long").when(F.col("rule") == "quantity_min", "out_of_range")
+            .when(F.col("rule") == "foreign_key", "orphan").otherwise(F.col("rule")))
+    return found.select(F.col("table_name").alias("checked_table"), F.col("row_key").alias("row_id"), "column_name",
+                        rule.alias("rule"))
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

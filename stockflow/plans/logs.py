@@ -1,51 +1,31 @@
-"""Named log jobs: the newest load run per package and message, and the combined log listing.
-
-The logs are the ones the jobs write when run over the stored tables: audit rows of the keyed
-changes, the transfers and the nightly recalculation; reorder alerts; the transfer log; the
-staged delivery rows and the delivery error log. The load history is the per-file runs of the
-delivery feed.
-"""
+"""Named log jobs: the newest load run per package and message, and the combined log listing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import deliveries as dl
 from stockflow.operators import logs as lg
-from stockflow.operators import replenishment as rp
-from stockflow.plans import ingestion, replenishment_jobs, stock_movements
 from stockflow.sources import read_table
 
 
-def load_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One run per delivery file of the drop folder."""
-    classified = dl.classify(read_table(spark, base_dir, "delivery_feed"),
-                             read_table(spark, base_dir, "purchase_orders"), read_table(spark, base_dir, "suppliers"))
-    return lg.file_runs(classified, dl.PACKAGE_NAME)
-
-
 def latest_load_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest load run per package and message."""
-    return lg.latest_runs(load_runs(spark, base_dir))
+    runs = read_table(spark, base_dir, "etl_run_log")
+    return lg.latest_runs(runs.select("run_id", "package_name", "start_ts", "end_ts", "status", "message"))
 
 
-def log_entries(spark: SparkSession, base_dir: str) -> list[DataFrame]:
-    transfers = stock_movements.transfer_outputs(spark, base_dir)
-    points = replenishment_jobs.points(spark, base_dir)
-    classified = dl.classify(read_table(spark, base_dir, "delivery_feed"),
-                             read_table(spark, base_dir, "purchase_orders"), read_table(spark, base_dir, "suppliers"))
-    return [
-        lg.audit_entries(stock_movements.inventory_audit_rows(spark, base_dir).drop("change_seq")),
-        lg.audit_entries(transfers["audit"]),
-        lg.audit_entries(rp.recalc_audit(points, replenishment_jobs.AS_OF_TS, replenishment_jobs.ACTOR)),
-        lg.alert_entries(replenishment_jobs.reorder_alerts(spark, base_dir)),
-        lg.transfer_entries(transfers["transfers"]),
-        lg.staging_entries(dl.stage(classified, ingestion.BATCH_ID, ingestion.AS_OF_TS)),
-        lg.error_entries(dl.error_log(classified, ingestion.BATCH_ID, ingestion.AS_OF_TS)),
-    ]
+LATEST_LOAD_RUNS_SQL = """
+SELECT package_name, message, run_id, start_ts, end_ts, status FROM etl_run_log
+QUALIFY row_number() OVER (PARTITION BY package_name, message ORDER BY start_ts DESC, run_id DESC) = 1
+"""
 
 
 def log_history(spark: SparkSession, base_dir: str, logs: list[str] | None = None, since=None, until=None,
                 where=None) -> DataFrame:
-    """Every log entry, newest first; the keyword arguments filter by log, time window and condition."""
-    return lg.log_history(log_entries(spark, base_dir), logs, since, until, where)
+    """Every audit, alert, transfer, staging and error log entry, newest first.
+
+    The keyword arguments filter by log name, time window and condition.
+    """
+    entries = [lg.audit_entries(read_table(spark, base_dir, "audit_trail")),
+               lg.job_entries(read_table(spark, base_dir, "job_log"))]
+    return lg.log_history(entries, logs, since, until, where)

@@ -16,6 +16,28 @@ def validate_master_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.validate_tables(load_tables(spark, base_dir, STORED))
 
 
+def validate_operational_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every violation of the log tables' rules: (checked_table, row_id, column_name, rule)."""
+    return q.validate_logs(load_tables(spark, base_dir, ["audit_trail", "etl_run_log", "job_log", "products", "locations"]))
+
+
+def _log_rule_sql(table: str, rules: q.TableRules) -> list[str]:
+    source = table if table in ("audit_trail", "etl_run_log") else f"job_log WHERE log_name = '{table}'"
+    key = {"audit_trail": "audit_id", "etl_run_log": "run_id"}.get(table, "entry_id")
+    broken = [(c, "not_null", f"{c} IS NULL") for c in rules.not_null]
+    broken += [(c, "too_long", f"length({c}) > {width}") for c, width in rules.lengths.items()]
+    if table == "stock_transfers":
+        broken += [("quantity", "out_of_range", "quantity < 0")]
+        broken += [(c, "orphan", f"{c} IS NOT NULL AND {c} NOT IN (SELECT {parent_key} FROM {parent})")
+                   for _, c, parent, parent_key in q.LOG_REFERENCES]
+    return [f"SELECT '{table}' AS checked_table, CAST({key} AS VARCHAR) AS row_id, '{c}' AS column_name, "
+            f"'{rule}' AS rule FROM (SELECT * FROM {source}) WHERE {condition}" for c, rule, condition in broken]
+
+
+VALIDATE_OPERATIONAL_TABLES_SQL = "\nUNION ALL\n".join(
+    part for table, rules in q.LOG_RULES.items() for part in _log_rule_sql(table, rules))
+
+
 def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key values held by more than one row, per table and key."""
     return q.duplicate_keys(load_tables(spark, base_dir, STORED))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import replenishment as rp
+from stockflow.operators.rebalancing import plan_rebalancing
 from stockflow.sources import read_table
 
 AS_OF = date(2026, 1, 1)
@@ -296,3 +297,23 @@ SELECT inventory_id, product_id, location_id, current_stock, w AS window_outflow
          AS annual_turnover
 FROM j
 """
+
+
+def plan_stock_rebalancing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transfers that refill short locations from locations with more than they need."""
+    return plan_rebalancing(read_table(spark, base_dir, "inventory_master"))
+
+
+PLAN_STOCK_REBALANCING_SQL = """
+WITH p AS (
+  SELECT product_id, location_id, least(reorder_level, max_stock_level) - current_stock AS short,
+         current_stock - greatest(reorder_level, safety_stock) AS spare
+  FROM inventory_master
+  WHERE current_stock IS NOT NULL AND reorder_level IS NOT NULL AND safety_stock IS NOT NULL
+),
+s AS (SELECT *, sum(short) OVER (PARTITION BY product_id ORDER BY short DESC, location_id) AS upto FROM p WHERE short > 0),
+d AS (SELECT *, sum(spare) OVER (PARTITION BY product_id ORDER BY spare DESC, location_id) AS upto FROM p WHERE spare > 0)
+SELECT s.product_id, d.location_id AS from_location, s.location_id AS to_location,
+       CAST(least(s.upto, d.upto) - greatest(s.upto - s.short, d.upto - d.spare) AS BIGINT) AS quantity
+FROM s JOIN d ON s.product_id = d.product_id AND s.upto > d.upto - d.spare AND d.upto > s.upto - s.short
+"""

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import changes as ch
+from stockflow.operators import history
 from stockflow.operators import movements as mv
 from stockflow.operators import transfers as tr
 from stockflow.operators.outputs import Outputs
@@ -210,3 +211,42 @@ def apply_inventory_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def inventory_audit_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One audit row per applied change, with the row before and after as text."""
     return change_outputs(spark, base_dir)["audit"]
+
+
+def inventory_as_of(spark: SparkSession, base_dir: str, at: datetime = datetime(2025, 7, 1)) -> DataFrame:
+    """Every stock position as it stood at ``at``, from the stored table and its audit trail."""
+    return history.inventory_as_of(read_table(spark, base_dir, "inventory_master"),
+                                   read_table(spark, base_dir, "audit_trail"), at)
+
+
+_AUDIT_VALUE = "nullif(regexp_extract({text}, '{label}=(.*?)(, [A-Z][a-z]+ [A-Za-z ]+=|$)', 1), '')"
+
+
+def _audit_value(text: str, label: str) -> str:
+    return _AUDIT_VALUE.format(text=text, label=label)
+
+
+INVENTORY_AS_OF_SQL = f"""
+WITH e AS (
+  SELECT change_date, CAST(substr(audit_id, 5) AS BIGINT) AS n, old_values,
+         {_audit_value('old_values', 'Product ID')} AS op, {_audit_value('old_values', 'Location ID')} AS ol,
+         {_audit_value('new_values', 'Product ID')} AS np, {_audit_value('new_values', 'Location ID')} AS nl
+  FROM audit_trail WHERE table_name = 'INVENTORY_MASTER' AND change_date > TIMESTAMP '2025-07-01'
+),
+named AS (
+  SELECT op AS p, ol AS l, * FROM e WHERE op IS NOT NULL
+  UNION ALL SELECT np, nl, * FROM e WHERE np IS NOT NULL
+),
+f AS (SELECT * FROM named QUALIFY row_number() OVER (PARTITION BY p, l ORDER BY change_date, n) = 1)
+SELECT product_id, location_id, current_stock, reorder_level, max_stock_level, safety_stock,
+       CAST(last_movement AS DATE) AS last_movement, unit_cost
+FROM inventory_master i WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.p = i.product_id AND f.l = i.location_id)
+UNION ALL
+SELECT p, l, CAST({_audit_value('old_values', 'Current Stock')} AS BIGINT),
+       CAST({_audit_value('old_values', 'Reorder Level')} AS BIGINT),
+       CAST({_audit_value('old_values', 'Max Stock Level')} AS BIGINT),
+       CAST({_audit_value('old_values', 'Safety Stock')} AS BIGINT),
+       CAST({_audit_value('old_values', 'Last Movement')} AS DATE),
+       CAST({_audit_value('old_values', 'Unit Cost')} AS DECIMAL(10,2))
+FROM f WHERE op = p AND ol = l
+"""

@@ -34,18 +34,29 @@ def stream_transfer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply transfer requests as they arrive, each against the stock earlier requests left."""
     root = scratch_folder(spark, "stream_transfer_requests")
     stream = stream_table(spark, base_dir, "transfer_requests", max_files_per_trigger=1)
-    _run(loads.start_transfers(stream, read_table(spark, base_dir, "inventory_master"), f"{root}/out",
-                               f"{root}/checkpoint"))
+    inv = read_table(spark, base_dir, "inventory_master")
+    _run(loads.start_transfers(stream, inv, f"{root}/out", f"{root}/checkpoint"))
+    loads.close_transfers(inv, f"{root}/out")
     return loads.transfer_results(spark, f"{root}/out")
 
 
+def _stream_changes(spark: SparkSession, base_dir: str, name: str) -> str:
+    root = scratch_folder(spark, name)
+    stream = stream_table(spark, base_dir, "inventory_changes", max_files_per_trigger=1)
+    inv = read_table(spark, base_dir, "inventory_master")
+    _run(loads.start_changes(stream, inv, f"{root}/out", f"{root}/checkpoint"))
+    loads.close_changes(inv, f"{root}/out")
+    return f"{root}/out"
+
+
 def stream_inventory_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply keyed inventory changes as they arrive and append their audit rows."""
-    root = scratch_folder(spark, "stream_inventory_audit")
-    stream = stream_table(spark, base_dir, "inventory_changes", max_files_per_trigger=1)
-    _run(loads.start_changes(stream, read_table(spark, base_dir, "inventory_master"), f"{root}/out",
-                             f"{root}/checkpoint"))
-    return loads.change_audit(spark, f"{root}/out")
+    return loads.change_audit(spark, _stream_changes(spark, base_dir, "stream_inventory_audit"))
+
+
+def stream_low_stock_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raise an alert each time an arriving change takes a position to or below its reorder level."""
+    return loads.low_stock_alerts(spark, _stream_changes(spark, base_dir, "stream_low_stock_alerts"))
 
 
 def stream_supplier_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:

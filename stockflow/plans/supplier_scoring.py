@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import reports, suppliers as sup
+from stockflow.operators.orders import order_fulfilment
 from stockflow.sources import read_table
 
 
@@ -241,3 +242,24 @@ EXACT_SUPPLIER_PO_COUNTS_SQL = f"""
 SELECT supplier_id, month, COUNT(DISTINCT po_number) AS exact_pos
 FROM ({PERFORMANCE_MONTHS_SQL}) m WHERE month IS NOT NULL GROUP BY supplier_id, month
 """
+
+
+def purchase_order_fulfilment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered, delivered, rejected and open units of every purchase order."""
+    return order_fulfilment(read_table(spark, base_dir, "purchase_orders"), read_table(spark, base_dir, "po_line_items"),
+                            read_table(spark, base_dir, "supplier_performance"))
+
+
+PURCHASE_ORDER_FULFILMENT_SQL = """
+SELECT *, ordered_qty - delivered_qty + rejected_qty AS open_qty
+FROM (
+  SELECT po_number, supplier_id, order_status, expected_date,
+         CAST(coalesce((SELECT sum(quantity) FROM po_line_items l WHERE l.po_number = o.po_number), 0) AS BIGINT)
+           AS ordered_qty,
+         CAST(coalesce((SELECT sum(qty_delivered) FROM supplier_performance d WHERE d.po_number = o.po_number), 0)
+           AS BIGINT) AS delivered_qty,
+         CAST(coalesce((SELECT sum(qty_rejected) FROM supplier_performance d WHERE d.po_number = o.po_number), 0)
+           AS BIGINT) AS rejected_qty
+  FROM purchase_orders o
+)
+"""

@@ -136,6 +136,16 @@ STG_SUPPLIER_DELIVERY = _schema(
     ("file_name", S), ("line_no", I),
 )
 
+# Alerts, transfers, staged deliveries and load errors in one table; log_name tells which log a row belongs to.
+JOB_LOG = _schema(
+    ("entry_id", S), ("log_name", S), ("entry_ts", TS), ("entered_by", S), ("product_id", S), ("location_id", S),
+    ("current_stock", L), ("reorder_level", L), ("from_location", S), ("to_location", S), ("quantity", L),
+    ("status", S), ("batch_id", S), ("performance_id", S), ("supplier_id", S), ("po_number", S),
+    ("delivery_date_txt", S), ("promised_date_txt", S), ("quality_rating_txt", S), ("qty_delivered_txt", S),
+    ("qty_rejected_txt", S), ("performance_month", S), ("package_name", S), ("src_file", S), ("err_stage", S),
+    ("err_code", S), ("err_column", S), ("err_message", S),
+)
+
 ETL_RUN_LOG = _schema(
     ("run_id", L), ("package_name", S), ("start_ts", TS), ("end_ts", TS), ("status", S),
     ("message", S), ("rows_read", L), ("rows_good", L), ("rows_rejected", L),
@@ -163,6 +173,7 @@ SCHEMAS: dict[str, StructType] = {
     "rnd_projects": RND_PROJECTS,
     "rnd_allocation": RND_ALLOCATION,
     "audit_trail": AUDIT_TRAIL,
+    "job_log": JOB_LOG,
     "reorder_alerts": REORDER_ALERTS,
     "stg_supplier_delivery": STG_SUPPLIER_DELIVERY,
     "etl_run_log": ETL_RUN_LOG,

@@ -9,7 +9,8 @@ is replayed after a failure overwrites its own outputs instead of adding to them
 * Movement posting de-duplicates transaction ids across batches with the stream's own state store
   (a re-sent movement is reported once), then checks each batch against the stored positions.
 * Transfers and keyed changes are folds over the inventory table: a batch starts from the
-  snapshot the previous batch left and applies its rows in sequence order.
+  snapshot the previous batch left and applies the rows whose turn has come in sequence order.
+  Rows that arrive ahead of their turn wait; closing the stream applies those behind a gap.
 * Delivery loads keep, beside each row of the delivery table, the source values that last
   updated it, so a later file only wins where the batch load would also pick it (the greatest
   performance_id, then the greatest other values) and the final table equals one load over all
@@ -31,7 +32,8 @@ from stockflow.operators import deliveries as dl
 from stockflow.operators import movements as mv
 from stockflow.operators import transfers as tr
 from stockflow.operators.replenishment import INVENTORY_COLUMNS, POSITION, ntz
-from stockflow.sources.schemas import ETL_RUN_LOG
+from stockflow.sources.schemas import ETL_RUN_LOG, INVENTORY_CHANGES, TRANSFER_REQUESTS
+from stockflow.streaming import sequence as sq
 from stockflow.streaming import snapshots as sn
 
 Clock = Callable[[], datetime]
@@ -45,6 +47,10 @@ CHANGE_AUDIT_SCHEMA = (
     "change_seq bigint, audit_id string, table_name string, operation_type string, old_values string, "
     "new_values string, changed_by string, change_date timestamp_ntz")
 
+LOW_STOCK_SCHEMA = (
+    "change_seq bigint, inventory_id string, product_id string, location_id string, current_stock bigint, "
+    "reorder_level bigint, alerted_on timestamp_ntz")
+
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -93,29 +99,48 @@ def stamped_inventory(spark: SparkSession, inv: DataFrame, out_dir: str) -> Data
 
 # ---- ordered transfers ----
 
+def _transfer_step(inv: DataFrame, out_dir: str, clock: Clock, actor: str):
+    out = out_dir.rstrip("/")
+    spark = inv.sparkSession
+
+    def handle(batch: DataFrame, step: int, complete: bool = False) -> None:
+        ready = sq.next_in_order(batch, "request_seq", f"{out}/order", step, complete=complete)
+        if ready is None:
+            return
+        before = sn.snapshot_before(spark, f"{out}/inventory", step, inv)
+        earlier_log = _id_floor(spark, f"{out}/transfer_ids", "transfer_id", "TRAN-", step)
+        earlier_audit = _id_floor(spark, f"{out}/audit_ids", "audit_id", "AUD-", step)
+        result = tr.apply_transfers(ready, before, clock(), actor, earlier_log, earlier_audit)
+        sn.write_batch_output(result["results"], f"{out}/results", step)
+        sn.write_batch_output(result["transfers"], f"{out}/transfers", step)
+        sn.write_batch_output(result["audit"], f"{out}/audit", step)
+        _mark_written(spark, f"{out}/transfers", "transfer_id", "TRAN-", f"{out}/transfer_ids", step)
+        _mark_written(spark, f"{out}/audit", "audit_id", "AUD-", f"{out}/audit_ids", step)
+        sn.write_version(result["inventory"], f"{out}/inventory", step)
+
+    return handle
+
+
 def start_transfers(request_stream: DataFrame, inv: DataFrame, out_dir: str, checkpoint: str,
                     clock: Clock = datetime.now, actor: str = "stockflow",
                     available_now: bool = True) -> StreamingQuery:
-    """Apply arriving requests in request_seq order against the inventory the previous batch left.
+    """Apply requests in request_seq order, whatever order they arrive in, each against the inventory left before it.
 
     Writes ``results``, ``transfers`` and ``audit`` per batch and an ``inventory`` snapshot per batch.
     """
-    out = out_dir.rstrip("/")
-    spark = inv.sparkSession
+    handle = _transfer_step(inv, out_dir, clock, actor)
+    return _start(request_stream, lambda batch, i: handle(batch, sq.stream_step(i)), checkpoint, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        before = sn.snapshot_before(spark, f"{out}/inventory", batch_id, inv)
-        earlier_log = _id_floor(spark, f"{out}/transfer_ids", "transfer_id", "TRAN-", batch_id)
-        earlier_audit = _id_floor(spark, f"{out}/audit_ids", "audit_id", "AUD-", batch_id)
-        result = tr.apply_transfers(batch, before, clock(), actor, earlier_log, earlier_audit)
-        sn.write_batch_output(result["results"], f"{out}/results", batch_id)
-        sn.write_batch_output(result["transfers"], f"{out}/transfers", batch_id)
-        sn.write_batch_output(result["audit"], f"{out}/audit", batch_id)
-        _mark_written(spark, f"{out}/transfers", "transfer_id", "TRAN-", f"{out}/transfer_ids", batch_id)
-        _mark_written(spark, f"{out}/audit", "audit_id", "AUD-", f"{out}/audit_ids", batch_id)
-        sn.write_version(result["inventory"], f"{out}/inventory", batch_id)
 
-    return _start(request_stream, handle, checkpoint, available_now)
+def close_transfers(inv: DataFrame, out_dir: str, clock: Clock = datetime.now, actor: str = "stockflow") -> None:
+    """Apply the requests that still wait behind a missing number, once no more requests will come."""
+    _close(_transfer_step(inv, out_dir, clock, actor), inv.sparkSession, out_dir, TRANSFER_REQUESTS)
+
+
+def _close(handle, spark: SparkSession, out_dir: str, schema) -> None:
+    step = sq.closing_step(spark, f"{out_dir.rstrip('/')}/order")
+    if step is not None:
+        handle(spark.createDataFrame([], schema), step, complete=True)
 
 
 def _mark_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
@@ -154,22 +179,44 @@ def transfer_results(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- ordered keyed changes ----
 
-def start_changes(change_stream: DataFrame, inv: DataFrame, out_dir: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Apply arriving keyed changes in change_seq order; append audit rows and write a table snapshot per batch."""
+def _change_step(inv: DataFrame, out_dir: str):
     out = out_dir.rstrip("/")
     spark = inv.sparkSession
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        before = sn.snapshot_before(spark, f"{out}/inventory", batch_id, inv)
-        earlier_audit = _id_floor(spark, f"{out}/audit_ids", "audit_id", "AUD-", batch_id)
-        result = ch.apply_changes(before, batch, earlier_audit)
-        sn.write_batch_output(result["audit"], f"{out}/audit", batch_id)
-        _mark_written(spark, f"{out}/audit", "audit_id", "AUD-", f"{out}/audit_ids", batch_id)
-        sn.write_batch_output(result["rejected"], f"{out}/rejected", batch_id)
-        sn.write_version(result["inventory"], f"{out}/inventory", batch_id)
-
-    return _start(change_stream, handle, checkpoint, available_now)
+    def handle(batch: DataFrame, step: int, complete: bool = False) -> None:
+        ready = sq.next_in_order(batch, "change_seq", f"{out}/order", step, complete=complete)
+        if ready is None:
+            return
+        before = sn.snapshot_before(spark, f"{out}/inventory", step, inv)
+        earlier_audit = _id_floor(spark, f"{out}/audit_ids", "audit_id", "AUD-", step)
+        result = ch.apply_changes(before, ready, earlier_audit)
+        sn.write_batch_output(result["audit"], f"{out}/audit", step)
+        _mark_written(spark, f"{out}/audit", "audit_id", "AUD-", f"{out}/audit_ids", step)
+        sn.write_batch_output(result["rejected"], f"{out}/rejected", step)
+        sn.write_batch_output(ch.low_stock_alerts(result["outcomes"]), f"{out}/alerts", step)
+        sn.write_version(result["inventory"], f"{out}/inventory", step)
+
+    return handle
+
+
+def start_changes(change_stream: DataFrame, inv: DataFrame, out_dir: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Apply keyed changes in change_seq order, whatever order they arrive in.
+
+    Each batch appends ``audit``, ``rejected`` and low-stock ``alerts`` rows and writes an ``inventory`` snapshot.
+    """
+    handle = _change_step(inv, out_dir)
+    return _start(change_stream, lambda batch, i: handle(batch, sq.stream_step(i)), checkpoint, available_now)
+
+
+def close_changes(inv: DataFrame, out_dir: str) -> None:
+    """Apply the changes that still wait behind a missing number, once no more changes will come."""
+    _close(_change_step(inv, out_dir), inv.sparkSession, out_dir, INVENTORY_CHANGES)
+
+
+def low_stock_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return sn.read_batch_outputs(spark, f"{out_dir.rstrip('/')}/alerts",
+                                 spark.createDataFrame([], LOW_STOCK_SCHEMA).schema)
 
 
 def change_audit(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def version_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/v={batch_id:0{VERSION_WIDTH}d}"
 
 
-def _newest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+def newest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """The last batch (before a given one) with a complete version under ``root``.
 
     One folder listing; versions are tried from the newest down, so normally only one is looked into.
@@ -45,7 +45,7 @@ def _newest_version(spark: SparkSession, root: str, before: int | None = None) -
 
 def snapshot_before(spark: SparkSession, root: str, batch_id: int | None, initial: DataFrame) -> DataFrame:
     """The table as the newest committed batch before ``batch_id`` left it, else ``initial``."""
-    version = _newest_version(spark, root, batch_id)
+    version = newest_version(spark, root, batch_id)
     return initial if version is None else spark.read.schema(initial.schema).parquet(version_path(root, version))
 
 

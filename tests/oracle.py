@@ -11,7 +11,7 @@ import duckdb
 TABLES = [
     "locations", "suppliers", "products", "inventory_master", "inventory_transactions", "purchase_orders",
     "po_line_items", "supplier_performance", "delivery_feed", "product_feed", "transfer_requests",
-    "inventory_changes", "delivery_file_lines",
+    "inventory_changes", "delivery_file_lines", "audit_trail", "job_log", "etl_run_log",
 ]
 
 

@@ -1,37 +1,31 @@
-"""Load history and the combined log listing, checked against plain Python over the same rows."""
+"""Load history and the combined log listing over the stored logs."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from stockflow.operators import logs as lg
+import pytest
+
 from stockflow.plans import logs
+from stockflow.sources import read_table
+from tests.oracle import assert_same
 
 
-def test_latest_run_per_package_and_message(spark, data_root):
-    base = f"{data_root}/odd"
-    runs = logs.load_runs(spark, base).collect()
-    newest = {}
-    for r in runs:
-        key = (r["package_name"], r["message"])
-        rank = (r["start_ts"] or datetime.min, r["run_id"])
-        if key not in newest or rank > newest[key][0]:
-            newest[key] = (rank, r["run_id"])
-    got = {(r["package_name"], r["message"]): r["run_id"] for r in logs.latest_load_runs(spark, base).collect()}
-    assert got == {k: v[1] for k, v in newest.items()}
-    assert sorted(r["run_id"] for r in runs) == list(range(1, len(runs) + 1))
-    assert all(r["rows_read"] == r["rows_good"] + r["rows_rejected"] for r in runs)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latest_run_per_package_and_message(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert_same(logs.latest_load_runs(spark, base), base, logs.LATEST_LOAD_RUNS_SQL)
 
 
 def test_history_is_newest_first_and_filtered(spark, data_root):
     base = f"{data_root}/odd"
-    entries = logs.log_entries(spark, base)
-    everything = lg.log_history(entries).collect()
-    assert len(everything) == sum(e.count() for e in entries)
-    stamps = [r["entry_ts"] for r in everything if r["entry_ts"] is not None]
+    everything = logs.log_history(spark, base).collect()
+    assert len(everything) == sum(read_table(spark, base, t).count() for t in ("audit_trail", "job_log"))
+    stamps = [r["entry_ts"] for r in everything]
     assert stamps == sorted(stamps, reverse=True)
-    chosen = lg.log_history(entries, logs=["audit", "transfer"], since=datetime(2025, 6, 1),
-                            until=datetime(2026, 1, 2), where="entered_by = 'stockflow'").collect()
-    expected = [r for r in everything if r["log_name"] in ("audit", "transfer") and r["entry_ts"] is not None
-                and datetime(2025, 6, 1) <= r["entry_ts"] < datetime(2026, 1, 2) and r["entered_by"] == "stockflow"]
-    assert sorted(map(tuple, chosen)) == sorted(map(tuple, expected))
+    since, until = datetime(2025, 3, 1), datetime(2025, 9, 1)
+    chosen = logs.log_history(spark, base, logs=["audit_trail", "stock_transfers"], since=since, until=until,
+                              where="entered_by IS NOT NULL").collect()
+    expected = [r for r in everything if r["log_name"] in ("audit_trail", "stock_transfers")
+                and since <= r["entry_ts"] < until and r["entered_by"] is not None]
+    assert chosen and chosen == expected

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from stockflow.operators import changes as ch
 from stockflow.plans import ingestion as ig
 from stockflow.plans import stock_movements as sm
 from stockflow.sources import read_table
@@ -121,7 +122,7 @@ def test_delivery_stream_matches_one_load_whatever_the_file_order(spark, data_ro
     runs = loads.run_log(spark, out).collect()
     assert len(runs) == 4 and sum(r["rows_read"] for r in runs) == ig.classify_delivery_rows(spark, base).count()
     errors = spark.read.parquet(f"{out}/etl_error_log").collect()
-    assert {r["batch_id"] for r in errors} <= {r["batch_id"] for r in runs}
+    assert {r["batch_id"] for r in errors} <= {f"SD_{r['start_ts']:%Y%m%d%H%M%S}_{r['run_id']}" for r in runs}
     assert all(str(r["batch_id"]).startswith("SD_") for r in errors) and errors
     assert sorted(r["err_id"] for r in errors) == list(range(1, len(errors) + 1))
 
@@ -145,3 +146,58 @@ def test_a_replayed_batch_changes_nothing(spark, data_root, scratch):
     log_after = sorted(spark.read.parquet(f"{out}/transfers").collect(), key=_key)
     assert [r["transfer_id"] for r in log_after] == [r["transfer_id"] for r in log_before]
     assert len(log_after) == len(log_before)
+
+
+def _shuffled_parts(base: str, name: str, column: str):
+    """The table cut in stored order and landed last part first, so most rows arrive ahead of their turn."""
+    t = pq.read_table(f"{base}/{name}.parquet")
+    t = t.take(pc.sort_indices(t, sort_keys=[("product_id", "ascending"), (column, "descending")]))
+    step = -(-t.num_rows // 3)
+    return [t.slice(i * step, step) for i in (2, 0, 1)]
+
+
+def test_transfers_that_arrive_out_of_order_end_as_in_order(spark, data_root, scratch):
+    base = f"{data_root}/odd"
+    inv = read_table(spark, base, "inventory_master")
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    for i, part in enumerate(_shuffled_parts(base, "transfer_requests", "request_seq")):
+        _drop(part, src, f"part-{i}.parquet")
+        _run(loads.start_transfers(_stream(spark, src, "transfer_requests"), inv, out, ckpt))
+    got = sorted(loads.transfer_results(spark, out).collect(), key=_key)
+    assert got == sorted(sm.apply_stock_transfers(spark, base).collect(), key=_key)
+
+
+def test_changes_out_of_order_and_behind_a_gap(spark, data_root, scratch):
+    base = f"{data_root}/odd"
+    inv = read_table(spark, base, "inventory_master")
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    for i, part in enumerate(_shuffled_parts(base, "inventory_changes", "change_seq")):
+        _drop(part.filter(pc.not_equal(part.column("change_seq"), 400)), src, f"part-{i}.parquet")
+    _run(loads.start_changes(_stream(spark, src, "inventory_changes"), inv, out, ckpt))
+    assert loads.change_audit(spark, out).agg(F.max("change_seq")).first()[0] < 400
+    for _ in range(2):  # closing twice changes nothing
+        loads.close_changes(inv, out)
+    changes = read_table(spark, base, "inventory_changes").filter("change_seq <> 400")
+    whole = ch.apply_changes(inv, changes)
+    audit = loads.change_audit(spark, out).drop("audit_id").collect()
+    assert sorted(audit, key=_key) == sorted(whole["audit"].drop("audit_id").collect(), key=_key)
+    alerts = sorted(tuple(r) for r in loads.low_stock_alerts(spark, out).select("change_seq", "inventory_id").collect())
+    assert alerts == _replayed_alerts(inv, whole["audit"], changes)
+
+
+def _replayed_alerts(inv, audit, changes):
+    """Alerts found by walking through the applied changes one by one."""
+    levels = {r["inventory_id"]: (r["current_stock"], r["reorder_level"]) for r in inv.collect()}
+    applied = {r["change_seq"] for r in audit.collect()}
+
+    def low(pair):
+        return pair is not None and None not in pair and pair[0] <= pair[1]
+
+    found = []
+    for r in sorted(changes.collect(), key=lambda r: r["change_seq"]):
+        if r["change_seq"] in applied:
+            before, after = levels.get(r["inventory_id"]), (r["current_stock"], r["reorder_level"])
+            levels[r["inventory_id"]] = None if r["op"] == "DELETE" else after
+            if r["op"] != "DELETE" and low(after) and not low(before):
+                found.append((r["change_seq"], r["inventory_id"]))
+    return found
