@@ -73,8 +73,14 @@ def fit_languages(docs: DataFrame, per_language: int = 300, clusters: int = 4, s
     centroid accepts texts down to ``slack`` times the cosine of its farthest sample text.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # Only hashes low enough for about twice the sample are ranked, so a language with most of the rows does not
+    # fill one task. The sizes are one row per language, like the model itself.
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))
+    share = (F.xxhash64("doc_id") / F.lit(2.0 ** 63) + 1) / 2
+    low = (usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang")
+           .where(share * F.col("_size") <= 2 * per_language + 50))
     lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("_n", F.row_number().over(lowest))
+    chosen = (low.withColumn("_n", F.row_number().over(lowest))
               .where(F.col("_n") <= per_language).select("doc_id").distinct())
     sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", F.lower("text").alias("text"))
 
