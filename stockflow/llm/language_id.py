@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from stockflow.llm.text_hash import text_blocks
 
 FEATURES = 1 << 12
+#: Texts counted at a time: each takes one number per feature, however short it is.
+BLOCK_ROWS = 128
 NO_LANGUAGE = "und"
 #: Letters keep their byte, everything else separates words.
 _LETTER = np.zeros(256, np.uint32)
@@ -86,7 +88,7 @@ def fit_languages(docs: DataFrame, per_language: int = 300, clusters: int = 4, s
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in text_blocks(batch.column("text")):
+            for first, last, data, offsets in text_blocks(batch.column("text"), block_rows=BLOCK_ROWS):
                 counts = trigram_counts(data, offsets).astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("lang")[first:last], pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "counts"])
@@ -124,7 +126,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel,
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nearest, scores, far = [], [], []
-            for _, _, data, offsets in text_blocks(batch.column("_lower")):
+            for _, _, data, offsets in text_blocks(batch.column("_lower"), block_rows=BLOCK_ROWS):
                 vectors = _unit(np.log1p(trigram_counts(data, offsets)) * model.idf)
                 cosines = vectors @ model.centroids.T
                 best = cosines.argmax(1)

@@ -30,12 +30,17 @@ def utf8_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[start:end], offsets - start
 
 
-def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, row after the last, bytes, offsets) of blocks of whole documents; a longer text is alone."""
+def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES,
+                block_rows: int | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, row after the last, bytes, offsets) of blocks of whole documents; a longer text is alone.
+
+    ``block_rows`` bounds the rows of a block too, for callers whose memory grows with rows, however short.
+    """
     data, offsets = utf8_column(column)
     row, rows = 0, len(offsets) - 1
     while row < rows:
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1)
+        stop = min(stop, row + (block_rows or rows))
         yield row, stop, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row]
         row = stop
 
