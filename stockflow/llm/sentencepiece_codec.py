@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from sentencepiece import sentencepiece_model_pb2
 
 from stockflow.llm.text_hash import text_blocks
-from stockflow.llm.word_ids import WordIds, gather_runs, list_column
+from stockflow.llm.word_ids import BLOCK_BYTES, WordIds, gather_runs, list_column
 
 MARK = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
@@ -165,7 +165,7 @@ def encode_texts(docs: DataFrame, model: bytes, column: str = "piece_ids") -> Da
         words = _encoder(model)
         for batch in batches:
             texts = batch.column("text")
-            for first, last, _, _ in text_blocks(texts):
+            for first, last, _, _ in text_blocks(texts, BLOCK_BYTES):
                 part = batch.slice(first, last - first)
                 ids, counts = words.texts([marked_words(t or "") for t in part.column("text").to_pylist()])
                 found = list_column(ids, counts, part.column("text").is_null())

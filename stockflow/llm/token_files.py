@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from stockflow.llm.common import stored
 from stockflow.llm.text_hash import text_blocks
-from stockflow.llm.word_ids import WordIds
+from stockflow.llm.word_ids import BLOCK_BYTES, WordIds
 from stockflow.session import scratch_folder
 
 MAGIC = b"WMX1"
@@ -202,7 +202,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
 
         schema = pa.schema([("path", pa.string()), ("first_doc", pa.int64()), ("docs", pa.int64()), ("n_tokens", pa.int64())])
         for batch in batches:
-            for first, last, _, _ in text_blocks(batch.column("text")):
+            for first, last, _, _ in text_blocks(batch.column("text"), BLOCK_BYTES):
                 part = batch.slice(first, last - first)
                 ids, counts = encoder.texts([t or "" for t in part.column("text").to_pylist()])
                 ids = np.insert(ids, np.cumsum(counts), end_id)

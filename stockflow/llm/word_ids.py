@@ -8,6 +8,8 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
+#: Bytes of text to encode at a time: the more, the fewer words are looked up twice.
+BLOCK_BYTES = 2 << 20
 KEPT_WORDS = 3 << 19
 KEPT_IDS = 1 << 23
 
