@@ -5,6 +5,9 @@ lowest-hashed short string in it. Per batch of such groups the texts are joined
 interval of the empty string is then extended backwards, one symbol at a time and breadth-first.
 Each new interval end is a place where neighbouring suffixes part, so common prefixes come out by rising
 length, and the search ends at the window's length: suffixes not parted by then share a whole window.
+
+A group whose texts exceed a batch, as around a short passage in very many different surroundings, is not
+transformed: its windows are dealt out again, each by the digest of the whole window, and counted.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from stockflow.llm.text_hash import text_blocks, utf8_column, window_hashes
 
 ANCHOR = 32
 BATCH_BYTES = 1 << 20
+#: Pieces cut into their windows at a time.
+CUT_ROWS = 256
 _SAME = np.arange(1, 257, dtype=np.uint64)
 
 
@@ -163,8 +168,33 @@ def _pieces(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(cut, "anchor long, piece binary, doc_id long, place int")
 
 
-def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, begin, end) of stretches in which every byte window also starts anywhere else."""
+def _crowded_spans(pieces: DataFrame, width: int) -> DataFrame:
+    """(digest, begin, end) of the windows in ``pieces`` (piece, n; stored) that occur more than once in all of them."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, CUT_ROWS):
+                part = batch.slice(first, CUT_ROWS)
+                texts = part.column("piece").to_pylist()
+                counts = np.array([len(t) - width + 1 for t in texts])
+                row = np.repeat(np.arange(len(texts)), counts)
+                begin = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                windows = [hashlib.md5(t[i:i + width]).digest() for t, n in zip(texts, counts.tolist(), strict=True) for i in range(n)]
+                digests = pa.array([hashlib.md5(t).digest() for t in texts], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(windows, pa.binary()), digests.take(pa.array(row)), pa.array(begin.astype(np.int32)),
+                     part.column("n").take(pa.array(row))], ["window", "digest", "begin", "n"])
+
+    windows = pieces.mapInArrow(cut, "window binary, digest binary, begin int, n long")
+    again = stored(windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window"))
+    return (windows.join(broadcast_if_small(again, 48), "window", "left_semi")
+            .select("digest", "begin", (F.col("begin") + width).alias("end")))
+
+
+def repeated_spans(docs: DataFrame, width: int, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """(doc_id, begin, end) of stretches in which every byte window also starts anywhere else.
+
+    No transform takes more than ``batch_bytes`` and one piece.
+    """
     pieces = _pieces(with_repeated_anchors(docs, partial(_anchors, width=width)), width)
     # Copies of a piece travel once, with their number.
     distinct = pieces.groupBy("anchor", "piece").agg(F.count(F.lit(1)).alias("n"))
@@ -172,46 +202,63 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts: list[bytes] = []
         counts: list[int] = []
-        size, anchor = 0, None
+        # ``begun`` is where the texts of the anchor at hand begin, and ``own_size`` their bytes.
+        size, anchor, begun, own_size, crowded = 0, None, 0, 0, False
 
-        def found() -> pa.RecordBatch:
+        def found(texts: list[bytes], counts: list[int]) -> pa.RecordBatch:
             rows = []
             for text, starts in zip(texts, repeated_windows(texts, np.array(counts), width), strict=True):
                 if len(starts):
                     gap = np.flatnonzero(np.diff(starts) > 1)
-                    rows += [(hashlib.md5(text).digest(), a, b + width) for a, b in zip(
+                    rows += [(hashlib.md5(text).digest(), a, b + width, None, None) for a, b in zip(
                         starts[np.append(0, gap + 1)].tolist(), starts[np.append(gap, len(starts) - 1)].tolist(), strict=True)]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.binary(), pa.int32(), pa.int32()))],
-                ["digest", "begin", "end"])
+            return as_batch(rows)
+
+        def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
 
+        schema = pa.schema([("digest", pa.binary()), ("begin", pa.int32()), ("end", pa.int32()), ("piece", pa.binary()), ("n", pa.int64())])
         for batch in batches:
+            passed = []
             for own, text, n in zip(*(batch.column(c).to_pylist() for c in ("anchor", "piece", "n")), strict=True):
-                if own != anchor and size >= BATCH_BYTES:
-                    yield found()
-                    texts, counts, size = [], [], 0
-                anchor = own
+                if own != anchor:
+                    anchor, begun, own_size, crowded = own, len(texts), 0, False
+                if crowded:
+                    passed.append((None, None, None, text, n))
+                    continue
                 texts.append(text)
                 counts.append(n)
                 size += len(text)
+                own_size += len(text)
+                if size > batch_bytes and begun:
+                    yield found(texts[:begun], counts[:begun])
+                    texts, counts, size, begun = texts[begun:], counts[begun:], own_size, 0
+                if own_size > batch_bytes:
+                    passed += [(None, None, None, t, c) for t, c in zip(texts, counts, strict=True)]
+                    texts, counts, size, crowded = [], [], 0, True
+            if passed:
+                yield as_batch(passed)
         if texts:
-            yield found()
+            yield found(texts, counts)
 
-    spans = stored(distinct.repartition("anchor").sortWithinPartitions("anchor")
-                   .mapInArrow(search, "digest binary, begin int, end int"))
+    searched = stored(distinct.repartition("anchor").sortWithinPartitions("anchor")
+                      .mapInArrow(search, "digest binary, begin int, end int, piece binary, n long"))
+    spans, crowded = searched.where("piece is null").select("digest", "begin", "end"), searched.where("piece is not null")
+    if not crowded.isEmpty():
+        spans = stored(spans.unionByName(_crowded_spans(crowded.select("piece", "n"), width)))
     return (pieces.select(F.unhex(F.md5("piece")).alias("digest"), "doc_id", "place")
             .join(broadcast_if_small(spans, 48), "digest")
             .select("doc_id", (F.col("begin") + F.col("place")).alias("begin"), (F.col("end") + F.col("place")).alias("end")))
 
 
-def remove_repeated_strings(docs: DataFrame, width: int = 200) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, width: int = 200, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """doc_id, kept (the bytes that stay), n_bytes, n_removed and n_spans (runs removed) of every document.
 
     A byte goes if a string of ``width`` bytes around it also starts anywhere else, in the same
     document or another; strings are judged on the texts as given. A null text is empty. Rows without a
     doc_id neither lose bytes nor cause it; rows that repeat a doc_id count as copies.
     """
-    runs = stored(as_runs(repeated_spans(docs.where(F.col("doc_id").isNotNull()), width)))
+    runs = stored(as_runs(repeated_spans(docs.where(F.col("doc_id").isNotNull()), width, batch_bytes)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from tests.llm import corpora
 
@@ -34,6 +36,26 @@ def test_strings_that_occur_twice_go(spark, width):
         corpora.without_repeated_strings(DOCS, width)
 
 
+def test_a_passage_in_many_surroundings_fills_no_transform(spark, monkeypatch):
+    """The texts are made up: all hold one passage, some with the same surroundings."""
+    pick = random.Random(11)
+    passage = "".join(pick.choices("abcdefgh", k=60))
+    docs = {i: "".join(pick.choices("ijklmnop", k=90)) + passage + "".join(pick.choices("qrstuvwx", k=90)) for i in range(400)}
+    docs |= {400 + i: docs[i][40:200] + "".join(pick.choices("yz", k=30)) for i in range(0, 100, 3)}
+    docs |= {600 + i: docs[i] for i in range(5)}
+    sizes, whole = spark.sparkContext.accumulator(0), suffix_dedup.repeated_windows
+
+    def measured(texts, counts, width):
+        sizes.add(int(sum(map(len, texts)) > 4096 + 2 * width))
+        return whole(texts, counts, width)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_windows", measured)
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    found = suffix_dedup.remove_repeated_strings(table, 80, batch_bytes=4096).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == corpora.without_repeated_strings(docs, 80)
+    assert sizes.value == 0
+
+
 def test_benchmark_windows_are_found(spark):
     long = DOCS[max(DOCS, key=lambda k: len(DOCS[k] or ""))].split(" ")
     items = [(1, " ".join(long[500:530])), (1, " ".join(long[500:530])), (2, " ".join(long[505:512]).upper()), (3, None),
