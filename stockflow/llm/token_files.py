@@ -153,7 +153,7 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._words = WordIds(self._encode)
 
     def _encode(self, words: list[str]) -> list[list[int]]:
@@ -162,9 +162,9 @@ class TextEncoder:
     def texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return self._words.texts([self._cut(t) for t in texts])
 
-    @staticmethod
-    def _cut(text: str) -> list[str]:
-        words = space_words(text)
+    def _cut(self, text: str) -> list[str]:
+        # White space before an added token is grouped as at the end of a text, so such texts stay whole.
+        words = None if any(t in text for t in self._added) else space_words(text)
         if words is None:
             return [text] if text else []
         return [words[0], *(w if w[0] == "\n" else " " + w for w in words[1:])]

@@ -16,6 +16,9 @@ from tokenizers import Tokenizer
 from stockflow.llm import host_reputation, language_id, sentencepiece_codec, sharding, token_files, topk
 
 DOCS = corpora.texts() | {900: "  led by spaces, 3 tabs\t\t\tand\r\n\r\nlines  ", 901: "漢字 🙂   naïve don't", 902: " x", 903: "a\n\n\nb c\n"}
+#: Made-up texts that hold the tokenizer's own end mark.
+MARKED = {910: "a <|endoftext|> b", 911: "a<|endoftext|>\n<|endoftext|><|endoftext|>b c", 912: "<|endoftext|>", 913: "x  <|endoftext|>  y <|endoftext|",
+          914: "x\ty\n\n<|endoftext|>"}
 
 
 @pytest.fixture(scope="module")
@@ -36,17 +39,18 @@ def test_pieces_equal_the_library_and_come_back(spark, tokenizers):
 
 def test_token_files_hold_the_tokenizers_ids(spark, tokenizers, scratch):
     path = f"{tokenizers}/byte_bpe_50k.json"
+    docs = DOCS | MARKED
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files from a small table
     try:
         with open(path) as source:
-            files = token_files.write_token_files(corpora.table(spark, DOCS).where("doc_id is not null"),
+            files = token_files.write_token_files(corpora.table(spark, docs).where("doc_id is not null"),
                                                   f"file:{scratch}/ids", source.read(), end_id=2)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert files.count() > 1
     expected, start, plain = {}, 0, Tokenizer.from_file(path)
-    for k in sorted(DOCS):
-        ids = [*plain.encode(DOCS[k] or "", add_special_tokens=False).ids, 2]
+    for k in sorted(docs):
+        ids = [*plain.encode(docs[k] or "", add_special_tokens=False).ids, 2]
         expected[k] = (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     found = token_files.read_token_files(files, f"file:{scratch}/ids").collect()
