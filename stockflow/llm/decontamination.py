@@ -24,6 +24,12 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0))
 
 
+def _any_case(text: Column) -> Column:
+    """Lower-cased alike for a word alone and inside a text: a Greek capital sigma has two lower-case letters,
+    chosen by what stands around it."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _shingles(words: Column, size: int) -> Column:
     """Hashes of all runs of ``size`` words, compared without regard to case."""
     starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - (size - 1)))
@@ -50,9 +56,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = stored(benchmark_windows(benchmark).withColumn("window_id", F.monotonically_increasing_id()))
     sizes = sorted(r["shingle"] for r in windows.select("shingle").distinct().collect())  # 1 to 5
 
-    lowered = F.transform("window", lambda w: F.lower(w))
+    lowered = F.transform("window", _any_case)
     parts, places = None, None
-    loose = named.select("doc_id", F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)).alias("words"))
+    loose = named.select("doc_id", F.regexp_extract_all(_any_case(F.col("text")), F.lit(WORD), F.lit(0)).alias("words"))
     for size in sizes or [SHINGLE]:
         own = windows.where(F.col("shingle") == size).select(
             "window_id", "shingle", F.posexplode(_shingles(lowered, size)).alias("offset", "hash"))

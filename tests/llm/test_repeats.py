@@ -69,6 +69,16 @@ def test_benchmark_windows_are_found(spark):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_windows_with_greek_capitals_are_found(spark):
+    """Made-up texts; a capital sigma is lower-cased by its surroundings."""
+    item = "Ο.Τ.Σ. και Ο'Σ'Α ΛΟΓΟΣ.ΕΝΑΣ δύο τρεις"
+    docs = {1: "πριν " + item + " μετά", 2: item.replace("Σ", "σ"), 3: "Ο.Τ.Σ. και άλλα"}
+    found = decontamination.find_contamination(
+        spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+        spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_hit, set(r.item_ids)) for r in found} == corpora.contamination(docs, [(1, item)]) == {1: (11, {1})}
+
+
 def test_near_duplicates_form_groups(spark):
     docs = corpora.table(spark, DOCS)
     expected = corpora.near_groups(DOCS)
