@@ -2,7 +2,8 @@
 
 Each language is described by a few centroids, found by clustering its sample, so that shouting,
 tables or noisy text need not share one mean with plain prose. A text goes to the language of the
-centroid with the highest cosine; texts far from every centroid are rejected.
+centroid with the highest cosine; texts farther from every centroid than texts of the
+learned languages with as many trigrams are rejected.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ class LanguageModel:
     languages: list[str]
     #: One line per centroid, of length 1.
     centroids: np.ndarray
-    #: Index of each centroid's language, and the least cosine at which it accepts a text.
+    #: Index of each centroid's language.
     language_of: np.ndarray
+    #: Least cosine at which a text is accepted, by the bit length of its number of different trigrams.
     accepts: np.ndarray
     idf: np.ndarray
 
@@ -68,11 +70,52 @@ def _cluster(x: np.ndarray, clusters: int, steps: int = 10) -> tuple[np.ndarray,
     return centres, (x @ centres.T).argmax(1)
 
 
-def fit_languages(docs: DataFrame, per_language: int = 300, clusters: int = 4, slack: float = 0.15) -> LanguageModel:
+def _describe(x: np.ndarray, names: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """(centroids, index of each one's language) of the lines of ``x``."""
+    centroids, language_of = [], []
+    for i, language in enumerate(np.unique(names)):
+        own = x[names == language]
+        centres, nearest = _cluster(own, clusters)
+        used = np.unique(nearest)
+        centroids.append(centres[used])
+        language_of += [i] * len(used)
+    return np.vstack(centroids), np.array(language_of)
+
+
+def _least_cosines(sizes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """For each bit length of a size, the least cosine of texts at least that long.
+
+    Below the shortest text it falls with the square root of the size, as cosines of short texts do.
+    """
+    longest = FEATURES.bit_length()
+    least = np.full(longest + 1, np.inf)
+    np.minimum.at(least, [int(n).bit_length() for n in sizes], cosines)
+    known = np.flatnonzero(np.isfinite(least))
+    least[known[-1]:] = least[known[-1]]
+    least = np.minimum.accumulate(least[::-1])[::-1]
+    least[:known[0]] *= 0.5 ** (np.arange(known[0], 0, -1) / 2)
+    return least
+
+
+def learn(names: np.ndarray, counts: np.ndarray, clusters: int, slack: float) -> LanguageModel:
+    """The model of texts with the given languages and trigram counts."""
+    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
+    x, half = _unit(np.log1p(counts) * idf), np.arange(len(counts)) % 2 == 0
+    cosines = np.zeros(len(x))
+    for held_out in (half, ~half):
+        if held_out.any():
+            learned = held_out if held_out.all() else ~held_out
+            cosines[held_out] = (x[held_out] @ _describe(x[learned], names[learned], clusters)[0].T).max(1)
+    centroids, language_of = _describe(x, names, clusters)
+    return LanguageModel(np.unique(names).tolist(), centroids, language_of, slack * _least_cosines((counts > 0).sum(1), cosines), idf)
+
+
+def fit_languages(docs: DataFrame, per_language: int = 300, clusters: int = 4, slack: float = 0.8) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``per_language`` documents of each language.
 
-    The sample takes the lowest hashes of doc_id. Rows with a null text or lang are ignored. Each
-    centroid accepts texts down to ``slack`` times the cosine of its farthest sample text.
+    The sample takes the lowest hashes of doc_id. Rows with a null text or lang are ignored. Texts
+    are accepted down to ``slack`` times the least cosine that sample texts of their length or longer have to
+    centroids learned without them.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     # Only hashes low enough for about twice the sample are ranked, so a language with most of the rows does not
@@ -96,19 +139,7 @@ def fit_languages(docs: DataFrame, per_language: int = 300, clusters: int = 4, s
     rows = sorted((r["lang"], bytes(r["counts"])) for r in sample.mapInArrow(count, "lang string, counts binary").collect())
     if not rows:
         return LanguageModel([], np.zeros((0, FEATURES)), np.zeros(0, int), np.zeros(0), np.ones(FEATURES))
-    counts = np.stack([np.frombuffer(c, np.float32) for _, c in rows])
-    idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))) + 1
-    vectors, names = _unit(np.log1p(counts) * idf), np.array([lang for lang, _ in rows])
-    languages, centroids, language_of, accepts = sorted(set(names.tolist())), [], [], []
-    for i, language in enumerate(languages):
-        x = vectors[names == language]
-        centres, own = _cluster(x, clusters)
-        for j, centre in enumerate(centres):
-            if (own == j).any():
-                centroids.append(centre)
-                language_of.append(i)
-                accepts.append(slack * float((x[own == j] @ centre).min()))
-    return LanguageModel(languages, np.stack(centroids), np.array(language_of), np.array(accepts), idf)
+    return learn(np.array([lang for lang, _ in rows]), np.stack([np.frombuffer(c, np.float32) for _, c in rows]), clusters, slack)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel,
@@ -127,13 +158,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel,
         for batch in batches:
             nearest, scores, far = [], [], []
             for _, _, data, offsets in text_blocks(batch.column("_lower"), block_rows=BLOCK_ROWS):
-                vectors = _unit(np.log1p(trigram_counts(data, offsets)) * model.idf)
+                counts = trigram_counts(data, offsets)
+                vectors = _unit(np.log1p(counts) * model.idf)
                 cosines = vectors @ model.centroids.T
                 best = cosines.argmax(1)
                 score = cosines[np.arange(len(best)), best]
                 nearest.append(model.language_of[best])
                 scores.append(np.clip(score, 0, 1))
-                far.append(score < model.accepts[best])
+                far.append(score < model.accepts[np.frexp(np.count_nonzero(counts, 1))[1]])
             if nearest:
                 found = pa.array(model.languages, pa.string()).take(pa.array(np.concatenate(nearest)))
                 yield pa.RecordBatch.from_arrays(

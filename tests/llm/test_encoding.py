@@ -118,6 +118,19 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(odd, nothing).collect()} == {"und"}
 
 
+def test_texts_in_a_language_without_labels_are_rejected(spark):
+    """Made-up languages that share some of their syllables."""
+    pick = random.Random(6)
+    parts = {"aa": ["tho", "ing", "wh", "er", "and"], "bb": ["sch", "ung", "ein", "er", "keit"], "cc": ["ción", "ll", "que", "er", "os"]}
+    rows = [(i, " ".join("".join(pick.choices(parts[lang], k=3)) for _ in range(pick.choice([5, 40, 200]))), lang)
+            for i, lang in enumerate(list(parts) * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for unknown in parts:
+        model = language_id.fit_languages(docs.where(F.col("lang") != unknown).where("doc_id < 120"))
+        left = language_id.drop_unidentified(docs.where("doc_id >= 120"), model).groupBy("lang").count().collect()
+        assert {r.lang: r["count"] for r in left} == {lang: 20 for lang in parts if lang != unknown}
+
+
 def test_urls_follow_rules_then_reputation(spark):
     """Hosts and labels are made up for the test."""
     urls = ["http://good.example.org/a", "https://BAD.example.org/x?y", "http://new.example.org", None, "no scheme/bad",
