@@ -17,6 +17,16 @@ from pyspark.sql import functions as F
 from stockflow.llm.common import ascii_lower, broadcast_if_small, stored
 
 
+#: Suffixes of two labels under which anyone can register a domain; the common ones, not all.
+LONG_SUFFIXES = [
+    f"{kind}.{country}" for country, kinds in {
+        "uk": "co org me ltd plc net ac gov", "au": "com net org edu gov id", "nz": "co net org ac govt", "za": "co org net ac gov",
+        "jp": "co ne or ac go", "kr": "co or ne ac go", "in": "co net org ac gov", "il": "co org ac", "br": "com net org gov",
+        "ar": "com net org gob", "mx": "com org gob", "co": "com net org", "tr": "com net org gov", "cn": "com net org gov edu",
+        "tw": "com net org", "hk": "com net org", "sg": "com net org", "my": "com net org", "id": "co or ac go", "th": "co or ac go",
+    }.items() for kind in kinds.split()]
+
+
 @dataclass(frozen=True)
 class Rule:
     """``target`` is a host and a path prefix, as ``example.com/en/``; it holds for subdomains too."""
@@ -47,8 +57,10 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column
 
 
 def _levels(host: Column) -> dict[str, Column]:
-    """Keys from the widest level to the host. The registered domain is taken as the last two labels."""
-    return {"suffix": F.substring_index(host, ".", -1), "domain": F.substring_index(host, ".", -2), "host": host}
+    """Keys from the widest level to the host. The registered domain has one label more than the suffix."""
+    last, two, three = (F.substring_index(host, ".", -n) for n in (1, 2, 3))
+    long = two.isin(LONG_SUFFIXES)
+    return {"suffix": F.when(long, two).otherwise(last), "domain": F.when(long, three).otherwise(two), "host": host}
 
 
 def host_reputations(outcomes: DataFrame) -> DataFrame:

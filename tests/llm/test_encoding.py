@@ -145,3 +145,11 @@ def test_urls_follow_rules_then_reputation(spark):
     ruled = {r.page_id: (r.rule, r.verdict) for r in host_reputation.judge_urls(pages, outcomes, rules).collect()}
     assert ruled[1] == ("org/", "allow") and ruled[2] == (None, "allow") and ruled[5] == ("bad.example.org/free", "block")
     assert host_reputation.judge_urls(pages, outcomes.limit(0), []).where("verdict = 'allow'").count() == 7
+
+
+def test_domains_under_long_suffixes_are_judged_apart(spark):
+    """Hosts and labels are made up for the test."""
+    pages = spark.createDataFrame([(1, "http://new.bad.co.uk/"), (2, "http://new.good.co.uk/")], "page_id long, url string")
+    outcomes = spark.createDataFrame([("www.bad.co.uk", 1)] * 60 + [("www.good.co.uk", 0)] * 200, "host string, bad int")
+    found = {r.page_id: r.verdict for r in host_reputation.judge_urls(pages, outcomes, []).collect()}
+    assert found == {1: "block", 2: "allow"}
