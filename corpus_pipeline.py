@@ -33,9 +33,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the SentencePiece ids of their text in piece_ids."""
+    """Documents with the SentencePiece ids of their text in piece_ids, and in same_text whether these give the text back."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as source:
-        return sentencepiece_codec.encode_texts(docs, source.read())
+        model = source.read()
+    decoded = sentencepiece_codec.decode_pieces(sentencepiece_codec.encode_texts(docs, model), model, text="_decoded")
+    return decoded.withColumn("same_text", F.col("_decoded").eqNullSafe(F.col("text"))).drop("_decoded")
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ STAGES = [
     ("near duplicates", drop_near_duplicates),
     ("repeated passages", cut_repeated_passages),
     ("benchmark decontamination", drop_benchmark_leaks),
-    ("SentencePiece encoding", encode_pieces),
+    ("SentencePiece encoding and decoding", encode_pieces),
 ]
 
 

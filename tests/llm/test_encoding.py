@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 
+import corpus_pipeline
 import numpy as np
 import pytest
 import sentencepiece
@@ -37,6 +38,13 @@ def test_pieces_equal_the_library_and_come_back(spark, tokenizers):
         assert found[k] == (None if text is None else library.encode(text), text)
 
 
+def test_the_corpus_says_which_texts_come_back_from_their_pieces(spark):
+    """Made-up texts; the second holds the mark that stands for a space."""
+    docs = spark.createDataFrame([(1, "plain  text "), (2, "a▁b"), (3, None)], "doc_id long, text string")
+    found = corpus_pipeline.encode_pieces(spark, docs, "").collect()
+    assert {r.doc_id: r.same_text for r in found} == {1: True, 2: False, 3: True}
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, tokenizers, scratch):
     path = f"{tokenizers}/byte_bpe_50k.json"
     docs = DOCS | MARKED
