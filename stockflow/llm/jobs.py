@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ from stockflow.llm import (
     suffix_dedup,
     token_files,
     topk,
+    vector_codes,
 )
+from stockflow.llm.common import broadcast_if_small, stored
 from stockflow.sources.tables import table_path
 
 URL_RULES = [
@@ -114,3 +117,13 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is the one to keep."""
     found = near_dedup.near_duplicates(_read(spark, base_dir, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def compressed_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding as 16 code bytes, its error and that of all rows with its label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress_vectors(_read(spark, base_dir, "embeddings"))
+    coded = stored(coded)
+    labels = stored(coded.groupBy(F.col("label").alias("_label")).agg(F.try_sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return (coded.join(broadcast_if_small(labels, 32), F.col("label").eqNullSafe(F.col("_label")), "left")
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
