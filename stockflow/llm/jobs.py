@@ -12,6 +12,7 @@ from stockflow.llm import (
     decontamination,
     host_reputation,
     language_id,
+    mixing,
     near_dedup,
     sentencepiece_codec,
     sharding,
@@ -127,3 +128,19 @@ def compressed_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
     return (coded.join(broadcast_if_small(labels, 32), F.col("label").eqNullSafe(F.col("_label")), "left")
             .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document a mix takes in which sources weigh 1, 2 and 3 in turn, up to three times their size."""
+    sized = mixing.sized_documents(_read(spark, base_dir, "documents"))
+    sizes = mixing.source_sizes(sized)
+    targets = mixing.target_sizes(sizes, {s: i % 3 + 1 for i, s in enumerate(sizes)}, most=3)
+    packed = stored(mixing.packed_documents(sized, sizes))
+    taken = (mixing.mix_sources(packed, sizes, targets, block_words=256)
+             .groupBy("source", "at").agg(F.sum("n_words").alias("taken")))
+    facts = spark.createDataFrame([(s, n, targets[s]) for s, n in sizes.items()], "_source string, source_size long, target double")
+    own = packed.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("_source")))
+    taken = taken.select(F.col("source").alias("_from"), F.col("at").alias("_at"), "taken")
+    same = F.col("source").eqNullSafe(F.col("_from")) & (F.col("at") == F.col("_at")) & (F.col("size") > 0)
+    return own.join(taken, same, "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))

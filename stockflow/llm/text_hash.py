@@ -107,6 +107,16 @@ _LOWER = _SAME.copy()
 _LOWER[65:91] = _SAME[97:123]
 
 
+def count_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Number of words between ASCII white space in each document."""
+    inside = ~_SPACE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    edges = offsets[offsets < len(data)]
+    begins[edges] = inside[edges]
+    return np.diff(np.append(0, np.cumsum(begins))[offsets])
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """Words between ASCII white space; ``lower`` hashes A-Z as a-z. No word crosses two documents."""
     inside = np.zeros(len(data) + 2, bool)
