@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from datetime import datetime
 from decimal import Decimal
@@ -116,6 +117,36 @@ def test_transfers_conserve_stock_per_product(spark, data_root, folder):
     assert totals(before) == totals(after)
 
 
+@pytest.mark.parametrize("scale,most_replayed", [(1, 1500), (10, 200)])
+def test_a_product_with_most_requests_is_settled_in_rounds(spark, monkeypatch, scale, most_replayed):
+    """Requests made up for the test: most are of one product, at all limits, some without a quantity."""
+    pick, made = random.Random(4), datetime(2025, 6, 1)
+    inv = [(f"INV-{p}{i}", p, f"L{i}", None if i == 9 else scale * pick.randint(0, 90), 5,
+            pick.choice([None, scale * 60, scale * 100]), pick.choice([None, 0, scale * 20]), made, None) for p in ("HOT", "P1", "P2") for i in range(10)]
+    inv.append(("INV-Z", "HOT", "L1", 10 ** 6, 5, 10 ** 7, 0, made, None))  # a second row of one position
+    reqs = [(seq, pick.choice(["HOT"] * 8 + ["P1", "P2"]), f"L{pick.randint(0, 10)}", f"L{pick.randint(0, 10)}",
+             None if seq in (700, 1500) else pick.choice([-3, 0, 1, 5, 10, 20, 40]), "amy", made) for seq in range(2000)]
+    names = [f.name for f in INVENTORY_MASTER], [f.name for f in TRANSFER_REQUESTS]
+    expected, final = replay_transfers(*[[dict(zip(n, r, strict=True)) for r in rows] for n, rows in zip(names, (inv, reqs), strict=True)])
+    replayed, whole = spark.sparkContext.accumulator(0), tr._replay
+
+    def counted(batches):
+        for batch in batches:
+            replayed.add(batch.num_rows)
+            yield from whole(iter([batch]))
+
+    monkeypatch.setattr(tr, "_replay", counted)
+    pick.shuffle(reqs)
+    tables = spark.createDataFrame(reqs, TRANSFER_REQUESTS), spark.createDataFrame(inv, INVENTORY_MASTER)
+    got = tr.fold_transfers(*tables, replay_rows=0, partitions=5).collect()
+    assert {r.request_seq: (r.reason, r.from_stock_after, r.to_stock_after) for r in got} == expected
+    assert replayed.value <= most_replayed
+    monkeypatch.undo()
+    stocks = {(r.product_id, r.location_id): r.current_stock for r in tr.apply_transfers(*tables, made)["inventory"].collect()
+              if r.inventory_id != "INV-Z"}
+    assert stocks == {k: v[0] for k, v in final.items()}
+
+
 def test_transfers_stamp_both_positions_and_audit(spark):
     made = datetime(2025, 6, 1)
     inv = spark.createDataFrame([
