@@ -1,25 +1,26 @@
 """Keyed insert, update and delete changes to the inventory table, applied in change order, with audit rows.
 
 Whether a change applies depends on the table as earlier changes left it: the key must be present
-(or absent, for an insert) and the target position must not be held by another key. Keys only
-conflict through positions, and a position belongs to one product, so changes fold independently
-per group of products linked by keys that move between them (usually one product per group). The
-groups come from a label propagation over (key, product) edges that stops when no label changes.
-Only the groups some change reaches are folded, each in change_seq order by ``mapInPandas`` over
-sorted partitions (a task keeps only the rows of the group it is folding); the rest of the table
-passes through unchanged without leaving the JVM.
+(or absent, for an insert) and the target position must not be held by another key. Most keys keep to a
+position that no other key names. For them the last insert or delete before a change tells whether the key
+is present, so they are settled in parallel by maxima over range partitions, however often one key changes.
+
+Keys that compete for positions are folded in change order by product, or by group of products linked by
+keys that move between them. The groups come from a label propagation over (key, product) edges that stops
+when no label changes. The fold sees only numbers, operations, keys and positions and names the change that
+made the row before each change; the rows themselves are joined afterwards.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import row_text
-from stockflow.operators.ids import assign_ids
+from stockflow.operators.ids import assign_ids, highest_before
 from stockflow.operators.outputs import Outputs
 from stockflow.operators.replenishment import INVENTORY_COLUMNS, ntz
 from stockflow.session import checkpoint_root
@@ -69,70 +70,28 @@ def product_groups(inv: DataFrame, changes: DataFrame) -> DataFrame:
             .select("product_id", F.coalesce(F.col("_linked"), F.col("group_id")).alias("group_id")))
 
 
-FOLD_SCHEMA = (
-    "kind string, change_seq bigint, op string, inventory_id string, status string, reason string, "
-    "changed_by string, changed_at timestamp_ntz, "
-    "old_product_id string, old_location_id string, old_current_stock bigint, old_reorder_level bigint, "
-    "old_max_stock_level bigint, old_safety_stock bigint, old_last_movement timestamp_ntz, "
-    "old_unit_cost decimal(10,2), "
-    "new_product_id string, new_location_id string, new_current_stock bigint, new_reorder_level bigint, "
-    "new_max_stock_level bigint, new_safety_stock bigint, new_last_movement timestamp_ntz, "
-    "new_unit_cost decimal(10,2)"
-)
-_OUT_COLS = [f.split(" ")[0] for f in FOLD_SCHEMA.split(", ")]
+FOLD_SCHEMA = "change_seq bigint, reason string, before_seq bigint"
 
 
-def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
+def _fold_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The outcome of each change; they come by group, stored rows (without a number) first, in change order.
 
-
-def _int(v):
-    v = _clean(v)
-    return None if v is None else int(v)
-
-
-def _image(row) -> tuple:
-    p, loc, cs, rl, mx, ss, lm, uc = row
-    return (p, loc, _int(cs), _int(rl), _int(mx), _int(ss), _clean(lm), _clean(uc))
-
-
-def _fold_changes(batches):
-    """Apply each group's changes in change_seq order; emit change outcomes and the group's final rows."""
-    group = None
-    rows: dict[str, tuple] = {}
-    holder: dict[tuple, str] = {}
-    none8 = (None,) * 8
-
-    def flush():
-        return [("row", None, None, key, None, None, None, None, *none8, *img) for key, img in sorted(rows.items())]
-
-    fields = ["_group", "_kind", "change_seq", "op", "inventory_id", "changed_by", "changed_at", *IMAGE]
-    for pdf in batches:
+    For an applied change, ``before_seq`` is the change that made the row it replaces; NULL if that row was stored
+    or there is none.
+    """
+    group, rows, holder = None, {}, {}
+    for batch in batches:
         out = []
-        cols = [pdf[c].tolist() for c in fields]
-        for g, kind, seq, op, key, by, at, *img in zip(*cols):
-            if g != group:
-                if group is not None:
-                    out.extend(flush())
-                group, rows, holder = g, {}, {}
-            image = _image(img)
-            if kind == 0:
+        for own, seq, op, key, *place in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if own != group:
+                group, rows, holder = own, {}, {}
+            position = tuple(place)
+            if seq is None:
                 if key not in rows:
-                    rows[key] = image
-                    holder.setdefault((image[0], image[1]), key)
+                    rows[key] = (position, None)
+                    holder.setdefault(position, key)
                 continue
-            seq = _int(seq)
-            at = _clean(at)
             before = rows.get(key)
-            position = (image[0], image[1])
             reason = None
             if op == "INSERT":
                 if before is not None:
@@ -146,68 +105,94 @@ def _fold_changes(batches):
                     reason = "position_taken"
             else:
                 reason = "unknown_op"
-            if reason is not None:
-                out.append(("change", seq, op, key, "REJECTED", reason, by, at, *none8, *none8))
-                continue
-            if before is not None:
-                old_position = (before[0], before[1])
-                if holder.get(old_position) == key:
-                    del holder[old_position]
-            if op == "DELETE":
-                del rows[key]
-                out.append(("change", seq, op, key, "APPLIED", None, by, at, *before, *none8))
-            else:
-                rows[key] = image
-                holder[position] = key
-                out.append(("change", seq, op, key, "APPLIED", None, by, at, *(before or none8), *image))
-        if out:
-            yield pd.DataFrame(out, columns=_OUT_COLS)
-    if group is not None:
-        final = flush()
-        if final:
-            yield pd.DataFrame(final, columns=_OUT_COLS)
+            if reason is None:
+                if before is not None and holder.get(before[0]) == key:
+                    del holder[before[0]]
+                if op == "DELETE":
+                    del rows[key]
+                else:
+                    rows[key], holder[position] = (position, seq), key
+            out.append((seq, reason, before[1] if before and reason is None else None))
+        columns = zip(*out, strict=True) if out else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64()), strict=True)],
+                                         ["change_seq", "reason", "before_seq"])
+
+
+_THIN = ["change_seq", "op", "inventory_id", "product_id", "location_id"]
 
 
-def _touched(inv: DataFrame, changes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the table into the rows of product groups some change reaches, and all other rows.
+def _contested(rows: DataFrame) -> DataFrame:
+    """Keys that name more than one position, or a position that another key names too."""
+    pairs = rows.select("inventory_id", "product_id", "location_id").distinct()
+    wandering = pairs.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("inventory_id")
+    shared = pairs.groupBy("product_id", "location_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return wandering.unionByName(pairs.join(shared, ["product_id", "location_id"], "left_semi").select("inventory_id")).distinct()
 
-    A day's changes usually reach a small part of the table; only that part enters the fold.
+
+def _settled_alone(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Outcomes of keys that no other key competes with, by maxima over each key's earlier changes.
+
+    After an insert the key is present and after a delete it is absent, whether or not they applied, and updates
+    change neither. So the last of the two tells whether a change applies.
+    """
+    kind = F.col("op")
+    mark = F.when(F.col("change_seq").isNull(), -1).when(kind.isin("INSERT", "DELETE"), 2 * F.col("change_seq") + (kind == "INSERT").cast("int"))
+    known = highest_before(rows.withColumns({"order": F.coalesce("change_seq", F.lit(-1)), "mark": mark}),
+                           ["inventory_id"], ["order"], ["mark"], partitions).where("change_seq IS NOT NULL")
+    present = F.coalesce(F.pmod("mark", F.lit(2)) == 1, F.lit(False))
+    reason = (F.when(~kind.isin("INSERT", "UPDATE", "DELETE") | kind.isNull(), "unknown_op").when((kind == "INSERT") & present, "key_exists")
+              .when((kind != "INSERT") & ~present, "unknown_key"))
+    judged = known.withColumn("reason", reason).withColumn("before_seq", F.when(F.col("reason").isNull(), F.col("change_seq")))
+    judged = highest_before(judged.select("inventory_id", "op", "change_seq", "reason", "before_seq"),
+                            ["inventory_id"], ["change_seq"], ["before_seq"], partitions)
+    replaces = F.col("reason").isNull() & (kind != "INSERT")
+    return judged.select("change_seq", "reason", F.when(replaces, F.col("before_seq")).alias("before_seq"))
+
+
+def change_results(inv: DataFrame, changes: DataFrame, fold_rows: int = 100_000, partitions: int | None = None) -> DataFrame:
+    """(change_seq, reason, before_seq) of every change; the reason is NULL where it applied.
+
+    Only keys and positions that changes name matter. Up to ``fold_rows`` changes are folded in order, a
+    moment's work even for one key. Of more, only those whose keys compete for positions are, and all others
+    are settled in parallel.
     """
-    changed_keys = changes.select("inventory_id").distinct()
-    reached = (changes.select("product_id")
-               .unionByName(inv.join(changed_keys, "inventory_id", "left_semi").select("product_id"))
-               .distinct())
-    touched_groups = groups.join(reached, "product_id", "left_semi").select("group_id").distinct()
-    grouped = inv.join(groups, "product_id")
-    touched = grouped.join(touched_groups, "group_id", "left_semi")
-    untouched = grouped.join(touched_groups, "group_id", "left_anti").select(*INVENTORY_COLUMNS)
-    return touched, untouched
-
-
-def fold_changes(inv: DataFrame, changes: DataFrame, groups: DataFrame | None = None,
-                 touched: DataFrame | None = None) -> DataFrame:
-    """Fold changes into the table per product group: change outcomes (with before and after images) and
-    the final rows of every group a change reaches."""
-    groups = groups if groups is not None else product_groups(inv, changes)
-    if touched is None:
-        touched, _ = _touched(inv, changes, groups)
-    base = touched.select(F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("change_seq"),
-                          F.lit(None).cast("string").alias("op"), "inventory_id",
-                          F.lit(None).cast("string").alias("changed_by"),
-                          F.lit(None).cast("timestamp_ntz").alias("changed_at"), *IMAGE,
-                          F.col("group_id").alias("_group"))
-    chg = (changes.select(F.lit(1).alias("_kind"), "change_seq", "op", "inventory_id", "changed_by", "changed_at",
-                          *IMAGE)
-           .join(groups.withColumnRenamed("group_id", "_group"), "product_id"))
-    events = base.unionByName(chg)
-    events = events.repartition("_group").sortWithinPartitions("_group", "_kind", "change_seq", "inventory_id")
-    return events.select("_group", "_kind", "change_seq", "op", "inventory_id", "changed_by", "changed_at",
-                         *IMAGE).mapInPandas(_fold_changes, FOLD_SCHEMA)
+    thin = changes.select(*_THIN)
+    stored = inv.select(F.lit(None).cast("bigint").alias("change_seq"), F.lit(None).cast("string").alias("op"), *_THIN[2:])
+    named = stored.join(thin.select("inventory_id").distinct(), "inventory_id", "left_semi").unionByName(
+        stored.join(thin.select("product_id", "location_id").distinct(), ["product_id", "location_id"], "left_semi")).distinct()
+    rows = thin.unionByName(named).checkpoint(eager=True)
+    if changes.count() <= fold_rows:
+        return _folded(rows)
+    contested = _contested(rows).checkpoint(eager=True)
+    alone = _settled_alone(rows.join(contested, "inventory_id", "left_anti"), partitions)
+    return alone.unionByName(_folded(rows.join(contested, "inventory_id", "left_semi")))
+
+
+def _folded(rows: DataFrame) -> DataFrame:
+    groups = product_groups(rows.where("change_seq IS NULL"), rows.where("change_seq IS NOT NULL"))
+    in_order = (rows.join(groups, "product_id").select("group_id", *_THIN).repartition("group_id")
+                .sortWithinPartitions("group_id", F.asc_nulls_first("change_seq"), "inventory_id"))
+    return in_order.mapInArrow(_fold_changes, FOLD_SCHEMA)
+
+
+def change_outcomes(inv: DataFrame, changes: DataFrame, results: DataFrame) -> DataFrame:
+    """Each change with its status and reason and, where it applied, the row before it (old_) and after it (new_)."""
+    facts = ["change_seq", "op", "inventory_id", "changed_by", "changed_at"]
+    own = changes.join(results, "change_seq").select(
+        *facts, "reason", "before_seq", *[F.when(F.col("reason").isNull() & (F.col("op") != "DELETE"), F.col(c)).alias("new_" + c) for c in IMAGE])
+    replaces = F.col("reason").isNull() & (F.col("op") != "INSERT")
+    earlier = changes.select(F.col("change_seq").alias("before_seq"), *[F.col(c).alias("old_" + c) for c in IMAGE])
+    stored = inv.select("inventory_id", *[F.col(c).alias("old_" + c) for c in IMAGE])
+    found = (own.join(earlier, "before_seq")
+             .unionByName(own.where(replaces & F.col("before_seq").isNull()).join(stored, "inventory_id"))
+             .unionByName(own.where(~replaces), allowMissingColumns=True))
+    return found.select(*facts, F.when(F.col("reason").isNull(), "APPLIED").otherwise("REJECTED").alias("status"), "reason",
+                        *["old_" + c for c in IMAGE], *["new_" + c for c in IMAGE])
 
 
 def audit_rows(outcomes: DataFrame, existing_audit: DataFrame | None = None) -> DataFrame:
     """One audit row per applied change: old text NULL on INSERT, new text NULL on DELETE; ``AUD-`` ids."""
-    applied = outcomes.filter((F.col("kind") == "change") & (F.col("status") == "APPLIED"))
+    applied = outcomes.filter(F.col("status") == "APPLIED")
     rows = applied.select(
         "change_seq",
         F.lit("INVENTORY_MASTER").alias("table_name"),
@@ -221,13 +206,16 @@ def audit_rows(outcomes: DataFrame, existing_audit: DataFrame | None = None) ->
                            "changed_by", "change_date")
 
 
-def final_table(outcomes: DataFrame) -> DataFrame:
-    rows = outcomes.filter(F.col("kind") == "row")
-    return rows.select("inventory_id", *[F.col("new_" + c).alias(c) for c in IMAGE]).select(*INVENTORY_COLUMNS)
+def final_table(inv: DataFrame, changes: DataFrame, results: DataFrame) -> DataFrame:
+    """The stored rows that no change touched, and the last applied image of every other key still present."""
+    applied = changes.join(results.where("reason IS NULL").select("change_seq"), "change_seq", "left_semi")
+    last = applied.groupBy("inventory_id").agg(F.max("change_seq").alias("change_seq"))
+    images = applied.join(last.select("change_seq"), "change_seq", "left_semi").where("op != 'DELETE'")
+    return inv.join(last, "inventory_id", "left_anti").select(*INVENTORY_COLUMNS).unionByName(images.select(*INVENTORY_COLUMNS))
 
 
-def rejected_changes(outcomes: DataFrame) -> DataFrame:
-    return outcomes.filter((F.col("kind") == "change") & (F.col("status") == "REJECTED")).select(
+def rejected_changes(changes: DataFrame, results: DataFrame) -> DataFrame:
+    return changes.join(results.where("reason IS NOT NULL").select("change_seq", "reason"), "change_seq").select(
         "change_seq", "op", "inventory_id", "reason", "changed_by", "changed_at")
 
 
@@ -235,21 +223,21 @@ def low_stock_alerts(outcomes: DataFrame) -> DataFrame:
     """One row per applied change that takes a row to or below its reorder level, where it was not before."""
     low, was_low = (F.coalesce(F.col(p + "current_stock") <= F.col(p + "reorder_level"), F.lit(False))
                     for p in ("new_", "old_"))
-    applied = outcomes.filter((F.col("kind") == "change") & (F.col("status") == "APPLIED"))
+    applied = outcomes.filter(F.col("status") == "APPLIED")
     return applied.filter(low & ~was_low).select(
         "change_seq", "inventory_id", *[F.col("new_" + c).alias(c) for c in IMAGE[:4]],
         F.col("changed_at").alias("alerted_on"))
 
 
 def apply_changes(inv: DataFrame, changes: DataFrame, existing_audit: DataFrame | None = None) -> Outputs:
-    """Apply keyed changes; ``inventory``, ``audit`` and ``rejected`` all come from one checkpointed fold."""
+    """Apply keyed changes: ``inventory``, ``audit``, ``rejected`` and ``outcomes`` all follow from one stored result."""
     checkpoint_root(inv.sparkSession)
-    groups = product_groups(inv, changes)
-    touched, untouched = _touched(inv, changes, groups)
-    outcomes = fold_changes(inv, changes, groups, touched).checkpoint(eager=True)
-    return Outputs(inventory=lambda: final_table(outcomes).unionByName(untouched),
-                   audit=lambda: audit_rows(outcomes, existing_audit),
-                   rejected=lambda: rejected_changes(outcomes), outcomes=lambda: outcomes)
+    results = change_results(inv, changes).checkpoint(eager=True)
+    done = Outputs(inventory=lambda: final_table(inv, changes, results),
+                   audit=lambda: audit_rows(done["outcomes"], existing_audit),
+                   rejected=lambda: rejected_changes(changes, results),
+                   outcomes=lambda: change_outcomes(inv, changes, results))
+    return done
 
 
 def snapshot_audit(before: DataFrame, after: DataFrame, changed_by: str, as_of,

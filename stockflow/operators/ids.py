@@ -9,6 +9,8 @@ so a lost executor cannot renumber them and both uses see the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,13 +74,13 @@ def running_total(df: DataFrame, order_by: list[str | Column], value: str, out_c
     return out.withColumn(out_col, F.col("_base") + F.col("_local")).drop("_part", "_local", "_base")
 
 
-def sums_before(df: DataFrame, keys: list[str], order_by: list[str], values: list[str],
-                partitions: int | None = None) -> DataFrame:
-    """Replace each of ``values`` by its sum over the earlier rows of the same key, 0 if there are none.
+def _before(df: DataFrame, keys: list[str], order_by: list[str], values: list[str], gather: Callable, join: Callable,
+            partitions: int | None) -> DataFrame:
+    """Replace each of ``values`` by its aggregate over the earlier rows of the same key.
 
     ``order_by`` is a total order within a key. Rows are range-partitioned by key and order, so a key with
     very many rows is split. Only keys that began in an earlier partition need what came before there: at
-    most one per partition, so these totals are broadcast safely.
+    most one per partition, so these aggregates are broadcast safely.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -86,12 +88,23 @@ def sums_before(df: DataFrame, keys: list[str], order_by: list[str], values: lis
     tagged = (df.repartitionByRange(count, *keys, *order_by)
               .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = tagged.groupBy(*keys, "_part").agg(*[F.sum(v).alias(v) for v in values])
+    totals = tagged.groupBy(*keys, "_part").agg(*[gather(v).alias(v) for v in values])
     began = (totals.select(*keys, "_part", F.count(F.lit(1)).over(earlier).alias("_parts"),
-                           *[F.sum(v).over(earlier).alias("_" + v) for v in values])
+                           *[gather(v).over(earlier).alias("_" + v) for v in values])
              .where("_parts > 0").drop("_parts"))
     before = Window.partitionBy("_part", *keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.withColumns({v: F.coalesce(F.sum(v).over(before), F.lit(0)) for v in values})
+    local = tagged.withColumns({v: gather(v).over(before) for v in values})
     out = local.join(F.broadcast(began), [*keys, "_part"], "left")
-    return (out.withColumns({v: F.col(v) + F.coalesce("_" + v, F.lit(0)) for v in values})
-            .drop("_part", *["_" + v for v in values]))
+    return out.withColumns({v: join(F.col(v), F.col("_" + v)) for v in values}).drop("_part", *["_" + v for v in values])
+
+
+def sums_before(df: DataFrame, keys: list[str], order_by: list[str], values: list[str],
+                partitions: int | None = None) -> DataFrame:
+    """Replace each of ``values`` by its sum over the earlier rows of the same key, 0 if there are none."""
+    return _before(df, keys, order_by, values, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), partitions)
+
+
+def highest_before(df: DataFrame, keys: list[str], order_by: list[str], values: list[str],
+                   partitions: int | None = None) -> DataFrame:
+    """Replace each of ``values`` by its maximum over the earlier rows of the same key, NULL if there are none."""
+    return _before(df, keys, order_by, values, F.max, F.greatest, partitions)

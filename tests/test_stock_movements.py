@@ -248,6 +248,27 @@ def test_keyed_changes_match_replay(spark, data_root, folder):
     assert rejected + len(rows) == len({c["change_seq"] for c in _rows(base, "inventory_changes")})
 
 
+def test_a_key_with_most_changes_is_settled_in_parallel(spark):
+    """Changes made up for the test: one key has most of them, a few keys compete for positions."""
+    pick, made = random.Random(8), datetime(2025, 1, 1)
+    homes = {f"K{i}": ("P1" if i < 5 else "P2", f"L{i}") for i in range(10)}
+    inv = [(k, *homes[k], 5, 1, 9, 0, made, None) for k in ("K0", "K1", "K2", "K7")]
+    rows = []
+    for seq in range(1500):
+        key = pick.choice(["K0"] * 12 + list(homes))
+        place = homes[pick.choice(["K7", "K8"])] if key in ("K7", "K8") else homes[key]
+        rows.append((seq, pick.choice(["INSERT", "UPDATE", "UPDATE", "DELETE", "MERGE"]), key, *place, seq, 1, 9, 0, None, None, made, "u"))
+    names = [f.name for f in INVENTORY_MASTER], [f.name for f in INVENTORY_CHANGES]
+    table, audit = replay_changes(*[[dict(zip(n, r, strict=True)) for r in t] for n, t in zip(names, (inv, rows), strict=True)])
+    pick.shuffle(rows)
+    stored, changes = spark.createDataFrame(inv, INVENTORY_MASTER), spark.createDataFrame(rows, INVENTORY_CHANGES)
+    results = ch.change_results(stored, changes, fold_rows=0, partitions=6)
+    assert {r["inventory_id"]: tuple(r[c] for c in IMAGE) for r in ch.final_table(stored, changes, results).collect()} == table
+    found = ch.audit_rows(ch.change_outcomes(stored, changes, results)).collect()
+    assert {r["change_seq"]: (r["operation_type"], r["old_values"], r["new_values"], r["changed_by"], r["change_date"])
+            for r in found} == audit
+
+
 def test_changes_follow_moving_keys_across_products(spark):
     made = datetime(2025, 1, 1)
     at = datetime(2025, 2, 1)
