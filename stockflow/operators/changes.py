@@ -206,12 +206,18 @@ def audit_rows(outcomes: DataFrame, existing_audit: DataFrame | None = None) ->
                            "changed_by", "change_date")
 
 
-def final_table(inv: DataFrame, changes: DataFrame, results: DataFrame) -> DataFrame:
-    """The stored rows that no change touched, and the last applied image of every other key still present."""
+def changed_rows(changes: DataFrame, results: DataFrame) -> DataFrame:
+    """The last applied change of each key as a row of the table, with ``_deleted`` where it removed the key."""
     applied = changes.join(results.where("reason IS NULL").select("change_seq"), "change_seq", "left_semi")
     last = applied.groupBy("inventory_id").agg(F.max("change_seq").alias("change_seq"))
-    images = applied.join(last.select("change_seq"), "change_seq", "left_semi").where("op != 'DELETE'")
-    return inv.join(last, "inventory_id", "left_anti").select(*INVENTORY_COLUMNS).unionByName(images.select(*INVENTORY_COLUMNS))
+    return applied.join(last.select("change_seq"), "change_seq", "left_semi").select(
+        *INVENTORY_COLUMNS, (F.col("op") == "DELETE").alias("_deleted"))
+
+
+def final_table(inv: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored rows that no change touched, and the changed rows that remain."""
+    return (inv.join(changed.select("inventory_id"), "inventory_id", "left_anti").select(*INVENTORY_COLUMNS)
+            .unionByName(changed.where("NOT _deleted").drop("_deleted")))
 
 
 def rejected_changes(changes: DataFrame, results: DataFrame) -> DataFrame:
@@ -230,10 +236,10 @@ def low_stock_alerts(outcomes: DataFrame) -> DataFrame:
 
 
 def apply_changes(inv: DataFrame, changes: DataFrame, existing_audit: DataFrame | None = None) -> Outputs:
-    """Apply keyed changes: ``inventory``, ``audit``, ``rejected`` and ``outcomes`` all follow from one stored result."""
+    """Apply keyed changes: ``inventory``, ``changed``, ``audit``, ``rejected`` and ``outcomes`` all follow from one stored result."""
     checkpoint_root(inv.sparkSession)
     results = change_results(inv, changes).checkpoint(eager=True)
-    done = Outputs(inventory=lambda: final_table(inv, changes, results),
+    done = Outputs(changed=lambda: changed_rows(changes, results), inventory=lambda: final_table(inv, done["changed"]),
                    audit=lambda: audit_rows(done["outcomes"], existing_audit),
                    rejected=lambda: rejected_changes(changes, results),
                    outcomes=lambda: change_outcomes(inv, changes, results))

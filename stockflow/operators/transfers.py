@@ -263,7 +263,7 @@ def apply_transfers(requests: DataFrame, inv: DataFrame, as_of, actor: str = "st
     """Ordered application with every output derived from one stored result.
 
     Returns ``results`` (one row per request), ``inventory`` (the new snapshot: final stocks and
-    last_movement = as_of on both positions of each accepted request), ``transfers`` (a COMPLETED
+    last_movement = as_of on both positions of each accepted request), ``changed`` (its new rows), ``transfers`` (a COMPLETED
     log row per accepted request, ``TRAN-`` ids) and ``audit`` (an UPDATE row per changed position).
     """
     applied = fold_transfers(requests, inv).checkpoint(eager=True)
@@ -274,7 +274,7 @@ def apply_transfers(requests: DataFrame, inv: DataFrame, as_of, actor: str = "st
     new_inv = joined.withColumns({
         "current_stock": F.when(F.col("_touched"), F.col("_final_stock")).otherwise(F.col("current_stock")),
         "last_movement": F.when(F.col("_touched"), ntz(as_of)).otherwise(F.col("last_movement")),
-    }).select(*INVENTORY_COLUMNS)
+    })
 
     def log() -> DataFrame:
         accepted = applied.filter(F.col("status") == "ACCEPTED")
@@ -295,7 +295,8 @@ def apply_transfers(requests: DataFrame, inv: DataFrame, as_of, actor: str = "st
         return rows.select("audit_id", "table_name", "operation_type", "old_values", "new_values", "changed_by",
                            "change_date")
 
-    return Outputs(results=lambda: results, inventory=lambda: new_inv, transfers=log, audit=audit)
+    return Outputs(results=lambda: results, inventory=lambda: new_inv.select(*INVENTORY_COLUMNS), transfers=log, audit=audit,
+                   changed=lambda: new_inv.filter("_touched").select(*INVENTORY_COLUMNS, F.lit(False).alias("_deleted")))
 
 
 def transfer_flows(results: DataFrame) -> DataFrame:

@@ -3,18 +3,18 @@
 Each stream reads a stored table as a file stream and hands every micro-batch to the same batch
 operators through ``foreachBatch``. The checkpoint folder records which files each batch read,
 so a restart resumes with the next file and never re-reads one; every batch writes its outputs
-to folders named by its batch id (and a table snapshot to a version named by it), so a batch that
-is replayed after a failure overwrites its own outputs instead of adding to them.
+and the table rows it changes to folders named by its batch id, so a batch that is replayed after a
+failure overwrites its own outputs instead of adding to them.
 
-* Movement posting de-duplicates transaction ids across batches with the stream's own state store
-  (a re-sent movement is reported once), then checks each batch against the stored positions.
+* Movement posting keeps the transaction ids it has seen on storage, by day of the movement. A batch
+  reads only the days it has movements of, so a re-sent movement is reported once however late it comes
+  and the stream carries no state.
 * Transfers and keyed changes are folds over the inventory table: a batch starts from the
-  snapshot the previous batch left and applies the rows whose turn has come in sequence order.
+  table the previous batch left and applies the rows whose turn has come in sequence order.
   Rows that arrive ahead of their turn wait; closing the stream applies those behind a gap.
-* Delivery loads keep, beside each row of the delivery table, the source values that last
-  updated it, so a later file only wins where the batch load would also pick it (the greatest
-  performance_id, then the greatest other values) and the final table equals one load over all
-  files, whatever order they arrive in.
+* Delivery loads keep the best good row per key of each batch (the greatest performance_id, then the
+  greatest other values). The best of these is the same whatever order files arrive in, so the stored
+  table is merged with them when it is read, and no batch reads or rewrites it.
 """
 
 from __future__ import annotations
@@ -60,6 +60,20 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
 
 # ---- movement posting ----
 
+def _unseen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The batch's movements that no earlier batch had.
+
+    Copies of a movement are identical and so of one day: only ids of the batch's days are read.
+    """
+    days = [r[0] for r in batch.select(_day()).distinct().collect()]  # one row per calendar day in the batch
+    seen = sn.read_runs(batch.sparkSession, root, batch_id, batch.select("transaction_id", _day()).schema).where(F.col("day").isin(days))
+    return batch.join(seen.select("transaction_id"), "transaction_id", "left_anti")
+
+
+def _day():
+    return F.coalesce(F.to_date("transaction_date").cast("string"), F.lit("none")).alias("day")
+
+
 def start_posting(txn_stream: DataFrame, inv: DataFrame, out_dir: str, checkpoint: str,
                   clock: Clock = datetime.now, available_now: bool = True) -> StreamingQuery:
     """Check arriving movements against the stored positions; write results and last-movement stamps.
@@ -67,19 +81,20 @@ def start_posting(txn_stream: DataFrame, inv: DataFrame, out_dir: str, checkpoin
     ``out_dir/results`` and ``out_dir/stamps`` hold one folder per batch.
     """
     out = out_dir.rstrip("/")
-    distinct = txn_stream.dropDuplicates(["transaction_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        posted = mv.post_transactions(batch, inv).persist()
+        new = _unseen(batch, f"{out}/seen", batch_id)
+        posted = mv.post_transactions(new, inv).persist()
         try:
             sn.write_batch_output(mv.posting_results(posted), f"{out}/results", batch_id)
             stamps = (posted.filter(F.col("status") == "ACCEPTED").select(*POSITION).distinct()
                       .withColumn("stamped_at", ntz(clock())))
             sn.write_batch_output(stamps, f"{out}/stamps", batch_id)
+            sn.write_run(posted.select("transaction_id", _day()), f"{out}/seen", batch_id, partition_by=("day",))
         finally:
             posted.unpersist()
 
-    return _start(distinct, handle, checkpoint, available_now)
+    return _start(txn_stream, handle, checkpoint, available_now)
 
 
 def posting_results(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -107,7 +122,7 @@ def _transfer_step(inv: DataFrame, out_dir: str, clock: Clock, actor: str):
         ready = sq.next_in_order(batch, "request_seq", f"{out}/order", step, complete=complete)
         if ready is None:
             return
-        before = sn.snapshot_before(spark, f"{out}/inventory", step, inv)
+        before = sn.table_before(spark, f"{out}/inventory", step, inv, "inventory_id")
         earlier_log = _id_floor(spark, f"{out}/transfer_ids", "transfer_id", "TRAN-", step)
         earlier_audit = _id_floor(spark, f"{out}/audit_ids", "audit_id", "AUD-", step)
         result = tr.apply_transfers(ready, before, clock(), actor, earlier_log, earlier_audit)
@@ -116,7 +131,7 @@ def _transfer_step(inv: DataFrame, out_dir: str, clock: Clock, actor: str):
         sn.write_batch_output(result["audit"], f"{out}/audit", step)
         _mark_written(spark, f"{out}/transfers", "transfer_id", "TRAN-", f"{out}/transfer_ids", step)
         _mark_written(spark, f"{out}/audit", "audit_id", "AUD-", f"{out}/audit_ids", step)
-        sn.write_version(result["inventory"], f"{out}/inventory", step)
+        sn.write_changes(spark, result["changed"], f"{out}/inventory", step, inv, "inventory_id")
 
     return handle
 
@@ -126,7 +141,7 @@ def start_transfers(request_stream: DataFrame, inv: DataFrame, out_dir: str, che
                     available_now: bool = True) -> StreamingQuery:
     """Apply requests in request_seq order, whatever order they arrive in, each against the inventory left before it.
 
-    Writes ``results``, ``transfers`` and ``audit`` per batch and an ``inventory`` snapshot per batch.
+    Writes ``results``, ``transfers`` and ``audit`` per batch, and the ``inventory`` rows that changed.
     """
     handle = _transfer_step(inv, out_dir, clock, actor)
     return _start(request_stream, lambda batch, i: handle(batch, sq.stream_step(i)), checkpoint, available_now)
@@ -187,14 +202,14 @@ def _change_step(inv: DataFrame, out_dir: str):
         ready = sq.next_in_order(batch, "change_seq", f"{out}/order", step, complete=complete)
         if ready is None:
             return
-        before = sn.snapshot_before(spark, f"{out}/inventory", step, inv)
+        before = sn.table_before(spark, f"{out}/inventory", step, inv, "inventory_id")
         earlier_audit = _id_floor(spark, f"{out}/audit_ids", "audit_id", "AUD-", step)
         result = ch.apply_changes(before, ready, earlier_audit)
         sn.write_batch_output(result["audit"], f"{out}/audit", step)
         _mark_written(spark, f"{out}/audit", "audit_id", "AUD-", f"{out}/audit_ids", step)
         sn.write_batch_output(result["rejected"], f"{out}/rejected", step)
         sn.write_batch_output(ch.low_stock_alerts(result["outcomes"]), f"{out}/alerts", step)
-        sn.write_version(result["inventory"], f"{out}/inventory", step)
+        sn.write_changes(spark, result["changed"], f"{out}/inventory", step, inv, "inventory_id")
 
     return handle
 
@@ -203,7 +218,7 @@ def start_changes(change_stream: DataFrame, inv: DataFrame, out_dir: str, checkp
                   available_now: bool = True) -> StreamingQuery:
     """Apply keyed changes in change_seq order, whatever order they arrive in.
 
-    Each batch appends ``audit``, ``rejected`` and low-stock ``alerts`` rows and writes an ``inventory`` snapshot.
+    Each batch appends ``audit``, ``rejected`` and low-stock ``alerts`` rows and the ``inventory`` rows that changed.
     """
     handle = _change_step(inv, out_dir)
     return _start(change_stream, lambda batch, i: handle(batch, sq.stream_step(i)), checkpoint, available_now)
@@ -226,50 +241,11 @@ def change_audit(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- delivery loads ----
 
-_WINNER = "_winner"
-
-
-def _with_winner(target: DataFrame) -> DataFrame:
-    """The delivery table with an empty record of the source values that last updated each row."""
-    rest = [c for c in dl.PERFORMANCE_COLUMNS if c not in dl.MERGE_KEY]
-    return target.select(*dl.PERFORMANCE_COLUMNS,
-                         F.when(F.lit(False), F.struct(*rest)).alias(_WINNER),
-                         F.lit(False).alias("_inserted"))
-
-
-def merge_with_winner(current: DataFrame, typed: DataFrame) -> DataFrame:
-    """Upsert one batch's good rows into a delivery table that remembers each row's winning source.
-
-    A matched row is updated only when the batch's best source for its key is greater than the
-    source that last updated it; a row the stream inserted also takes the new performance_id.
-    """
-    rest = [c for c in dl.PERFORMANCE_COLUMNS if c not in dl.MERGE_KEY]
-    best = dl.latest_per_key(typed).select(*dl.MERGE_KEY, F.struct(*rest).alias("_src"))
-    joined = current.join(best, dl.MERGE_KEY, "left")
-    wins = F.col("_src").isNotNull() & (F.col(_WINNER).isNull() | (F.col("_src") > F.col(_WINNER)))
-    def column(c: str):
-        if c in dl.MERGE_KEY:
-            return F.col(c)
-        takes = wins & (F.col("_inserted") | F.lit(c in dl.UPDATED))
-        return F.when(takes, F.col("_src." + c)).otherwise(F.col(c)).alias(c)
-
-    updated = joined.select(
-        *[column(c) for c in dl.PERFORMANCE_COLUMNS],
-        F.when(wins, F.col("_src")).otherwise(F.col(_WINNER)).alias(_WINNER),
-        "_inserted")
-    # Keys the table already holds, found from the (small) batch side, so the table is not shuffled.
-    present = current.select(*dl.MERGE_KEY).join(best.select(*dl.MERGE_KEY), dl.MERGE_KEY, "left_semi")
-    new = (best.join(present, dl.MERGE_KEY, "left_anti")
-           .select(*dl.MERGE_KEY, *[F.col("_src." + c).alias(c) for c in rest], F.col("_src").alias(_WINNER),
-                   F.lit(True).alias("_inserted")))
-    return updated.unionByName(new.select(*updated.columns))
-
-
 def start_deliveries(feed_stream: DataFrame, orders: DataFrame, suppliers: DataFrame, target: DataFrame,
                      out_dir: str, checkpoint: str, clock: Clock = datetime.now,
                      available_now: bool = True,
                      prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
-    """Load delivery files as they land: route, log errors and the run, and upsert into a new table version.
+    """Load delivery files as they land: route, log errors and the run, and keep the rows to upsert.
 
     ``feed_stream`` yields feed rows; a stream of raw dropped files
     (``stockflow.sources.drop_folder.stream_delivery_files``) is turned into feed rows per batch by
@@ -277,7 +253,6 @@ def start_deliveries(feed_stream: DataFrame, orders: DataFrame, suppliers: DataF
     """
     out = out_dir.rstrip("/")
     spark = target.sparkSession
-    initial = _with_winner(target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if prepare is not None:
@@ -294,9 +269,7 @@ def start_deliveries(feed_stream: DataFrame, orders: DataFrame, suppliers: DataF
             sn.write_batch_output(errors, f"{out}/etl_error_log", batch_id)
             written = spark.read.parquet(sn.batch_path(f"{out}/etl_error_log", batch_id))
             _mark_ids(spark, written.select(F.col("err_id").cast("bigint")), f"{out}/etl_error_ids", batch_id)
-            before = sn.snapshot_before(spark, f"{out}/supplier_performance", batch_id, initial)
-            merged = merge_with_winner(before, dl.typed_deliveries(classified))
-            sn.write_version(merged, f"{out}/supplier_performance", batch_id)
+            sn.write_run(dl.latest_per_key(dl.typed_deliveries(classified)), f"{out}/good", batch_id, dl.latest_per_key)
             counts = dl.route_counts(classified)
         finally:
             classified.unpersist()
@@ -307,9 +280,10 @@ def start_deliveries(feed_stream: DataFrame, orders: DataFrame, suppliers: DataF
 
 
 def delivery_table(spark: SparkSession, target: DataFrame, out_dir: str) -> DataFrame:
-    """The delivery table as the newest committed batch left it."""
-    current = sn.latest_snapshot(spark, f"{out_dir.rstrip('/')}/supplier_performance", _with_winner(target))
-    return current.select(*dl.PERFORMANCE_COLUMNS)
+    """The stored deliveries with all rows loaded so far merged in, as one load of all files would."""
+    out = out_dir.rstrip("/")
+    target = target.select(*dl.PERFORMANCE_COLUMNS)
+    return dl.merge_deliveries(target, sn.read_runs(spark, f"{out}/good", sn.next_batch(spark, f"{out}/good"), target.schema))
 
 
 def run_log(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -263,7 +263,7 @@ def test_a_key_with_most_changes_is_settled_in_parallel(spark):
     pick.shuffle(rows)
     stored, changes = spark.createDataFrame(inv, INVENTORY_MASTER), spark.createDataFrame(rows, INVENTORY_CHANGES)
     results = ch.change_results(stored, changes, fold_rows=0, partitions=6)
-    assert {r["inventory_id"]: tuple(r[c] for c in IMAGE) for r in ch.final_table(stored, changes, results).collect()} == table
+    assert {r["inventory_id"]: tuple(r[c] for c in IMAGE) for r in ch.final_table(stored, ch.changed_rows(changes, results)).collect()} == table
     found = ch.audit_rows(ch.change_outcomes(stored, changes, results)).collect()
     assert {r["change_seq"]: (r["operation_type"], r["old_values"], r["new_values"], r["changed_by"], r["change_date"])
             for r in found} == audit

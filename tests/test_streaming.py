@@ -15,6 +15,7 @@ from stockflow.plans import stock_movements as sm
 from stockflow.sources import read_table
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.streaming import loads
+from stockflow.streaming import snapshots as sn
 
 
 def _key(r):
@@ -82,6 +83,47 @@ def test_posting_stream_reports_each_movement_once(spark, data_root, scratch):
     assert changed.count() == stamped.join(accepted, ["product_id", "location_id"], "left_semi").count()
 
 
+def test_a_movement_sent_again_many_batches_later_is_reported_once(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(sn, "RUN", 2)
+    base = f"{data_root}/odd"
+    inv = read_table(spark, base, "inventory_master")
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    whole = pq.read_table(f"{base}/inventory_transactions.parquet").slice(0, 3000)
+    for i in range(6):  # each file sends rows of the first one again
+        _drop(pa.concat_tables([whole.slice(500 * i, 500), whole.slice(10 * i, 50)]), src, f"part-{i}.parquet")
+    _run(loads.start_posting(_stream(spark, src, "inventory_transactions"), inv, out, ckpt))
+    ids = [r["transaction_id"] for r in loads.posting_results(spark, out).collect()]
+    assert sorted(ids) == sorted(set(whole["transaction_id"].to_pylist()))
+    assert not os.path.exists(f"{ckpt}/state")
+    assert [p.removeprefix(f"{out}/seen/") for p in sn.runs_before(f"{out}/seen", 6)] == ["run=4/batch=0", "run=2/batch=4"]
+    schema = inv.select(F.lit("").alias("transaction_id"), F.lit("").alias("day")).schema
+    assert sn.read_runs(spark, f"{out}/seen", 6, schema).count() == len(ids)
+
+
+def test_batches_write_their_own_rows_only(spark, data_root, scratch, monkeypatch):
+    """With the first number missing, nothing is handed on and nothing is written twice."""
+    monkeypatch.setattr(sn, "COMPACT_AFTER", 2)
+    base = f"{data_root}/odd"
+    inv = read_table(spark, base, "inventory_master")
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    parts = _split(base, "transfer_requests", "request_seq", 5)
+    first = parts[0].slice(0, 1)
+    parts[0] = parts[0].slice(1)
+    for i, part in enumerate(parts):
+        _drop(part, src, f"part-{i}.parquet")
+    _run(loads.start_transfers(_stream(spark, src, "transfer_requests"), inv, out, ckpt))
+    assert loads.transfer_results(spark, out).count() == 0
+    arrived = spark.read.parquet(f"{out}/order/arrived").groupBy("batch").count().collect()
+    assert sorted(r["count"] for r in arrived) == sorted(p.num_rows for p in parts)
+    _drop(first, src, "part-5.parquet")
+    _run(loads.start_transfers(_stream(spark, src, "transfer_requests"), inv, out, ckpt))
+    expected = sm.transfer_outputs(spark, base)
+    assert sorted(loads.transfer_results(spark, out).collect(), key=_key) == sorted(expected["results"].collect(), key=_key)
+    columns = ["inventory_id", "current_stock"]
+    stocks = sn.table_before(spark, f"{out}/inventory", None, inv, "inventory_id").select(*columns)
+    assert sorted(stocks.collect()) == sorted(expected["inventory"].select(*columns).collect())
+
+
 def test_change_stream_audits_like_the_batch_fold(spark, data_root, scratch):
     base = f"{data_root}/odd"
     inv = read_table(spark, base, "inventory_master")
@@ -98,7 +140,8 @@ def test_change_stream_audits_like_the_batch_fold(spark, data_root, scratch):
     assert got == sorted(sm.inventory_audit_rows(spark, base).drop("audit_id").collect(), key=_key)
 
 
-def test_delivery_stream_matches_one_load_whatever_the_file_order(spark, data_root, scratch):
+def test_delivery_stream_matches_one_load_whatever_the_file_order(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(sn, "RUN", 2)
     base = f"{data_root}/odd"
     src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
     feed = pq.read_table(f"{base}/delivery_feed.parquet")
@@ -167,7 +210,8 @@ def test_transfers_that_arrive_out_of_order_end_as_in_order(spark, data_root, sc
     assert got == sorted(sm.apply_stock_transfers(spark, base).collect(), key=_key)
 
 
-def test_changes_out_of_order_and_behind_a_gap(spark, data_root, scratch):
+def test_changes_out_of_order_and_behind_a_gap(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(sn, "COMPACT_AFTER", 2)
     base = f"{data_root}/odd"
     inv = read_table(spark, base, "inventory_master")
     src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
@@ -183,6 +227,8 @@ def test_changes_out_of_order_and_behind_a_gap(spark, data_root, scratch):
     assert sorted(audit, key=_key) == sorted(whole["audit"].drop("audit_id").collect(), key=_key)
     alerts = sorted(tuple(r) for r in loads.low_stock_alerts(spark, out).select("change_seq", "inventory_id").collect())
     assert alerts == _replayed_alerts(inv, whole["audit"], changes)
+    table = sn.table_before(spark, f"{out}/inventory", None, inv, "inventory_id")
+    assert sorted(table.collect(), key=_key) == sorted(whole["inventory"].select(*table.columns).collect(), key=_key)
 
 
 def _replayed_alerts(inv, audit, changes):
