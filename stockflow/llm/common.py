@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +34,10 @@ def broadcast_if_small(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYT
 def ascii_lower(column):
     """Lower-case A-Z only; every other character stays."""
     return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def free_names(df: DataFrame, *names: str) -> tuple[str, ...]:
+    """Each name, with as many underscores before it as it takes for ``df`` to have no such column."""
+    taken = {c.lower() for c in df.columns}
+    mark = next("_" * n for n in count(1) if all("_" * n + name not in taken for name in names))
+    return tuple(mark + name for name in names)

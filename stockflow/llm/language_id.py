@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.llm.common import free_names
 from stockflow.llm.text_hash import text_blocks
 
 FEATURES = 1 << 12
@@ -151,13 +152,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel,
     A null text, one without letters and every text under an empty model give ``und``, 0 and rejected.
     All other columns stay; columns of those names are replaced.
     """
-    own = docs.drop(*names)
+    own, (lowered,) = docs.drop(*names), free_names(docs, "lower")
     added = [f"{value} {name}" for value, name in zip(("''", "0d", "true"), names, strict=True)]
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nearest, scores, far = [], [], []
-            for _, _, data, offsets in text_blocks(batch.column("_lower"), block_rows=BLOCK_ROWS):
+            for _, _, data, offsets in text_blocks(batch.column(lowered), block_rows=BLOCK_ROWS):
                 counts = trigram_counts(data, offsets)
                 vectors = _unit(np.log1p(counts) * model.idf)
                 cosines = vectors @ model.centroids.T
@@ -175,7 +176,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel,
     no_letter = ~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if model.languages:
         schema = own.limit(0).selectExpr("*", *added).schema
-        own = own.withColumn("_lower", F.lower("text")).mapInArrow(label, schema)
+        own = own.withColumn(lowered, F.lower("text")).mapInArrow(label, schema)
     else:
         own = own.selectExpr("*", *added)
         no_letter = F.lit(True)
@@ -187,4 +188,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel,
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` without the texts that the model rejects; all columns stay."""
-    return identify_languages(docs, model, ("_lang", "_score", "_rejected")).where("not _rejected").select(docs.columns)
+    names = free_names(docs, "lang", "score", "rejected")
+    return identify_languages(docs, model, names).where(~F.col(names[2])).select(docs.columns)

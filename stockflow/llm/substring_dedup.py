@@ -3,7 +3,7 @@
 A difference cover of a period holds, for every distance, two residues that far apart. If only
 places whose residue is in the cover are hashed, any two equal passages that are long enough still
 have a hashed place in common at the same distance from their starts, whatever their positions are. Shared anchors then extend to
-all windows around them, and these are compared by their whole word sequence.
+all windows around them, and these are compared by two hashes of their whole word sequence, 96 bits together.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.common import broadcast_if_small, stored
+from stockflow.llm.common import broadcast_if_small, free_names, stored
 from stockflow.llm.repeats import as_runs, inside_runs, small_lists, with_repeated_anchors
-from stockflow.llm.text_hash import joined_spans, running_hash, span_hash, split_words, text_blocks
+from stockflow.llm.text_hash import joined_spans, mix, running_hash, span_hash, split_words, text_blocks
 
 #: Perfect difference sets: residues whose differences give every distance below the period once.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18),
@@ -44,7 +44,7 @@ def cover_anchors(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np
 
 
 def _windows(docs: DataFrame, width: int) -> DataFrame:
-    """(window, doc_id, start) of every window that holds one of its document's repeated anchors."""
+    """(window, check, doc_id, start) of every window that holds one of its document's repeated anchors."""
     reach = period_for(width)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,12 +60,13 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
                 np.add.at(steps, places + 1, -1)
                 at = np.flatnonzero((np.cumsum(steps)[:len(words.starts)] > 0) & (words.left_in_document() >= width))
                 row = np.searchsorted(words.first, at, "right") - 1
-                hashes = span_hash(running_hash(words.hashes), at, at + width)
+                hashes, checks = (span_hash(running_hash(h), at, at + width) for h in (words.hashes, mix(words.hashes ^ np.uint64(0x5555))))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(ids[first + row]), pa.array((at - words.first[row]).astype(np.int32))],
-                    ["window", "doc_id", "start"])
+                    [pa.array(hashes.view(np.int64)), pa.array((checks >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                     pa.array(ids[first + row]), pa.array((at - words.first[row]).astype(np.int32))],
+                    ["window", "check", "doc_id", "start"])
 
-    return docs.mapInArrow(expand, "window long, doc_id long, start int")
+    return docs.mapInArrow(expand, "window long, check int, doc_id long, start int")
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 50,
@@ -83,12 +84,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50,
     named = docs.where(F.col("doc_id").isNotNull())
     marked = with_repeated_anchors(named, partial(cover_anchors, width=width))
     windows = _windows(marked, width)
-    earliest = stored(windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                      .where("first_id < last_id").select("window", "first_id"))
-    later = windows.join(broadcast_if_small(earliest, 24), "window").where("doc_id > first_id")
+    earliest = stored(windows.groupBy("window", "check").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                      .where("first_id < last_id").select("window", "check", "first_id"))
+    later = windows.join(broadcast_if_small(earliest, 32), ["window", "check"]).where("doc_id > first_id")
     runs = stored(as_runs(later.select("doc_id", F.col("start").alias("begin"), (F.col("start") + width).alias("end"))))
 
-    own = docs.drop(*names)
+    own, (covering,) = docs.drop(*names), free_names(docs, "runs")
     schema = own.selectExpr("*", f"'' {names[0]}", f"0L {names[1]}", f"0L {names[2]}").schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +99,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50,
                 for i in range(last - first):
                     own = slice(words.first[i], words.first[i + 1])
                     starts, ends = words.starts[own], words.ends[own]
-                    if (runs := batch.column("_runs")[first + i]).is_valid:
+                    if (runs := batch.column(covering)[first + i]).is_valid:
                         keep = ~inside_runs(len(starts), np.minimum(np.asarray(runs.values), len(starts)))
                         removed[i] = len(starts) - np.count_nonzero(keep)
                         starts, ends = starts[keep], ends[keep]
@@ -108,13 +109,14 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50,
                     [*(part.column(f.name) for f in schema[:-3]), pa.array(texts, pa.binary()).cast(pa.string()),
                      pa.array(np.diff(words.first)), pa.array(removed)], schema.names)
 
-    return own.join(small_lists(runs, "_runs", 8), "doc_id", "left").mapInArrow(cut, schema)
+    return own.join(small_lists(runs.withColumnRenamed("_runs", covering), covering, 8), "doc_id", "left").mapInArrow(cut, schema)
 
 
 def drop_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``. Texts that lose nothing stay as they are;
     documents that lose everything go."""
-    found = remove_repeated_passages(docs, width, ("_kept", "_words", "_removed"))
-    text = F.when(F.col("_removed") > 0, F.col("_kept")).otherwise(F.col("text"))
-    return (found.where((F.col("_removed") == 0) | (F.col("_removed") < F.col("_words")))
+    kept, words, removed = names = free_names(docs, "kept", "words", "removed")
+    found = remove_repeated_passages(docs, width, names)
+    text = F.when(F.col(removed) > 0, F.col(kept)).otherwise(F.col("text"))
+    return (found.where((F.col(removed) == 0) | (F.col(removed) < F.col(words)))
             .withColumn("text", text).select(docs.columns))

@@ -2,8 +2,8 @@
 
 Texts are read straight from the column's UTF-8 buffer, in blocks of whole documents, so memory
 depends on the block size and the longest document and no Python object is made per word.
-Hashes have 64 bits: a polynomial over odd multipliers, whose sums over any stretch come from one
-running total, followed by a bit mixer.
+Hashes have 64 bits. Those of words and whole texts add up mixed values; those of short windows of words are
+a polynomial over odd multipliers, whose sums over any stretch come from one running total.
 """
 
 from __future__ import annotations
@@ -78,6 +78,20 @@ def span_hash(total: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int
     return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each of these runs, which follow each other without overlap and may have any length.
+
+    Every value is mixed with its place in the run before they are added up. So unlike totals of powers, long
+    regular runs of two values don't cancel out.
+    """
+    place = np.zeros(len(values), np.int64)
+    place[starts[starts < ends]] = starts[starts < ends]
+    place = np.arange(len(values)) - np.maximum.accumulate(place)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(mix(values + (place.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE)), out=total[1:])
+    return mix(total[ends] - total[starts] + (ends - starts).astype(np.uint64))
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` neighbouring values."""
     starts = np.arange(max(0, len(values) - width + 1))
@@ -126,7 +140,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
     begins[edges] = inside[edges + 1]
     stops[edges - 1] = inside[edges]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    hashes = span_hash(running_hash((_LOWER if lower else _SAME)[data]), starts, ends)
+    hashes = run_hashes((_LOWER if lower else _SAME)[data], starts, ends)
     return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
 
 

@@ -10,8 +10,9 @@ import pyarrow as pa
 
 #: Bytes of text to encode at a time: the more, the fewer words are looked up twice.
 BLOCK_BYTES = 2 << 20
-KEPT_WORDS = 3 << 19
-KEPT_IDS = 1 << 23
+#: Words and ids to remember: about 50 MB (a word takes some 160 bytes, an id 4).
+KEPT_WORDS = 1 << 18
+KEPT_IDS = 1 << 21
 
 
 def gather_runs(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -26,16 +27,24 @@ class WordIds:
     """Encodes each distinct word once while it is remembered.
 
     ``encode`` takes a list of new words and returns a list of ids for each. After a block that ends
-    above KEPT_WORDS words or KEPT_IDS ids everything is forgotten, so memory stays bounded.
+    above KEPT_WORDS words or KEPT_IDS ids only the most used words stay, at most half of either, so memory
+    stays bounded.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self._encode = encode
-        self._forget()
+        self._at: dict[str, int] = {}
+        self._starts, self._sizes, self._uses = (np.empty(0, np.int64) for _ in range(3))
+        self._flat = np.empty(0, np.int32)
 
     def _forget(self) -> None:
-        self._at: dict[str, int] = {}
-        self._starts, self._sizes, self._flat = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
+        most_used = np.argsort(-self._uses, kind="stable")[:KEPT_WORDS // 2]
+        kept = np.sort(most_used[np.cumsum(self._sizes[most_used]) <= KEPT_IDS // 2])
+        words = list(self._at)
+        self._at = {words[i]: n for n, i in enumerate(kept)}
+        self._flat = gather_runs(self._flat, self._starts[kept], self._sizes[kept])
+        self._sizes, self._uses = self._sizes[kept], self._uses[kept] // 2
+        self._starts = np.cumsum(self._sizes) - self._sizes
 
     def _learn(self, words: list[str]) -> None:
         runs = self._encode(words)
@@ -44,6 +53,7 @@ class WordIds:
         flat = np.fromiter(chain.from_iterable(runs), np.int32, int(sizes.sum()))
         self._starts = np.concatenate([self._starts, len(self._flat) + np.cumsum(sizes) - sizes])
         self._sizes = np.concatenate([self._sizes, sizes])
+        self._uses = np.concatenate([self._uses, np.zeros(len(words), np.int64)])
         self._flat = np.concatenate([self._flat, flat])
 
     def texts(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +64,7 @@ class WordIds:
             self._learn(sorted(new))
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
         at = np.fromiter(map(self._at.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))
+        self._uses += np.bincount(at, minlength=len(self._uses))
         sizes = self._sizes[at]
         total = np.concatenate([[0], np.cumsum(sizes)])
         ends = np.cumsum(counts)

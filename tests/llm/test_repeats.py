@@ -29,6 +29,24 @@ def test_passages_of_earlier_documents_go(spark, width):
     assert [r._gone for r in found if r.doc_id is None] == [0]
 
 
+def regular_words() -> tuple[str, str]:
+    """Two words of 1,024 letters whose powers of any odd number add up to the same, modulo 2 to the 64th."""
+    ones = [i.bit_count() % 2 for i in range(1024)]
+    return "".join("ab"[i] for i in ones), "".join("ba"[i] for i in ones)
+
+
+def test_long_regular_words_are_told_apart(spark):
+    one, other = regular_words()
+    docs = {1: " ".join([one, *map(str, range(60))]), 2: " ".join([other, *map(str, range(60))]), 3: one, 4: other,
+            5: " ".join(one), 6: " ".join(other), 7: one}
+    table = corpora.table(spark, docs | {8: ""})
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table).collect()}
+    assert found == {k: c for k, (_, c) in corpora.near_groups(docs | {8: ""}).items()}
+    cut = substring_dedup.remove_repeated_passages(table, 50).collect()
+    assert {r.doc_id: r.kept_text for r in cut if r.doc_id is not None} == \
+        {k: v[2] for k, v in corpora.without_repeated_passages(docs | {8: ""}, 50).items()}
+
+
 @pytest.mark.parametrize("width", [200, 40])
 def test_strings_that_occur_twice_go(spark, width):
     found = suffix_dedup.remove_repeated_strings(corpora.table(spark, DOCS), width).collect()
