@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm import decontamination, language_id, near_dedup, sentencepiece_codec, substring_dedup
+from stockflow.llm.common import free_names
 from stockflow.session import scratch_folder
 from stockflow.sources.tables import table_path
 
@@ -36,8 +37,9 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Documents with the SentencePiece ids of their text in piece_ids, and in same_text whether these give the text back."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as source:
         model = source.read()
-    decoded = sentencepiece_codec.decode_pieces(sentencepiece_codec.encode_texts(docs, model), model, text="_decoded")
-    return decoded.withColumn("same_text", F.col("_decoded").eqNullSafe(F.col("text"))).drop("_decoded")
+    (text,) = free_names(docs, "decoded")
+    decoded = sentencepiece_codec.decode_pieces(sentencepiece_codec.encode_texts(docs, model), model, text=text)
+    return decoded.withColumn("same_text", F.col(text).eqNullSafe(F.col("text"))).drop(text)
 
 
 def _counted(docs: DataFrame) -> DataFrame:
