@@ -34,8 +34,8 @@ BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 SKETCH_WORDS = 8
 SET_WORDS = 32
-#: What a document's rows in its bands carry, and what a pair is judged by afterwards.
-BRIEF = ("doc_id", "sketch")
+FOLDED_WORDS = 8
+FOLDED = ("doc_id", "n_shingles", "sketch", "folded")
 SKETCHES = ("doc_id", "n_shingles", "sketch", "parity")
 _SEEDS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
 _FLIPS, _FACTORS = _SEEDS[:SAMPLES].astype(np.uint32), _SEEDS[SAMPLES:].astype(np.uint32) | np.uint32(1)
@@ -111,26 +111,21 @@ def _unlike_bits(a: str, b: str, words: int):
     return reduce(add, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(words)))
 
 
-def _may_link(similarity: float, other: str):
+def _may_link(similarity: float, other: str, bitmap: str = "parity", words: int = SET_WORDS):
     """Whether the sketches allow this similarity between a row's document and the one in columns with the prefix ``other``.
 
     With n shingles in both sets together, counted twice if shared, a pair of similarity s has n * (1 - s) / (1 + s) unlike ones.
     """
     unlike = (F.col("n_shingles") + F.col(f"{other}n_shingles")) * ((1 - similarity) / (1 + similarity)) + 1e-6
-    return (_alike(similarity, other)
-            & (_unlike_bits("parity", f"{other}parity", SET_WORDS) <= unlike))
+    return ((_unlike_bits("sketch", f"{other}sketch", SKETCH_WORDS) <= most_unlike_bits(similarity))
+            & (_unlike_bits(bitmap, f"{other}{bitmap}", words) <= unlike))
 
 
-def _alike(similarity: float, other: str):
-    """Whether the odd sketches of the samples allow this similarity."""
-    return _unlike_bits("sketch", f"{other}sketch", SKETCH_WORDS) <= most_unlike_bits(similarity)
-
-
-def _possible(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) that both sketches of their documents allow."""
-    other = sketches.toDF("a", *(f"a_{c}" for c in SKETCHES[1:]))
-    return (pairs.join(other, "a").join(sketches.withColumnRenamed("doc_id", "b"), "b")
-            .where(_may_link(similarity, "a_")).select("a", "b"))
+def _folded(sketches: DataFrame) -> DataFrame:
+    """Sketches for rows that many bands repeat: the bitmap of the set folded to FOLDED_WORDS, which still misses no pair."""
+    folds = [reduce(lambda x, y: x.bitwiseXOR(y), (F.col("parity")[i] for i in range(first, SET_WORDS, FOLDED_WORDS)))
+             for first in range(FOLDED_WORDS)]
+    return sketches.select("doc_id", "n_shingles", "sketch", F.array(*folds).alias("folded"))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -161,15 +156,15 @@ def _open_members(members: DataFrame, component: DataFrame, sketches: DataFrame)
     """Members of bands that hold more than one component, with theirs, the band's smallest (main) and their sketches."""
     placed = stored(members.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
     mixed = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("most")).where("main < most")
-    return placed.join(mixed.select("band", "main"), "band").join(sketches.select(*BRIEF), "doc_id")
+    return placed.join(mixed.select("band", "main"), "band").join(_folded(sketches), "doc_id")
 
 
 def _neighbours(members: DataFrame, similarity: float, most: int = 4) -> DataFrame:
     """Pairs (a, b) from different components: of each document's neighbours in a chance order of its
     bands, the ``most`` with the closest sketches."""
     by_chance = Window.partitionBy("band").orderBy(F.xxhash64("doc_id", "band"))
-    next_to = members.select("*", *(F.lag(c).over(by_chance).alias(f"near_{c}") for c in ("component", *BRIEF)))
-    best = (next_to.where("component <> near_component").where(_alike(similarity, "near_"))
+    next_to = members.select("*", *(F.lag(c).over(by_chance).alias(f"near_{c}") for c in ("component", *FOLDED)))
+    best = (next_to.where("component <> near_component").where(_may_link(similarity, "near_", "folded", FOLDED_WORDS))
             .select("doc_id", F.struct(_unlike_bits("sketch", "near_sketch", SKETCH_WORDS).alias("bits"),
                                        F.col("near_doc_id").alias("a")).alias("near"))
             .groupBy("doc_id").agg(F.slice(F.array_sort(F.collect_set("near")), 1, most).alias("best")))  # one a band at most
@@ -203,16 +198,15 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     links = stored(_confirmed(stored(pairs), docs, similarity))
     component = connected_components(links).toDF("doc_id", "component")
 
-    near = _neighbours(_open_members(members, component, sketches), similarity)
-    near = stored(_possible(near, sketches, similarity))
+    near = stored(_neighbours(_open_members(members, component, sketches), similarity))
     links = stored(links.union(_confirmed(near, docs, similarity)))
     component = stored(connected_components(links).toDF("doc_id", "component"))
 
     left = _open_members(members, component, sketches)
-    others = left.where("component > main").select("band", *(F.col(c).alias(f"a_{c}") for c in ("component", *BRIEF)))
-    rest = (others.join(left, "band").where((F.col("component") < F.col("a_component")) & _alike(similarity, "a_"))
+    others = left.where("component > main").select("band", *(F.col(c).alias(f"a_{c}") for c in ("component", *FOLDED)))
+    rest = (others.join(left, "band").where((F.col("component") < F.col("a_component")) & _may_link(similarity, "a_", "folded", FOLDED_WORDS))
             .select(F.col("a_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-    more = stored(_confirmed(stored(_possible(rest, sketches, similarity)), docs, similarity))
+    more = stored(_confirmed(stored(rest), docs, similarity))
     component = stored(connected_components(links.union(more)).toDF("first_id", "component"))
 
     return (signed.select("doc_id", "n_shingles", *same)
