@@ -22,11 +22,12 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from sentencepiece import sentencepiece_model_pb2
 
 from stockflow.llm.text_hash import text_blocks
-from stockflow.llm.word_ids import BLOCK_BYTES, WordIds, gather_runs, list_column
+from stockflow.llm.word_ids import WordIds, gather_runs, list_column
 
 MARK = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 17
+BLOCK_BYTES = 1 << 19
 _MARKED = re.compile(f"{MARK}+[^{MARK}]*")
 
 
@@ -138,10 +139,9 @@ def _pieces(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
-@lru_cache(maxsize=1)
 def _encoder(model: bytes) -> WordIds:
-    """One encoder for all tasks of a Python worker, so that they share its words."""
-    return WordIds(_pieces(model).encode_words)
+    """An encoder for one task. It goes with its words when the task ends, as Spark keeps the Python worker for other jobs."""
+    return WordIds(_pieces(model).encode_words, kept_words=1 << 17, kept_ids=1 << 20)
 
 
 def marked_words(text: str) -> list[str]:

@@ -10,9 +10,9 @@ import pyarrow as pa
 
 #: Bytes of text to encode at a time: the more, the fewer words are looked up twice.
 BLOCK_BYTES = 2 << 20
-#: Words and ids to remember: about 50 MB (a word takes some 160 bytes, an id 4).
-KEPT_WORDS = 1 << 18
-KEPT_IDS = 1 << 21
+#: Words and ids to remember: up to 300 MB. A word takes some 160 bytes, an id 4.
+KEPT_WORDS = 3 << 19
+KEPT_IDS = 1 << 23
 
 
 def gather_runs(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -27,19 +27,19 @@ class WordIds:
     """Encodes each distinct word once while it is remembered.
 
     ``encode`` takes a list of new words and returns a list of ids for each. After a block that ends
-    above KEPT_WORDS words or KEPT_IDS ids only the most used words stay, at most half of either, so memory
+    above ``kept_words`` words or ``kept_ids`` ids only the most used words stay, at most half of either, so memory
     stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], kept_words: int = KEPT_WORDS, kept_ids: int = KEPT_IDS):
+        self._encode, self._kept_words, self._kept_ids = encode, kept_words, kept_ids
         self._at: dict[str, int] = {}
         self._starts, self._sizes, self._uses = (np.empty(0, np.int64) for _ in range(3))
         self._flat = np.empty(0, np.int32)
 
     def _forget(self) -> None:
-        most_used = np.argsort(-self._uses, kind="stable")[:KEPT_WORDS // 2]
-        kept = np.sort(most_used[np.cumsum(self._sizes[most_used]) <= KEPT_IDS // 2])
+        most_used = np.argsort(-self._uses, kind="stable")[:self._kept_words // 2]
+        kept = np.sort(most_used[np.cumsum(self._sizes[most_used]) <= self._kept_ids // 2])
         words = list(self._at)
         self._at = {words[i]: n for n, i in enumerate(kept)}
         self._flat = gather_runs(self._flat, self._starts[kept], self._sizes[kept])
@@ -58,7 +58,7 @@ class WordIds:
 
     def texts(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, number of ids of each) for texts given as their words."""
-        if len(self._at) > KEPT_WORDS or len(self._flat) > KEPT_IDS:
+        if len(self._at) > self._kept_words or len(self._flat) > self._kept_ids:
             self._forget()
         if new := set(chain.from_iterable(texts)).difference(self._at):
             self._learn(sorted(new))
