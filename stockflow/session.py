@@ -14,8 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Stream state (the movement stream's seen transaction ids) lives in RocksDB on executor disk,
-    # not in executor memory.
+    # State of streaming queries lives in RocksDB on executor disk, not in executor memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
