@@ -2,10 +2,11 @@
 
 File tables cannot enforce constraints, so each stored table's declared rules live here as data:
 NOT NULL columns, maximum text lengths, range and domain checks, unique keys and foreign keys.
-Row rules are one projection per table (``array_compact`` of the broken rule names, then
-``explode``), so a table is scanned once however many rules it has. Key and reference checks are
-one aggregate or one anti join each; the parent side of a reference is a distinct key set that
-adaptive execution broadcasts when it is small. As in SQL, a check whose condition is NULL passes.
+Each row states facts: the keys it holds, the keys it refers to and the row rules it breaks. The facts
+of all tables meet in one aggregate (``gather_facts``), which shows repeated keys, references without a
+parent and broken rules together, so a table is scanned once however many rules it has. Facts are counted
+before they are shuffled, so a product that most movements refer to costs one row a task. As in SQL, a
+check whose condition is NULL passes.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.replenishment import ntz
+from stockflow.session import checkpoint_root
 from stockflow.sources.schemas import SCHEMAS
 
 
@@ -154,14 +156,15 @@ DUPLICATE_KEYS = [
 VIOLATION_COLUMNS = ["table_name", "row_key", "rule", "column_name", "value"]
 
 
-def _key_text(columns: list[str]) -> Column:
-    if len(columns) == 1:
-        return F.col(columns[0]).cast("string")
-    parts = []
-    for c in columns:
-        parts += [F.lit("|")] if parts else []
-        parts.append(F.col(c).cast("string"))
-    return F.concat(*parts)
+def _conditions(rules: TableRules) -> list[tuple[str, str, str]]:
+    """(SQL condition of a broken row, rule, column) of every NOT NULL, length and CHECK rule."""
+    return ([(f"{c} IS NULL", "not_null", c) for c in rules.not_null]
+            + [(f"length({c}) > {width}", "max_length", c) for c, width in rules.lengths.items()]
+            + [(f"NOT ({condition})", name, c) for name, (c, condition) in rules.checks.items()])
+
+
+def _any(conditions: list[str]) -> str:
+    return " OR ".join(f"coalesce({c}, false)" for c in conditions)
 
 
 def row_violations(df: DataFrame, table: str, rules: TableRules) -> DataFrame:
@@ -170,36 +173,66 @@ def row_violations(df: DataFrame, table: str, rules: TableRules) -> DataFrame:
     Rows that break nothing (nearly all of them) are dropped by one filter before any per-row
     array is built; the filter is a plain predicate inside the scan's generated code.
     """
-    found = []
-    for c in rules.not_null:
-        found.append((F.col(c).isNull(), "not_null", c))
-    for c, width in rules.lengths.items():
-        found.append((F.length(F.col(c)) > width, "max_length", c))
-    for name, (c, condition) in rules.checks.items():
-        found.append((~F.expr(condition), name, c))
-    broken = F.array_compact(F.array(*[
-        F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"),
-                              F.col(c).cast("string").alias("value")))
-        for cond, rule, c in found]))
-    any_broken = None
-    for cond, _, _ in found:
-        cond = F.coalesce(cond, F.lit(False))
-        any_broken = cond if any_broken is None else any_broken | cond
-    key = df.columns[0]
-    return (df.filter(any_broken)
-            .select(F.col(key).cast("string").alias("row_key"), F.explode(broken).alias("_v"))
-            .select(F.lit(table).alias("table_name"), "row_key", "_v.rule", "_v.column_name", "_v.value"))
+    found = _conditions(rules)
+    broken = ", ".join(f"IF({cond}, named_struct('rule', '{rule}', 'column_name', '{c}', 'value', string({c})), NULL)"
+                       for cond, rule, c in found)
+    return (df.filter(_any([cond for cond, _, _ in found]))
+            .selectExpr(f"string({df.columns[0]}) AS row_key", f"inline(array_compact(array({broken})))")
+            .select(F.lit(table).alias("table_name"), "row_key", "rule", "column_name", "value"))
+
+
+def _fact(number: int, columns: list[str], reference: int = 0) -> str:
+    key = ", ".join(f"string({c})" for c in columns)
+    return f"named_struct('fact', {number}, 'key', array({key}), 'reference', {reference}L)"
+
+
+def gather_facts(tables: dict[str, DataFrame], keys: list[tuple[str, list[str]]], references=(),
+                 checks: list[tuple[str, str, str, str]] = ()) -> DataFrame:
+    """What the rows of all tables say about their keys, references and rules, from one scan of each table.
+
+    ``keys`` lists (table, key columns), among them every key that ``references`` name; ``checks`` lists
+    (table, SQL condition of a broken row, rule, column). Returns (fact, key, copies, references), one row per:
+
+    * key value: ``fact`` is the key's position in ``keys``, ``copies`` the rows that hold it (0: a lost
+      reference) and ``references`` has bit i set where the i-th reference (of up to 63) names the value;
+    * broken rule and (first column, value) of the rows that break it: ``fact`` is the rule's position in
+      ``checks`` after all keys, ``copies`` the number of those rows.
+
+    Expressions are SQL text: one call a table, where a column object for each rule takes thousands.
+    """
+    parts = []
+    for name, df in tables.items():
+        facts = [_fact(n, columns) for n, (table, columns) in enumerate(keys) if table == name]
+        facts += [f"IF({column} IS NULL, NULL, {_fact(keys.index((parent, [parent_key])), [column], 1 << i)})"
+                  for i, (child, column, parent, parent_key) in enumerate(references) if child == name]
+        lists = [f"array({', '.join(facts)})"] if facts else []
+        broken = [(cond, _fact(n, [df.columns[0], column]))
+                  for n, (table, cond, _, column) in enumerate(checks, len(keys)) if table == name]
+        if broken:
+            # The list of broken rules is only built for rows that break one.
+            found = ", ".join(f"IF({cond}, {fact}, NULL)" for cond, fact in broken)
+            lists.append(f"IF({_any([cond for cond, _ in broken])}, array({found}), "
+                         "CAST(array() AS array<struct<fact:int,key:array<string>,reference:bigint>>))")
+        if lists:
+            parts.append(df.selectExpr(f"inline(concat({', '.join(lists)}))").filter("fact IS NOT NULL"))
+    return _union(parts).groupBy("fact", "key").agg(F.count_if(F.col("reference") == 0).alias("copies"),
+                                                    F.bit_or("reference").alias("references"))
+
+
+def _name_of(fact: str, names: list[str]) -> Column:
+    return F.expr(f"element_at(array({', '.join(repr(n) for n in names)}), {fact} + 1)")
+
+
+def _joined_key() -> Column:
+    """Key columns joined by '|', NULL where one of them is."""
+    return F.when(~F.exists("key", lambda k: k.isNull()), F.array_join("key", "|"))
 
 
 def duplicate_keys(tables: dict[str, DataFrame], keys=DUPLICATE_KEYS) -> DataFrame:
     """Key values held by two or more rows, with the number of rows holding them (identical rows count)."""
-    parts = []
-    for table, label, columns in keys:
-        df = tables[table]
-        counted = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
-                   .select(F.lit(label).alias("table_name"), _key_text(columns).alias("key_value"), "copies"))
-        parts.append(counted)
-    return _union(parts)
+    facts = gather_facts({table: tables[table] for table, _, _ in keys}, [(table, columns) for table, _, columns in keys])
+    return facts.filter(F.col("copies") > 1).select(
+        _name_of("fact", [label for _, label, _ in keys]).alias("table_name"), _joined_key().alias("key_value"), "copies")
 
 
 def orphan_references(tables: dict[str, DataFrame], references=REFERENCES) -> DataFrame:
@@ -229,23 +262,62 @@ def orphan_references(tables: dict[str, DataFrame], references=REFERENCES) -> Da
     return _union(parts)
 
 
+def _rows_that_refer(tables: dict[str, DataFrame], keys: list[tuple[str, list[str]]], references,
+                     lost: DataFrame) -> DataFrame:
+    """The child rows that hold a lost (fact, value), as violations; verbatim repeats give one row."""
+    parts = []
+    for child in dict.fromkeys(child for child, *_ in references):
+        df = tables[child]
+        held = ", ".join(f"named_struct('fact', {keys.index((parent, [parent_key]))}, 'column_name', '{column}', "
+                         f"'value', string({column}))"
+                         for c, column, parent, parent_key in references if c == child)
+        parts.append(df.selectExpr(f"'{child}' AS table_name", f"string({df.columns[0]}) AS row_key",
+                                   f"inline(array({held}))"))
+    return (_union(parts).join(lost, ["fact", "value"], "left_semi")
+            .select("table_name", "row_key", F.lit("foreign_key").alias("rule"), "column_name", "value").distinct())
+
+
 def validate_tables(tables: dict[str, DataFrame], rules: dict[str, TableRules] = RULES,
                     references=REFERENCES) -> DataFrame:
-    """Every violation of every declared rule: row rules, key uniqueness and references, one table."""
-    parts = [row_violations(tables[t], t, r) for t, r in rules.items() if t in tables]
-    for table, r in rules.items():
-        if table not in tables:
-            continue
-        for name, columns in r.unique.items():
-            dup = (tables[table].groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-                   .select(F.lit(table).alias("table_name"), _key_text(columns).alias("row_key"),
-                           F.lit("duplicate_" + name).alias("rule"), F.lit(",".join(columns)).alias("column_name"),
-                           F.col("_n").cast("string").alias("value")))
-            parts.append(dup)
-    refs = [r for r in references if r[0] in tables and r[2] in tables]
-    orphans = orphan_references(tables, refs)
-    parts.append(orphans.select(F.col("child_table").alias("table_name"), F.col("child_key").alias("row_key"),
-                                F.lit("foreign_key").alias("rule"), F.col("fk_column").alias("column_name"), "value"))
+    """Every violation of every declared rule: row rules, key uniqueness and references, one table.
+
+    One aggregate over one scan of each table finds them all; its findings are checkpointed. Only child
+    tables with references that have no parent are read again, for the rows that hold them.
+    """
+    rules = {table: r for table, r in rules.items() if table in tables}
+    references = [r for r in references if r[0] in tables and r[2] in tables]
+    unique = [(table, name, columns) for table, r in rules.items() for name, columns in r.unique.items()]
+    keys = [(table, columns) for table, _, columns in unique]
+    for _, _, parent, parent_key in references:
+        if (parent, [parent_key]) not in keys:
+            keys.append((parent, [parent_key]))
+    checks = [(table, *condition) for table, r in rules.items() for condition in _conditions(r)]
+
+    fact, copies = F.col("fact"), F.col("copies")
+    is_check = fact >= len(keys)
+    repeated = (fact < len(unique)) & (copies > 1)
+    facts = gather_facts(tables, keys, references, checks).filter(is_check | repeated | (copies == 0))
+    checkpoint_root(facts.sparkSession)
+    facts = facts.checkpoint()
+
+    names = ([(table, "duplicate_" + name, ",".join(columns)) for table, name, columns in unique]
+             + [("", "", "")] * (len(keys) - len(unique)) + [(table, rule, column) for table, _, rule, column in checks])
+    labels = [_name_of("fact", list(part)).alias(label)
+              for label, part in zip(["table_name", "rule", "column_name"], zip(*names))]
+    duplicates = facts.filter(repeated).select(*labels, _joined_key().alias("row_key"), copies.cast("string").alias("value"))
+    # Equal findings were counted; each row that breaks a rule is listed again, in runs of 10,000.
+    last = copies - 1
+    broken = (facts.filter(is_check)
+              .withColumn("_run", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(10_000).cast("bigint"))))
+              .withColumn("_row", F.explode(F.sequence("_run", F.least(F.col("_run") + 9_999, last))))
+              .select(*labels, F.col("key")[0].alias("row_key"), F.col("key")[1].alias("value")))
+    parts = [duplicates, broken]
+
+    lost = facts.filter(copies == 0)
+    failing = lost.agg(F.bit_or("references")).first()[0] or 0
+    failing = [r for i, r in enumerate(references) if failing >> i & 1]
+    if failing:
+        parts.append(_rows_that_refer(tables, keys, failing, lost.select("fact", F.col("key")[0].alias("value"))))
     return _union(parts).select(*VIOLATION_COLUMNS)
 
 

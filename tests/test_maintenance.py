@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,8 +10,9 @@ import pytest
 
 from stockflow.operators import quality as q
 from stockflow.plans import maintenance as mt
+from stockflow.sources import load_tables
 from stockflow.sources.schemas import INVENTORY_MASTER, INVENTORY_TRANSACTIONS, PO_LINE_ITEMS, PRODUCTS
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck_rows
 
 CASES = [
     (mt.duplicate_keys, mt.DUPLICATE_KEYS_SQL),
@@ -61,6 +63,36 @@ def test_validate_lists_keys_and_references(spark):
     assert got == {("products", "P1", "duplicate_primary_key"), ("inventory_master", "I2", "foreign_key")}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validation_finds_what_the_single_checks_find(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    tables = load_tables(spark, base, mt.STORED)
+    got = Counter(map(tuple, mt.validate_master_data(spark, base).collect()))
+    rows = Counter(tuple(r) for t, rules in q.RULES.items() for r in q.row_violations(tables[t], t, rules).collect())
+    orphans = Counter((t, key, "foreign_key", column, value)
+                      for t, key, column, value in duck_rows(base, mt.ORPHAN_REFERENCES_SQL)[1])
+    keys = Counter((t.split(":")[0], key, str(n)) for t, key, n in duck_rows(base, mt.DUPLICATE_KEYS_SQL)[1])
+    repeated = Counter({v: n for v, n in got.items() if v[2].startswith("duplicate_")})
+    assert got - repeated == rows + orphans
+    # Duplicate locations and suppliers are only listed by the validation.
+    assert Counter((t, key, n) for t, key, _, _, n in repeated.elements() if t not in ("locations", "suppliers")) == keys
+
+
+def test_validation_lists_every_repeat_and_null(spark):
+    rows = [("I1", None, "L1", -1, 1, 1, 1, None, None)] * 20_001 + [("I2", "P9", None, 1, 1, 1, 1, None, None)] * 2
+    tables = {"products": _products(spark, ["P1"]), "inventory_master": spark.createDataFrame(rows, INVENTORY_MASTER)}
+    got = Counter((r["row_key"], r["rule"], r["column_name"], r["value"]) for r in q.validate_tables(tables).collect())
+    assert got == {
+        ("I1", "not_null", "product_id", None): 20_001, ("I1", "current_stock_min", "current_stock", "-1"): 20_001,
+        ("I2", "not_null", "location_id", None): 2, ("I2", "foreign_key", "product_id", "P9"): 1,
+        ("I1", "duplicate_primary_key", "inventory_id", "20001"): 1, ("I2", "duplicate_primary_key", "inventory_id", "2"): 1,
+        (None, "duplicate_position", "product_id,location_id", "20001"): 1,
+        (None, "duplicate_position", "product_id,location_id", "2"): 1,
+    }
+    empty = {name: df.limit(0) for name, df in tables.items()}
+    assert q.validate_tables(empty).count() == 0
+
+
 def test_remap_moves_children_and_leaves_taken_forms(spark):
     products = _products(spark, [" p1 ", "P2", "p2", "P3"])
     inv = spark.createDataFrame([("I1", " p1 ", "L1", 1, 1, 1, 1, None, None),
