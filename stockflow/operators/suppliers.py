@@ -14,6 +14,7 @@ deliveries never lands in one join task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -163,30 +164,41 @@ def rating_bands(scores: DataFrame, close_gaps: bool = False) -> DataFrame:
     return scores.select("performance_id", "quality_rating", band.alias("rating_band"))
 
 
-# grouping_id() of each scorecard level over (supplier_id, country, supplier_type, performance_month,
-# performance_id); the first column is the highest bit.
-SCORECARD_LEVELS = {0: "delivery", 1: "month", 3: "type", 7: "supplier", 31: "total"}
+# Scorecard levels from the finest up, with the keys that each one groups by.
+SCORECARD_LEVELS = {
+    "delivery": ["supplier_id", "country", "supplier_type", "performance_month", "performance_id"],
+    "month": ["supplier_id", "country", "supplier_type", "performance_month"],
+    "type": ["supplier_id", "country", "supplier_type"],
+    "supplier": ["supplier_id", "country"],
+    "total": [],
+}
 
 
 def supplier_scorecard(scores: DataFrame) -> DataFrame:
-    """Measures at supplier, type, month and delivery level plus a grand total, in one grouping-sets pass."""
-    keys = ["supplier_id", "country", "supplier_type", "performance_month", "performance_id"]
-    sets = [keys[:2], keys[:3], keys[:4], keys, []]
-    sum_d = F.sum("qty_delivered")
-    grouped = scores.groupingSets(sets, *keys).agg(
-        F.grouping_id().alias("_gid"),
-        F.avg(_rating()).alias("avg_rating"),
-        F.avg("quality_score").alias("avg_quality_score"),
-        F.avg(F.col("on_time_score").cast("double")).alias("avg_on_time_score"),
-        F.when(sum_d != 0, 100.0 * F.sum("qty_rejected").cast("double") / sum_d.cast("double")).alias("reject_pct"),
-        F.count_distinct("po_number").alias("distinct_pos"),
-    )
-    level = None
-    for gid, name in SCORECARD_LEVELS.items():
-        level = F.when(F.col("_gid") == gid, name) if level is None else level.when(F.col("_gid") == gid, name)
-    return grouped.select(level.alias("level"), "supplier_id", "supplier_type", "performance_month",
-                          "performance_id", "country", "avg_rating", "avg_quality_score", "avg_on_time_score",
-                          "reject_pct", "distinct_pos")
+    """Measures at supplier, type, month and delivery level plus one total row, also for an empty table.
+
+    Each level is rolled up from the sums per order of the level below, so the deliveries are read and
+    shuffled once, and distinct orders are counted as the rows left per group. A supplier with most of
+    the deliveries is spread over its orders.
+    """
+    measures = {"rating": _rating(), "quality": F.col("quality_score"), "on_time": F.col("on_time_score")}
+    sums = scores.select(*SCORECARD_LEVELS["delivery"], "po_number", "qty_delivered", "qty_rejected",
+                         *[c.alias(name) for name, c in measures.items()],
+                         *[c.isNotNull().cast("int").alias("n_" + name) for name, c in measures.items()])
+    added = [F.sum(c).alias(c) for c in sums.columns[len(SCORECARD_LEVELS["delivery"]) + 1:]]
+    rejected = 100.0 * F.col("qty_rejected").cast("double") / F.col("qty_delivered").cast("double")
+    levels = []
+    for level, keys in SCORECARD_LEVELS.items():
+        sums = sums.groupBy(*keys, "po_number").agg(*added)
+        groups = sums.groupBy(*keys).agg(*added, F.count("po_number").alias("distinct_pos"))
+        levels.append(groups.select(
+            F.lit(level).alias("level"),
+            *[F.col(c) if c in keys else F.lit(None).cast("string").alias(c)
+              for c in ["supplier_id", "supplier_type", "performance_month", "performance_id", "country"]],
+            *[F.when(F.col("n_" + name) > 0, F.col(name).cast("double") / F.col("n_" + name)).alias(out)
+              for name, out in zip(measures, ["avg_rating", "avg_quality_score", "avg_on_time_score"])],
+            F.when(F.col("qty_delivered") != 0, rejected).alias("reject_pct"), "distinct_pos"))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def supplier_mean_rating(perf: DataFrame, suppliers: DataFrame) -> DataFrame:
