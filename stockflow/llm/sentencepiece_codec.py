@@ -11,6 +11,7 @@ of which there is exactly one. Either way the pieces equal those of the sentence
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -111,11 +112,13 @@ class PieceModel:
                             piece = longer
                             break
                 else:
-                    best = total[end - 1] + (scores[ids[piece]] if piece in ids else self.unknown)
-                    for longer in longer_pieces:
-                        score = total[end - len(longer)] + scores[ids[longer]]
+                    # Of equally good paths the one with the longest last piece counts, as in the library.
+                    best = -math.inf
+                    for last_piece in [*longer_pieces, piece]:
+                        known = scores[ids[last_piece]] if last_piece in ids else self.unknown
+                        score = total[end - len(last_piece)] + known
                         if score > best:
-                            best, piece = score, longer
+                            best, piece = score, last_piece
                     total.append(best)
                 last.append(piece)
                 open_ends.append(open_end)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 from tests.llm import corpora
 from tokenizers import Tokenizer
 
@@ -38,6 +40,23 @@ def test_pieces_equal_the_library_and_come_back(spark, tokenizers):
         assert found[k] == (None if text is None else library.encode(text), text)
 
 
+def test_best_paths_equal_the_library_on_ties():
+    # A unigram model written out for the test; its whole scores make many paths equally good.
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, True
+    model.normalizer_spec.add_dummy_prefix, model.normalizer_spec.remove_extra_whitespaces = True, False
+    model.pieces.add(piece="<unk>", score=0, type=2)
+    for byte in range(256):
+        model.pieces.add(piece=f"<0x{byte:02X}>", score=0, type=6)
+    scores = {"▁": -2, "a": -1, "b": -2, "▁a": -3, "ab": -3, "ba": -3, "aa": -2, "aab": -4, "bab": -5, "▁ab": -5, "abab": -6}
+    for piece, score in scores.items():
+        model.pieces.add(piece=piece, score=score, type=1)
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+    words = sorted("▁" + "".join(letters) for n in range(8) for letters in itertools.product("abc"[:2 + (n < 6)], repeat=n))
+    found = sentencepiece_codec.PieceModel(model.SerializeToString()).encode_words(words)
+    assert {w: list(ids) for w, ids in zip(words, found) if w != "▁"} == {w: library.encode(w[1:]) for w in words if w != "▁"}
+
+
 def test_the_corpus_says_which_texts_come_back_from_their_pieces(spark):
     """Made-up texts; the second holds the mark that stands for a space."""
     docs = spark.createDataFrame([(1, "plain  text "), (2, "a▁b"), (3, None)], "doc_id long, text string")
