@@ -246,13 +246,34 @@ def apply_changes(inv: DataFrame, changes: DataFrame, existing_audit: DataFrame
     return done
 
 
+def _in_changed_buckets(before: DataFrame, after: DataFrame, buckets: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
+    """The rows of both snapshots whose bucket of inventory_ids does not hold the same rows in both.
+
+    Buckets are compared by row count and 96 bits of row hashes, added up before the shuffle. Only the numbers
+    of buckets that differ are broadcast: 8 bytes each, so 8 MB at most.
+    """
+    # Spark's hashes pass over nulls, so which columns are null is hashed as well.
+    row = ["inventory_id", *IMAGE, *[F.col(c).isNull() for c in IMAGE]]
+    bucket = F.pmod(F.xxhash64("inventory_id"), F.lit(buckets))
+    signed = [df.select(bucket.alias("_bucket"), F.lit(sign).alias("sign"), F.xxhash64(*row).alias("mixed"),
+                        (F.lit(sign) * F.shiftright(F.xxhash64(F.lit("row"), *row), 32)).alias("added"))
+              for df, sign in ((before, 1), (after, -1))]
+    differ = (signed[0].unionByName(signed[1]).groupBy("_bucket")
+              .agg(F.sum("sign").alias("rows"), F.bit_xor("mixed").alias("mixed"), F.sum("added").alias("added"))
+              .where("rows <> 0 OR mixed <> 0 OR added <> 0").select("_bucket"))
+    old, new = (df.join(F.broadcast(differ), bucket == F.col("_bucket"), "left_semi") for df in (before, after))
+    return old, new
+
+
 def snapshot_audit(before: DataFrame, after: DataFrame, changed_by: str, as_of,
                    existing_audit: DataFrame | None = None) -> DataFrame:
     """Audit rows from two snapshots of the inventory table: INSERT, DELETE, or UPDATE where any column differs.
 
-    A full outer join on inventory_id with null-safe comparison of every column, so a value that
-    becomes NULL (or stops being NULL) counts as a change.
+    A full outer join on inventory_id (unique and never NULL) with null-safe comparison of every column, so a
+    value that becomes NULL (or stops being NULL) counts as a change. Rows in buckets that are the same in both
+    snapshots are left out before the join, so a table with few changes is hardly shuffled.
     """
+    before, after = _in_changed_buckets(before, after)
     old = before.select("inventory_id", *[F.col(c).alias("old_" + c) for c in IMAGE], F.lit(True).alias("_old"))
     new = after.select("inventory_id", *[F.col(c).alias("new_" + c) for c in IMAGE], F.lit(True).alias("_new"))
     both = old.join(new, "inventory_id", "full_outer")

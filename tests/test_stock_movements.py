@@ -324,6 +324,22 @@ def test_running_balance_splits_a_hot_position_across_partitions(spark):
     assert got == expected
 
 
+def test_snapshot_audit_joins_only_buckets_that_differ(spark):
+    def snapshot(rows):
+        return spark.createDataFrame([(f"I{i:04}", "P", "L", *rest) for i, rest in rows.items()], INVENTORY_MASTER)
+
+    rows = {i: (i, 5, 9, 1, None, None) for i in range(2000)} | {7: (None, 5, 9, 1, None, None)}
+    # A value that moves from one column to its neighbour, a row that goes and one that comes.
+    changed = {i: r for i, r in rows.items() if i != 11} | {7: (5, None, 9, 1, None, None), 2000: (1, 1, 1, 1, None, None)}
+    before, after = snapshot(rows), snapshot(changed)
+    got = [(r["audit_id"], r["operation_type"]) for r in
+           ch.snapshot_audit(before, after, "tester", datetime(2026, 1, 1)).orderBy("audit_id").collect()]
+    assert [op for _, op in got] == ["UPDATE", "DELETE", "INSERT"]
+    assert ch.snapshot_audit(before, before, "tester", datetime(2026, 1, 1)).count() == 0
+    old, new = ch._in_changed_buckets(before, after)
+    assert 2 <= old.count() < 20 and 2 <= new.count() < 20
+
+
 def test_snapshot_audit_lists_inserts_deletes_and_real_updates(spark):
     made = datetime(2025, 1, 1)
     before = spark.createDataFrame([
