@@ -14,6 +14,10 @@ from stockflow.sources import read_table, stream_table
 from stockflow.session import scratch_folder
 from stockflow.streaming import loads
 
+#: A batch takes waiting files up to this size. Each batch has steps that cost the same for a small file as for
+#: a large one, so their number must follow the volume and not how many files it came in.
+BATCH_BYTES = 512 << 20
+
 
 def _run(query) -> None:
     query.awaitTermination()
@@ -22,9 +26,9 @@ def _run(query) -> None:
 
 
 def stream_inventory_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Post movements as they arrive, one file per batch; each transaction_id is reported once."""
+    """Post movements as they arrive; each transaction_id is reported once."""
     root = scratch_folder(spark, "stream_inventory_transactions")
-    stream = stream_table(spark, base_dir, "inventory_transactions", max_files_per_trigger=1)
+    stream = stream_table(spark, base_dir, "inventory_transactions", max_bytes_per_trigger=BATCH_BYTES)
     _run(loads.start_posting(stream, read_table(spark, base_dir, "inventory_master"), f"{root}/out",
                              f"{root}/checkpoint"))
     return loads.posting_results(spark, f"{root}/out")

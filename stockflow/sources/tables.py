@@ -25,11 +25,16 @@ def load_tables(spark: SparkSession, base_dir: str, names: Iterable[str]) -> dic
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a stored table as a file stream: every Parquet file that lands under it is one input."""
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Read a stored table as a file stream: every Parquet file that lands under it is one input.
+
+    A batch takes as many waiting files as one of the two limits allows, and always at least one.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     path = table_path(base_dir, name)
     if is_folder(spark, path):
         return reader.parquet(path)

@@ -6,9 +6,9 @@ so a restart resumes with the next file and never re-reads one; every batch writ
 and the table rows it changes to folders named by its batch id, so a batch that is replayed after a
 failure overwrites its own outputs instead of adding to them.
 
-* Movement posting keeps the transaction ids it has seen on storage, by day of the movement. A batch
-  reads only the days it has movements of, so a re-sent movement is reported once however late it comes
-  and the stream carries no state.
+* Movement posting keeps the transaction ids it has seen on storage, in order of the movement's day. A batch
+  reads only the files with days it has movements of, so a re-sent movement is reported once however late it
+  comes and the stream carries no state.
 * Transfers and keyed changes are folds over the inventory table: a batch starts from the
   table the previous batch left and applies the rows whose turn has come in sequence order.
   Rows that arrive ahead of their turn wait; closing the stream applies those behind a gap.
@@ -31,7 +31,7 @@ from stockflow.operators import changes as ch
 from stockflow.operators import deliveries as dl
 from stockflow.operators import movements as mv
 from stockflow.operators import transfers as tr
-from stockflow.operators.replenishment import INVENTORY_COLUMNS, POSITION, ntz
+from stockflow.operators.replenishment import INVENTORY_COLUMNS, MOVED, POSITION, ntz
 from stockflow.sources.schemas import ETL_RUN_LOG, INVENTORY_CHANGES, TRANSFER_REQUESTS
 from stockflow.streaming import sequence as sq
 from stockflow.streaming import snapshots as sn
@@ -65,34 +65,42 @@ def _unseen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
 
     Copies of a movement are identical and so of one day: only ids of the batch's days are read.
     """
+    if batch_id == 0:
+        return batch
     days = [r[0] for r in batch.select(_day()).distinct().collect()]  # one row per calendar day in the batch
     seen = sn.read_runs(batch.sparkSession, root, batch_id, batch.select("transaction_id", _day()).schema).where(F.col("day").isin(days))
     return batch.join(seen.select("transaction_id"), "transaction_id", "left_anti")
 
 
+def _by_day(ids: DataFrame) -> DataFrame:
+    """Ids in files of neighbouring days: as many files as the ids fill, and the scan skips those of other days."""
+    return ids.repartitionByRange("day", "transaction_id").sortWithinPartitions("day")
+
+
 def _day():
-    return F.coalesce(F.to_date("transaction_date").cast("string"), F.lit("none")).alias("day")
+    """The movement's day; those without a date share one."""
+    return F.coalesce(F.to_date("transaction_date"), F.lit("1970-01-01").cast("date")).alias("day")
 
 
 def start_posting(txn_stream: DataFrame, inv: DataFrame, out_dir: str, checkpoint: str,
                   clock: Clock = datetime.now, available_now: bool = True) -> StreamingQuery:
     """Check arriving movements against the stored positions; write results and last-movement stamps.
 
-    ``out_dir/results`` and ``out_dir/stamps`` hold one folder per batch.
+    ``out_dir/results`` and ``out_dir/stamps`` hold one folder per batch. Results are stored with the movement's
+    position and day, from which the stamps and the ids seen follow.
     """
     out = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _unseen(batch, f"{out}/seen", batch_id)
-        posted = mv.post_transactions(new, inv).persist()
-        try:
-            sn.write_batch_output(mv.posting_results(posted), f"{out}/results", batch_id)
-            stamps = (posted.filter(F.col("status") == "ACCEPTED").select(*POSITION).distinct()
-                      .withColumn("stamped_at", ntz(clock())))
-            sn.write_batch_output(stamps, f"{out}/stamps", batch_id)
-            sn.write_run(posted.select("transaction_id", _day()), f"{out}/seen", batch_id, partition_by=("day",))
-        finally:
-            posted.unpersist()
+        new = _unseen(batch.select("transaction_id", *MOVED), f"{out}/seen", batch_id)
+        results = mv.post_transactions(new, inv).select(
+            "transaction_id", "status", "error_code", "reason", "new_stock", *POSITION, _day())
+        sn.write_batch_output(results, f"{out}/results", batch_id)
+        posted = inv.sparkSession.read.schema(results.schema).parquet(sn.batch_path(f"{out}/results", batch_id))
+        stamps = (posted.filter(F.col("status") == "ACCEPTED").select(*POSITION).distinct()
+                  .withColumn("stamped_at", ntz(clock())))
+        sn.write_batch_output(stamps, f"{out}/stamps", batch_id)
+        sn.write_run(_by_day(posted.select("transaction_id", "day")), f"{out}/seen", batch_id, _by_day)
 
     return _start(txn_stream, handle, checkpoint, available_now)
 

@@ -102,15 +102,14 @@ def read_runs(spark: SparkSession, root: str, batch_id: int, schema: StructType)
     return _read_runs(spark, root, paths, schema) if paths else spark.createDataFrame([], schema)
 
 
-def write_run(df: DataFrame, root: str, batch_id: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-              partition_by: tuple[str, ...] = ()) -> None:
+def write_run(df: DataFrame, root: str, batch_id: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Write one batch's rows, and whenever RUN folders of one size are full, write them again as one, merged.
 
     Batch ids follow on from 0. A row is written again only when its folder's size grows RUN times.
     """
     size, spark = 1, df.sparkSession
     while True:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root}/run={size}/batch={batch_id + 1 - size}")
+        df.write.mode("overwrite").parquet(f"{root}/run={size}/batch={batch_id + 1 - size}")
         size *= RUN
         if (batch_id + 1) % size:
             return

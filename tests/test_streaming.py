@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators import changes as ch
 from stockflow.plans import ingestion as ig
 from stockflow.plans import stock_movements as sm
+from stockflow.plans import streaming_jobs
 from stockflow.sources import read_table
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.streaming import loads
@@ -28,6 +31,11 @@ def _drop(table, folder: str, name: str) -> None:
     pq.write_table(table, os.path.join(folder, name))
 
 
+def _drop_link(source: str, folder: str, name: str) -> None:
+    os.makedirs(folder, exist_ok=True)
+    os.symlink(source, os.path.join(folder, name))
+
+
 def _split(base: str, name: str, column: str, parts: int):
     """The stored table cut into ``parts`` slices in order of ``column`` (a new file per slice)."""
     t = pq.read_table(f"{base}/{name}.parquet")
@@ -83,6 +91,38 @@ def test_posting_stream_reports_each_movement_once(spark, data_root, scratch):
     assert changed.count() == stamped.join(accepted, ["product_id", "location_id"], "left_semi").count()
 
 
+def test_ids_seen_fill_few_files_however_many_days_they_span(spark, scratch):
+    """400 movements, one a day; all values are made up for the test."""
+    first = datetime(2024, 1, 1)
+    rows = [(f"T{i}", "P", "L", "RECEIPT", 1, first + timedelta(days=i)) for i in range(400)]
+    spark.createDataFrame(rows, "transaction_id string, product_id string, location_id string, transaction_type string, "
+                                "quantity bigint, transaction_date timestamp_ntz").coalesce(1).write.parquet(f"{scratch}/src")
+    inv = spark.createDataFrame([], SCHEMAS["inventory_master"])
+    _run(loads.start_posting(_stream(spark, f"{scratch}/src", "inventory_transactions"), inv, f"{scratch}/out", f"{scratch}/ckpt"))
+    assert loads.posting_results(spark, f"{scratch}/out").count() == 400
+    files = [f for _, _, names in os.walk(f"{scratch}/out/seen") for f in names if f.endswith(".parquet")]
+    assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+STREAMED = [
+    (streaming_jobs.stream_inventory_transactions, "inventory_transactions"),
+]
+
+
+@pytest.mark.parametrize(("job", "table"), STREAMED, ids=[job.__name__ for job, _ in STREAMED])
+def test_small_files_share_a_batch(spark, data_root, scratch, monkeypatch, job, table):
+    base = f"{scratch}/tables"
+    for name in os.listdir(f"{data_root}/odd"):
+        if name != f"{table}.parquet":
+            _drop_link(f"{data_root}/odd/{name}", base, name)
+    whole = pq.read_table(f"{data_root}/odd/{table}.parquet")
+    for i in range(3):
+        _drop(whole.slice(i * 200, 200), f"{base}/{table}.parquet", f"part-{i}.parquet")
+    monkeypatch.setattr(streaming_jobs, "scratch_folder", lambda *_: f"{scratch}/run")
+    assert job(spark, base).count() > 0
+    assert [n for n in os.listdir(f"{scratch}/run/checkpoint/commits") if n.isdigit()] == ["0"]
+
+
 def test_a_movement_sent_again_many_batches_later_is_reported_once(spark, data_root, scratch, monkeypatch):
     monkeypatch.setattr(sn, "RUN", 2)
     base = f"{data_root}/odd"
