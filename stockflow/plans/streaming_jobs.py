@@ -66,7 +66,7 @@ def stream_low_stock_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_supplier_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load delivery feed files as they land and return the delivery table they leave."""
     root = scratch_folder(spark, "stream_supplier_deliveries")
-    stream = stream_table(spark, base_dir, "delivery_feed", max_files_per_trigger=1)
+    stream = stream_table(spark, base_dir, "delivery_feed", max_bytes_per_trigger=BATCH_BYTES)
     target = read_table(spark, base_dir, "supplier_performance")
     _run(loads.start_deliveries(stream, read_table(spark, base_dir, "purchase_orders"),
                                 read_table(spark, base_dir, "suppliers"), target, f"{root}/out",
