@@ -37,7 +37,7 @@ def stream_inventory_transactions(spark: SparkSession, base_dir: str) -> DataFra
 def stream_transfer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply transfer requests as they arrive, each against the stock earlier requests left."""
     root = scratch_folder(spark, "stream_transfer_requests")
-    stream = stream_table(spark, base_dir, "transfer_requests", max_files_per_trigger=1)
+    stream = stream_table(spark, base_dir, "transfer_requests", max_bytes_per_trigger=BATCH_BYTES)
     inv = read_table(spark, base_dir, "inventory_master")
     _run(loads.start_transfers(stream, inv, f"{root}/out", f"{root}/checkpoint"))
     loads.close_transfers(inv, f"{root}/out")
