@@ -46,7 +46,7 @@ def stream_transfer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _stream_changes(spark: SparkSession, base_dir: str, name: str) -> str:
     root = scratch_folder(spark, name)
-    stream = stream_table(spark, base_dir, "inventory_changes", max_files_per_trigger=1)
+    stream = stream_table(spark, base_dir, "inventory_changes", max_bytes_per_trigger=BATCH_BYTES)
     inv = read_table(spark, base_dir, "inventory_master")
     _run(loads.start_changes(stream, inv, f"{root}/out", f"{root}/checkpoint"))
     loads.close_changes(inv, f"{root}/out")
