@@ -106,6 +106,7 @@ def test_ids_seen_fill_few_files_however_many_days_they_span(spark, scratch):
 
 STREAMED = [
     (streaming_jobs.stream_inventory_audit, "inventory_changes"),
+    (streaming_jobs.stream_low_stock_alerts, "inventory_changes"),
     (streaming_jobs.stream_transfer_requests, "transfer_requests"),
     (streaming_jobs.stream_supplier_deliveries, "delivery_feed"),
     (streaming_jobs.stream_inventory_transactions, "inventory_transactions"),
