@@ -190,7 +190,10 @@ def supplier_scorecard(scores: DataFrame) -> DataFrame:
     levels = []
     for level, keys in SCORECARD_LEVELS.items():
         sums = sums.groupBy(*keys, "po_number").agg(*added)
-        groups = sums.groupBy(*keys).agg(*added, F.count("po_number").alias("distinct_pos"))
+        if not keys:  # a row without values, for the total of an empty table
+            nothing = scores.sparkSession.range(1).select(*[F.lit(None).cast(kind).alias(c) for c, kind in sums.dtypes])
+            sums = sums.unionByName(nothing)
+        groups = sums.groupBy(*(keys or [F.lit(0).alias("_all")])).agg(*added, F.count("po_number").alias("distinct_pos"))
         levels.append(groups.select(
             F.lit(level).alias("level"),
             *[F.col(c) if c in keys else F.lit(None).cast("string").alias(c)
