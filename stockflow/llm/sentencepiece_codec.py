@@ -15,6 +15,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from sentencepiece import sentencepiece_model_pb2
 
 from stockflow.llm.text_hash import text_blocks
-from stockflow.llm.word_ids import WordIds, gather_runs, list_column
+from stockflow.llm.word_ids import WordIds, gather_runs, joined_lists, list_column
 
 MARK = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
@@ -144,7 +145,7 @@ def _pieces(model: bytes) -> PieceModel:
 
 def _encoder(model: bytes) -> WordIds:
     """An encoder for one task. It goes with its words when the task ends, as Spark keeps the Python worker for other jobs."""
-    return WordIds(_pieces(model).encode_words, kept_words=1 << 17, kept_ids=1 << 20)
+    return WordIds(lambda words: joined_lists(_pieces(model).encode_words(words)), kept_words=1 << 17, kept_ids=1 << 20)
 
 
 def marked_words(text: str) -> list[str]:
@@ -170,7 +171,9 @@ def encode_texts(docs: DataFrame, model: bytes, column: str = "piece_ids") -> Da
             texts = batch.column("text")
             for first, last, _, _ in text_blocks(texts, BLOCK_BYTES):
                 part = batch.slice(first, last - first)
-                ids, counts = words.texts([marked_words(t or "") for t in part.column("text").to_pylist()])
+                cut = [marked_words(t or "") for t in part.column("text").to_pylist()]
+                sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+                ids, counts = words.texts(pa.array(chain.from_iterable(cut), pa.large_string()), sizes)
                 found = list_column(ids, counts, part.column("text").is_null())
                 yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, column])
 

@@ -17,17 +17,19 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockflow.llm.common import stored
-from stockflow.llm.text_hash import text_blocks
-from stockflow.llm.word_ids import BLOCK_BYTES, WordIds
+from stockflow.llm.text_hash import text_blocks, utf8_column
+from stockflow.llm.word_ids import BLOCK_BYTES, WordIds, gather_runs, joined_lists
 from stockflow.session import scratch_folder
 
 MAGIC = b"WMX1"
@@ -140,34 +142,84 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), folder) if folder.startswith("/") else fs.FileSystem.from_uri(folder)
 
 
-def space_words(text: str) -> list[str] | None:
-    """The text cut before single spaces and line feeds that follow a visible character, where
-    byte-level pre-tokenizers always cut too; None if other white space makes that uncertain."""
-    words = text.replace("\n", " \n").split(" ")
-    return None if "" in words or len(text.split()) != len(words) else words
+_BYTES = np.arange(256)
+_BREAK = (_BYTES == 0x20) | (_BYTES == 0x0A)
+_ASCII_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
+_BEYOND_ASCII = _BYTES >= 0x80
+#: First bytes of characters that are never white space.
+_VISIBLE = _ASCII_VISIBLE | (_BYTES > 0xC2) & ~np.isin(_BYTES, (0xE1, 0xE2, 0xE3))
+#: Bytes of which all characters are visible.
+_PLAIN = _VISIBLE | (_BYTES >= 0x80) & (_BYTES < 0xC0)
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Where the words of a block of texts start: at each text, and at single spaces and line feeds where
+    byte-level pre-tokenizers always cut too. Texts marked in ``whole`` are one word.
+
+    They always cut before the first white space after a visible character, and before the last one that a visible
+    character follows. A break is left out where the bytes beside it do not show that it is one of these.
+    """
+    cut = np.zeros(len(data), bool)
+    before, after = data[:-2], data[2:]
+    cut[1:-1] = _BREAK[data[1:-1]] & (_ASCII_VISIBLE | _BEYOND_ASCII)[before] & (
+        _VISIBLE[after] | _ASCII_VISIBLE[before] & _BEYOND_ASCII[after])
+    filled = np.diff(offsets) > 0
+    cut[offsets[1:][filled] - 1] = False
+    for i in np.flatnonzero(whole):
+        cut[offsets[i]:offsets[i + 1]] = False
+    cut[offsets[:-1][filled]] = True
+    return np.flatnonzero(cut)
 
 
 class TextEncoder:
-    """Ids of whole texts, as the tokenizer itself gives them, with each distinct word encoded once."""
+    """Ids of whole texts, as a byte-level tokenizer itself gives them, with each distinct word encoded once."""
+
+    #: Words to encode as one text: each call and each result has a cost of its own.
+    JOINED = 512
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        # A byte-level token has one character for each byte that it stands for.
+        self._n_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
+        for token, i in self._tokenizer.get_vocab().items():
+            self._n_bytes[i] = len(token)
         self._words = WordIds(self._encode)
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        return [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return self._words.texts([self._cut(t) for t in texts])
-
-    def _cut(self, text: str) -> list[str]:
-        # White space before an added token is grouped as at the end of a text, so such texts stay whole.
-        words = None if any(t in text for t in self._added) else space_words(text)
-        if words is None:
-            return [text] if text else []
-        return [words[0], *(w if w[0] == "\n" else " " + w for w in words[1:])]
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return joined_lists([x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def _plain(self, words: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Which words are a break and visible characters, and so are read alike after other such words."""
+        odd = ~_PLAIN[data]
+        odd[offsets[:-1]] = ~_BREAK[data[offsets[:-1]]]
+        before = np.append(0, np.cumsum(odd))
+        return (before[offsets[1:]] == before[offsets[:-1]]) & ~self._with_added_tokens(words)
+
+    def _with_added_tokens(self, column: pa.Array) -> np.ndarray:
+        found = np.zeros(len(column), bool)
+        for token in self._added:
+            found |= np.asarray(pc.match_substring(column, token).fill_null(False))
+        return found
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        column = pa.array(words, pa.large_string())
+        data, offsets = utf8_column(column)
+        plain = self._plain(column, data, offsets)
+        joined, single = list(compress(words, plain)), list(compress(words, ~plain))
+        ids, _ = self._ids(["".join(joined[i:i + self.JOINED]) for i in range(0, len(joined), self.JOINED)])
+        last = np.searchsorted(np.cumsum(self._n_bytes[ids]), np.cumsum(np.diff(offsets)[plain])) + 1
+        others, other_sizes = self._ids(single)
+        sizes = np.concatenate([np.diff(last, prepend=0), other_sizes])
+        in_turn = np.argsort(np.argsort(~plain, kind="stable"))
+        return gather_runs(np.concatenate([ids, others]), (np.cumsum(sizes) - sizes)[in_turn], sizes[in_turn]), sizes[in_turn]
+
+    def texts(self, column: pa.Array, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts, number of ids of each) for a block of texts and its bytes."""
+        starts = word_starts(data, offsets, self._with_added_tokens(column))
+        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data))
+        return self._words.texts(words, np.diff(np.searchsorted(starts, offsets)))
 
 
 @lru_cache(maxsize=1)
@@ -202,9 +254,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
 
         schema = pa.schema([("path", pa.string()), ("first_doc", pa.int64()), ("docs", pa.int64()), ("n_tokens", pa.int64())])
         for batch in batches:
-            for first, last, _, _ in text_blocks(batch.column("text"), BLOCK_BYTES):
+            for first, last, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
                 part = batch.slice(first, last - first)
-                ids, counts = encoder.texts([t or "" for t in part.column("text").to_pylist()])
+                ids, counts = encoder.texts(part.column("text"), data, offsets)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 held.append((part.column("doc_id").cast(pa.int64()), counts + 1, ids))
                 if sum(len(h[2]) for h in held) >= file_tokens:

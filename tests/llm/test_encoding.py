@@ -9,6 +9,7 @@ import zlib
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from sentencepiece import sentencepiece_model_pb2
 from tests.llm import corpora
 from tokenizers import Tokenizer
 
-from stockflow.llm import host_reputation, language_id, sentencepiece_codec, sharding, token_files, topk
+from stockflow.llm import host_reputation, language_id, sentencepiece_codec, sharding, text_hash, token_files, topk
 
 DOCS = corpora.texts() | {900: "  led by spaces, 3 tabs\t\t\tand\r\n\r\nlines  ", 901: "漢字 🙂   naïve don't", 902: " x", 903: "a\n\n\nb c\n"}
 #: Made-up texts that hold the tokenizer's own end mark.
@@ -84,6 +85,21 @@ def test_token_files_hold_the_tokenizers_ids(spark, tokenizers, scratch):
     assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in found} == expected
 
 
+def test_texts_with_odd_white_space_are_cut_into_words(tokenizers):
+    """Made-up texts; ids equal the tokenizer's, and a tab or double space does not make the whole text one word."""
+    with open(f"{tokenizers}/byte_bpe_50k.json") as source:
+        written = source.read()
+    pick, plain = random.Random(4), Tokenizer.from_str(written)
+    parts = [" ", " ", "\n", "\t", "\u3000", "\xa0", "\x1c", "\x7f", "a", "bc", "'s", "é", "漢", "か", "“", "9", "!", "🙂", "<|endoftext|>"]
+    texts = ["".join(pick.choices(parts[:-1] if i % 9 else parts, k=pick.randint(0, 12))) for i in range(3000)]
+    encoder, column = token_files.TextEncoder(written), pa.array([*texts, None])
+    ids, counts = encoder.texts(column, *text_hash.utf8_column(column))
+    found = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [plain.encode(t, add_special_tokens=False).ids for t in [*texts, ""]]
+    data, offsets = text_hash.utf8_column(pa.array(["a\tb c  d e", "f g"]))
+    assert token_files.word_starts(data, offsets, np.array([False, False])).tolist() == [0, 3, 8, 10, 11]
+
+
 @pytest.mark.parametrize("size,top", [(0, 5), (1, 1), (64, 3), (1000, 7), (777, 70_000)])
 def test_wavelet_matrix_answers_like_a_list(size, top):
     ids = np.random.default_rng(size).integers(0, top, size)
