@@ -86,6 +86,11 @@ class PieceModel:
         self._apart[left, right] = known
         return known
 
+    def forget(self) -> None:
+        """Drop what was worked out for the texts so far, some 40 MB; the model itself stays."""
+        self._steps.clear()
+        self._apart.clear()
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Piece ids of each word; ``words`` are sorted."""
         ids, scores, steps, apart = self.ids, self.scores, self._steps, self._apart
@@ -176,6 +181,7 @@ def encode_texts(docs: DataFrame, model: bytes, column: str = "piece_ids") -> Da
                 ids, counts = words.texts(pa.array(chain.from_iterable(cut), pa.large_string()), sizes)
                 found = list_column(ids, counts, part.column("text").is_null())
                 yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, column])
+        _pieces(model).forget()  # the Python worker stays for other jobs
 
     return kept.mapInArrow(encode, schema)
 

@@ -41,6 +41,19 @@ def test_pieces_equal_the_library_and_come_back(spark, tokenizers):
         assert found[k] == (None if text is None else library.encode(text), text)
 
 
+def test_workers_keep_nothing_of_encoded_texts(spark, tokenizers):
+    with open(f"{tokenizers}/piece_bpe_32k.model", "rb") as source:
+        model = source.read()
+
+    def remembered(batches):
+        pieces = sentencepiece_codec._pieces(model)
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(pieces._steps) + len(pieces._apart)] * batch.num_rows})
+
+    sentencepiece_codec.encode_texts(corpora.table(spark, DOCS), model).write.format("noop").mode("overwrite").save()
+    assert {r.n for r in corpora.table(spark, DOCS).mapInArrow(remembered, "n long").collect()} == {0}
+
+
 def test_best_paths_equal_the_library_on_ties():
     # A unigram model written out for the test; its whole scores make many paths equally good.
     model = sentencepiece_model_pb2.ModelProto()
