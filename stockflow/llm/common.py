@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,28 @@ from stockflow.session import checkpoint_root
 #: A side of a join is broadcast only when its rows are counted and fit in this many bytes.
 BROADCAST_BYTES = 48 << 20
 
+#: What mapInArrow takes: from the batches of a partition to those of the result.
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def returns_memory(step: Step) -> Step:
+    """``step`` with the memory that Arrow keeps for reuse given back after each batch.
+
+    Spark keeps its Python workers for later stages, and what they hold then counts beside those stages' own needs.
+    """
+    def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            del batch
+            pa.default_memory_pool().release_unused()
+
+    @wraps(step)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(released(batches))
+        pa.default_memory_pool().release_unused()
+
+    return run
+
 
 def stored(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the cluster's shared checkpoint folder.

@@ -47,6 +47,24 @@ def test_long_regular_words_are_told_apart(spark):
         {k: v[2] for k, v in corpora.without_repeated_passages(docs | {8: ""}, 50).items()}
 
 
+def test_copies_of_a_text_send_no_windows_of_their_own(spark, monkeypatch):
+    """Made-up texts: twenty copies, and one that shares a passage with them at another place."""
+    pick = random.Random(3)
+    text = [str(pick.randrange(10 ** 6)) for _ in range(300)]
+    docs = dict.fromkeys(range(20), " ".join(text)) | {20: " ".join(["new"] * 7 + text[100:180])}
+    sent, windows = [], substring_dedup._windows
+
+    def counted(*args):
+        found = windows(*args)
+        sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(substring_dedup, "_windows", counted)
+    found = substring_dedup.remove_repeated_passages(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), 50).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == corpora.without_repeated_passages(docs, 50)
+    assert 0 < sent[0] <= 251 + 38
+
+
 @pytest.mark.parametrize("width", [200, 40])
 def test_strings_that_occur_twice_go(spark, width):
     found = suffix_dedup.remove_repeated_strings(corpora.table(spark, DOCS), width).collect()
