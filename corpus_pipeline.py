@@ -38,7 +38,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as source:
         model = source.read()
     (text,) = free_names(docs, "decoded")
-    decoded = sentencepiece_codec.decode_pieces(sentencepiece_codec.encode_texts(docs, model), model, text=text)
+    decoded = sentencepiece_codec.encode_and_decode(docs, model, text=text)
     return decoded.withColumn("same_text", F.col(text).eqNullSafe(F.col("text"))).drop(text)
 
 

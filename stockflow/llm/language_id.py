@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.common import free_names
+from stockflow.llm.common import free_names, returns_memory
 from stockflow.llm.text_hash import text_blocks
 
 FEATURES = 1 << 12
@@ -130,6 +130,7 @@ def fit_languages(docs: DataFrame, per_language: int = 300, clusters: int = 4, s
               .where(F.col("_n") <= per_language).select("doc_id").distinct())
     sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", F.lower("text").alias("text"))
 
+    @returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch.column("text"), block_rows=BLOCK_ROWS):
@@ -155,6 +156,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel,
     own, (lowered,) = docs.drop(*names), free_names(docs, "lower")
     added = [f"{value} {name}" for value, name in zip(("''", "0d", "true"), names, strict=True)]
 
+    @returns_memory
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nearest, scores, far = [], [], []

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.common import broadcast_if_small, stored
+from stockflow.llm.common import broadcast_if_small, returns_memory, stored
 from stockflow.llm.components import connected_components
 from stockflow.llm.text_hash import Words, mix, run_hashes, running_hash, span_hash, split_words, text_blocks
 
@@ -63,6 +63,7 @@ def shingles(words: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]
 
 def _signatures(docs: DataFrame) -> DataFrame:
     """Per document: hash pair of its words, set size, band keys, odd sketch of the samples and of the set (null for wordless texts)."""
+    @returns_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch.column("text")):
@@ -135,6 +136,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFram
     texts = docs.select("doc_id", "text").join(broadcast_if_small(ids, 32), "doc_id", "left_semi")
     both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
 
+    @returns_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch.column("text_a")):

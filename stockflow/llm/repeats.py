@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.common import BROADCAST_BYTES, broadcast_if_small, stored
+from stockflow.llm.common import BROADCAST_BYTES, broadcast_if_small, returns_memory, stored
 from stockflow.llm.text_hash import text_blocks
 
 #: From a block's bytes and offsets: (anchor hashes, document of each within the block, place of each in its document).
@@ -22,6 +22,7 @@ Anchors = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.nd
 
 def with_repeated_anchors(docs: DataFrame, anchors: Anchors) -> DataFrame:
     """doc_id, text and ``places`` (ascending) of the documents that hold an anchor which occurs elsewhere too."""
+    @returns_memory
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
@@ -46,6 +47,7 @@ def small_lists(rows: DataFrame, column: str, item_bytes: int) -> DataFrame:
 
 def as_runs(spans: DataFrame) -> DataFrame:
     """From (doc_id, begin, end) to doc_id and ``_runs``, flat [begin, end, ...] of the places they cover, merged."""
+    @returns_memory
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
+from stockflow.llm.common import Step, returns_memory
 from stockflow.llm.text_hash import text_blocks
 from stockflow.llm.word_ids import WordIds, gather_runs, joined_lists, list_column
 
@@ -162,14 +163,7 @@ def marked_words(text: str) -> list[str]:
     return _MARKED.findall(MARK + text.replace(" ", MARK))
 
 
-def encode_texts(docs: DataFrame, model: bytes, column: str = "piece_ids") -> DataFrame:
-    """``docs`` with the piece ids of every whole text in ``column`` (replaced if it is there).
-
-    ``model`` is the content of a model file. A null text gives null, an empty one no pieces.
-    """
-    kept = docs.drop(column)
-    schema = StructType([*kept.schema.fields, StructField(column, ArrayType(IntegerType()))])
-
+def _encoding(model: bytes, column: str) -> Step:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _encoder(model)
         for batch in batches:
@@ -183,18 +177,10 @@ def encode_texts(docs: DataFrame, model: bytes, column: str = "piece_ids") -> Da
                 yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, column])
         _pieces(model).forget()  # the Python worker stays for other jobs
 
-    return kept.mapInArrow(encode, schema)
-
+    return encode
 
-def decode_pieces(docs: DataFrame, model: bytes, column: str = "piece_ids", text: str = "decoded") -> DataFrame:
-    """``docs`` with the text that the ids in ``column`` stand for; null ids give null.
-
-    Bytes that are not UTF-8 become U+FFFD. Encoding and decoding give a text back unless it holds
-    the mark character itself, which comes back as a space.
-    """
-    kept = docs.drop(text)
-    schema = StructType([*kept.schema.fields, StructField(text, StringType())])
 
+def _decoding(model: bytes, column: str, text: str) -> Step:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model).texts
         sizes = np.array([len(p) for p in pieces])
@@ -211,4 +197,40 @@ def decode_pieces(docs: DataFrame, model: bytes, column: str = "piece_ids", text
                 found.append(raw.removeprefix(b" ").decode(errors="replace"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, text])
 
-    return kept.mapInArrow(decode, schema)
+    return decode
+
+
+def encode_texts(docs: DataFrame, model: bytes, column: str = "piece_ids") -> DataFrame:
+    """``docs`` with the piece ids of every whole text in ``column`` (replaced if it is there).
+
+    ``model`` is the content of a model file. A null text gives null, an empty one no pieces.
+    """
+    kept = docs.drop(column)
+    schema = StructType([*kept.schema.fields, StructField(column, ArrayType(IntegerType()))])
+    return kept.mapInArrow(returns_memory(_encoding(model, column)), schema)
+
+
+def decode_pieces(docs: DataFrame, model: bytes, column: str = "piece_ids", text: str = "decoded") -> DataFrame:
+    """``docs`` with the text that the ids in ``column`` stand for; null ids give null.
+
+    Bytes that are not UTF-8 become U+FFFD. Encoding and decoding give a text back unless it holds
+    the mark character itself, which comes back as a space.
+    """
+    kept = docs.drop(text)
+    schema = StructType([*kept.schema.fields, StructField(text, StringType())])
+    return kept.mapInArrow(returns_memory(_decoding(model, column, text)), schema)
+
+
+def encode_and_decode(docs: DataFrame, model: bytes, column: str = "piece_ids", text: str = "decoded") -> DataFrame:
+    """What ``decode_pieces`` gives for the result of ``encode_texts``, in one pass.
+
+    Each task then needs one Python worker with the model instead of two.
+    """
+    kept = docs.drop(column, text)
+    schema = StructType([*kept.schema.fields, StructField(column, ArrayType(IntegerType())), StructField(text, StringType())])
+    encode, decode = _encoding(model, column), _decoding(model, column, text)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return decode(encode(batches))
+
+    return kept.mapInArrow(returns_memory(both), schema)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import corpus_pipeline
 import pytest
 from tests.llm import corpora
 
+from stockflow.llm import sentencepiece_codec
+
 NAMES = ["lang", "source", "_lang", "_score", "_rejected", "_lower", "_kept", "_words", "_removed", "_runs", "_decoded",
          "places", "component", "first_id", "words", "found", "same", "piece_id"]
 
@@ -20,3 +24,14 @@ def test_other_columns_come_back(spark, scratch, number):
     assert found.columns[:len(table.columns)] == table.columns
     kept = found.select("doc_id", *NAMES).collect()
     assert kept and {tuple(r) for r in kept} <= {(r[0], *r[2:]) for r in rows}
+
+
+def test_encoding_and_decoding_share_a_worker(spark, scratch):
+    docs = corpora.table(spark, corpora.texts(5))
+    found = corpus_pipeline.encode_pieces(spark, docs, scratch)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as source:
+        model = source.read()
+    apart = sentencepiece_codec.decode_pieces(sentencepiece_codec.encode_texts(docs, model), model)
+    together = sentencepiece_codec.encode_and_decode(docs, model)
+    assert together.columns == apart.columns and sorted(map(repr, together.collect())) == sorted(map(repr, apart.collect()))
